@@ -1,0 +1,38 @@
+"""Folders on whatever file system Spark is set up for: local, HDFS or an object store."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """The few file operations that DataFrame readers and writers do not offer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self.file_system = self.hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self) -> bool:
+        """Whether there is a folder, or a file, at the path."""
+        return self.file_system.exists(self.hadoop_path)
+
+    def create(self) -> None:
+        """Make the folder and its parents, if they are missing."""
+        self.file_system.mkdirs(self.hadoop_path)
+
+    def file_sizes(self) -> dict[str, int]:
+        """Bytes by name of the files directly inside, with the empty and hidden ones that scans omit."""
+        entries = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        return {entry.getPath().getName(): entry.getLen() for entry in entries if entry.isFile()}
+
+    def total_bytes(self) -> int:
+        """The size of all files below the folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self.file_system.exists(self.hadoop_path.suffix(f"/{name}"))
+
+    def touch(self, name: str) -> None:
+        """Make an empty file, and the folder with it."""
+        self.file_system.create(self.hadoop_path.suffix(f"/{name}")).close()

@@ -1,0 +1,72 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import logging
+import tempfile
+import uuid
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dialscope.sources.folders import Folder
+
+log = logging.getLogger(__name__)
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="dialscope-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path below the shared folder that nothing has used yet."""
+    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once, now, so that its several readers do not each scan the source again."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def keep(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
+    """Store `rows` as Parquet for later use, at `path` or else in a new shared folder, and read them back."""
+    path = path or new_folder(rows.sparkSession, label)
+    rows.write.parquet(path, mode="overwrite")
+    log.info("Stored %s at %s", label, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """Parquet tables that last for a `with` block, in a new folder that is removed afterwards.
+
+    Prefer this to `checkpoint` for wide data, which it compresses and lets readers prune, and in
+    loops, where a checkpoint would carry ever larger size estimates from one pass into the next.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = Folder(spark, new_folder(spark, label))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.file_system.delete(self._folder.hadoop_path, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write `rows` and return them as read back."""
+        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
