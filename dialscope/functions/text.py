@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dialscope.functions.names import ColumnOrName
+from dialscope.functions.names import ColumnOrName, as_column
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -17,14 +17,9 @@ def strip(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def null_if_empty(text: ColumnOrName) -> Column:
-    """The text, or null if it has no characters."""
-    return F.nullif(text, F.lit(""))
-
-
 def fill_label(text: ColumnOrName, default: str) -> Column:
     """A stripped label with its case kept; `default` if it is null or blank."""
-    return F.coalesce(null_if_empty(strip(text)), F.lit(default))
+    return F.coalesce(F.nullif(strip(text), F.lit("")), F.lit(default))
 
 
 def sanitize_text(text: ColumnOrName) -> Column:
@@ -33,8 +28,8 @@ def sanitize_text(text: ColumnOrName) -> Column:
     Double quotes become single ones and each CR or LF a space. Control, format and other invisible
     characters (Unicode category C) go, except tabs. The result is stripped.
     """
-    one_line = F.translate(text, '"\r\n', "'  ")
-    return strip(F.regexp_replace(one_line, r"[\p{C}&&[^\t]]+", ""))
+    visible = F.regexp_replace(F.translate(text, '"\r\n', "'  "), r"[\p{C}&&[^\t]]+", "")
+    return strip(F.when(F.rlike(text, F.lit(r'["\p{C}]')), visible).otherwise(as_column(text)))
 
 
 def digits_only(text: ColumnOrName) -> Column:

@@ -3,10 +3,10 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,68 +14,71 @@ from dialscope.operators.skew import Lookup
 from dialscope.schema import GROUP
 from dialscope.sources.scratch import checkpoint
 
-_CONTEXT = (GROUP, "hora", "attempt", "number_length")
-_HASHED_FEATURES = 2**14
-
-# Attempts from this one on are too few to tell apart.
-_LAST_DISTINCT_ATTEMPT = 8
-
-# How far, in squared log-odds, a context value and a single number are expected to stray from the norm.
-_CONTEXT_VARIANCE = 0.3
+# The context of a dial, as small category numbers. Groups are hashed, so the model's size is fixed; late
+# attempts are too few to tell apart; and the length of a number tells mobile from landline.
+_CONTEXT = {
+    "group_bucket": f"pmod(hash({GROUP}), 2048)",
+    "start_hour": "coalesce(hour(callstartdt), 24)",
+    "attempt": "greatest(least(coalesce(seqnum, 0), 8), 0)",
+    "number_length": "least(coalesce(length(dialednum), 0), 20)",
+}
+
+# How far, in squared log-odds, a category and a single number are expected to stray from the norm.
+_CATEGORY_VARIANCE = 0.3
 _NUMBER_VARIANCE = 0.3
 
 # Keeps every chance strictly between 0 and 1.
 _MAX_LOG_ODDS = 12.0
 
 
-def _with_context(calls: DataFrame) -> DataFrame:
-    attempt = F.greatest(F.least(F.zeroifnull("seqnum"), F.lit(_LAST_DISTINCT_ATTEMPT)), F.lit(0))
-    return calls.withColumns({"attempt": attempt, "number_length": F.length("dialednum")})
-
-
-def _with_log_odds(context: PipelineModel, calls: DataFrame) -> DataFrame:
-    scored = context.transform(_with_context(calls))
-    return scored.select(*calls.columns, vector_to_array(F.col("rawPrediction"))[1].alias("log_odds"))
-
-
 def _chance(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-F.greatest(F.least(log_odds, F.lit(_MAX_LOG_ODDS)), F.lit(-_MAX_LOG_ODDS))))
 
 
+def _fit_context(calls: DataFrame) -> Column:
+    """The log-odds of an answer under a logistic regression on the context, as a plain expression."""
+    categories = [F.expr(sql).alias(name) for name, sql in _CONTEXT.items()]
+    cells = calls.groupBy(*categories, "atendida").agg(F.count("*").alias("weight"))
+    # Half a call of each kind keeps the fit finite when all calls, or none, were answered.
+    prior = calls.sparkSession.range(2, numPartitions=1).selectExpr("id AS atendida", "0.5D AS weight")
+    cells = checkpoint(cells.unionByName(prior, allowMissingColumns=True).fillna(0))
+    (weight,) = cells.agg(F.sum("weight")).first()
+
+    encoded = [f"{name}_code" for name in _CONTEXT]
+    penalty = 1 / (_CATEGORY_VARIANCE * weight)
+    stages = [
+        OneHotEncoder(inputCols=list(_CONTEXT), outputCols=encoded, dropLast=False, handleInvalid="keep"),
+        VectorAssembler(inputCols=encoded, outputCol="features"),
+        LogisticRegression(labelCol="atendida", weightCol="weight", regParam=penalty, standardization=False, tol=1e-4),
+    ]
+    encoder, _, regression = Pipeline(stages=stages).fit(cells).stages
+
+    # The encoder gives each input one place more than it has seen categories.
+    effects = np.split(regression.coefficients.toArray(), np.cumsum(np.add(encoder.categorySizes, 1)))
+    terms = [
+        f"coalesce(get(array({', '.join(f'{effect}D' for effect in category_effects)}), CAST({sql} AS INT)), 0)"
+        for sql, category_effects in zip(_CONTEXT.values(), effects)
+    ]
+    return F.expr(" + ".join(terms)) + regression.intercept
+
+
 @dataclass(frozen=True)
 class AnswerModel:
     """A logistic regression on group, hour, attempt and kind of number, plus an offset for each known number."""
 
-    context: PipelineModel
+    log_odds: Column
     number_offsets: Lookup
 
     @classmethod
     def fit(cls, calls: DataFrame) -> Self:
         """Learn from treated calls."""
-        cells = _with_context(calls).groupBy(*_CONTEXT, "atendida").agg(F.count("*").alias("weight"))
-        # Half a call of each kind keeps the fit finite when all calls, or none, were answered.
-        prior = calls.sparkSession.range(2, numPartitions=1).selectExpr("id AS atendida", "0.5D AS weight")
-        cells = checkpoint(cells.unionByName(prior, allowMissingColumns=True))
-        (weight,) = cells.agg(F.sum("weight")).first()
-        hasher = FeatureHasher(
-            inputCols=_CONTEXT, categoricalCols=_CONTEXT, numFeatures=_HASHED_FEATURES, outputCol="features"
-        )
-        regression = LogisticRegression(
-            labelCol="atendida",
-            weightCol="weight",
-            regParam=1 / (_CONTEXT_VARIANCE * weight),
-            standardization=False,
-            tol=1e-4,
-        )
-        context = Pipeline(stages=[hasher, regression]).fit(cells)
-
+        log_odds = _fit_context(calls)
         # One Newton step from zero: a number moves only as far as its own evidence carries it.
-        expected = _chance(F.col("log_odds"))
-        offset = F.sum(F.col("atendida") - expected) / (F.sum(expected * (1 - expected)) + 1 / _NUMBER_VARIANCE)
-        offsets = _with_log_odds(context, calls).groupBy("dialednum").agg(offset.alias("offset"))
-        return cls(context, Lookup(checkpoint(offsets), "dialednum"))
+        offset = F.expr(f"sum(atendida - expected) / (sum(expected * (1 - expected)) + {1 / _NUMBER_VARIANCE})")
+        offsets = calls.withColumn("expected", _chance(log_odds)).groupBy("dialednum").agg(offset.alias("offset"))
+        return cls(log_odds, Lookup(checkpoint(offsets), "dialednum"))
 
     def predict(self, calls: DataFrame) -> DataFrame:
         """Add `answer_chance`. Only a call's start, attempt number, dialled number and group are used."""
-        scored = self.number_offsets.attach(_with_log_odds(self.context, calls))
-        return scored.select(*calls.columns, _chance(F.col("log_odds") + F.zeroifnull("offset")).alias("answer_chance"))
+        chance = _chance(self.log_odds + F.zeroifnull("offset"))
+        return self.number_offsets.attach(calls).select(*calls.columns, chance.alias("answer_chance"))

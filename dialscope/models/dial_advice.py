@@ -1,6 +1,11 @@
-"""For each number, the hour to dial and the wait before redialling that most likely reach a person."""
+"""For each number, the hour to dial and the wait before redialling that most likely reach a person.
 
-from pyspark.sql import Column, DataFrame
+Hours and waits are both options, numbered in one range. A number starts from each option's contact rate
+over all numbers, scaled by how reachable the number has been, and moves towards its own rate for an option
+as it gathers trials of it.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialscope.functions.times import duration
@@ -11,6 +16,9 @@ from dialscope.sources.scratch import checkpoint
 # The waits that can be advised. A redial counts towards the longest one that it waited out.
 WAIT_MINUTES = (0, 5, 15, 30, 60, 120, 240, 1440)
 
+_HOURS = range(24)
+_WAITS = range(_HOURS.stop, _HOURS.stop + len(WAIT_MINUTES))
+
 # How much evidence weighs as much as the wider rate that it starts from: trials for an option's rate over
 # all numbers and for one number, and contacts for how reachable a number is overall.
 _OPTION_PRIOR_TRIALS = 50
@@ -18,47 +26,57 @@ _NUMBER_PRIOR_TRIALS = 20
 _PRIOR_CONTACTS = 3
 
 
-def _option_rates(counts: DataFrame) -> Column:
-    """A map from each option, of which there are at most 24, to its contact rate over all numbers."""
-    options = counts.groupBy("option").agg(*(F.sum(name).alias(name) for name in ("trials", "contacts"))).collect()
-    overall = (sum(row.contacts for row in options) + 1) / (sum(row.trials for row in options) + 2)
-    rates = {
-        row.option: (row.contacts + _OPTION_PRIOR_TRIALS * overall) / (row.trials + _OPTION_PRIOR_TRIALS)
-        for row in options
-    }
-    return F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values()))).cast("map<int,double>")
+def _trials(calls: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per number and option, the dials that were made so and those that reached a person."""
+    by_hour = calls.select("dialednum", "disp_c", F.hour("callstartdt").alias("option"))
+    waited_out = [F.when(F.col("waited_sec") >= 60 * minutes, option) for option, minutes in zip(_WAITS, WAIT_MINUTES)]
+    by_wait = (
+        attempts_with_next(calls, "dialednum", "disp_c", "callstartdt", "callenddt")
+        .withColumn("waited_sec", duration("callenddt", "next.callstartdt"))
+        .select("next.dialednum", "next.disp_c", F.greatest(*waited_out).alias("option"))
+    )
+    return (
+        Lookup(codes.select("disp_c", "outcome_class"), "disp_c")
+        .attach(by_hour.unionByName(by_wait).where(F.isnotnull("dialednum")))
+        .groupBy("dialednum", "option")
+        .agg(F.count("*").alias("trials"), F.count_if(F.col("outcome_class") == "HUMAN").alias("contacts"))
+    )
 
 
-def _with_best_option(numbers: DataFrame, trials: DataFrame, option_name: str, chance_name: str) -> DataFrame:
-    """Add each number's best option and its chance, from trials of `dialednum`, `option` and `outcome_class`.
+def _option_rates(trials: DataFrame) -> dict[int, float]:
+    """The contact rate over all numbers of each option that was ever tried, best first."""
+    totals = trials.groupBy("option").agg(*(F.sum(name).alias(name) for name in ("trials", "contacts"))).collect()
+    rates = []
+    for options in (_HOURS, _WAITS):
+        tried = [row for row in totals if row.option in options]
+        prior = _OPTION_PRIOR_TRIALS * (sum(row.contacts for row in tried) + 1) / (sum(row.trials for row in tried) + 2)
+        rates += [((row.contacts + prior) / (row.trials + _OPTION_PRIOR_TRIALS), row.option) for row in tried]
+    return {option: rate for rate, option in sorted(rates, reverse=True)}
 
-    A number starts from the rates of all numbers, scaled by how reachable it has been overall, and moves
-    towards its own rate for an option as it gathers trials of it.
-    """
-    counts = checkpoint(
-        trials.where("dialednum IS NOT NULL AND option IS NOT NULL")
-        .groupBy("dialednum", "option")
-        .agg(F.count("*").alias("trials"), F.count_if(F.col("outcome_class") == "HUMAN").alias("contacts"))
+
+def _with_chances(trials: DataFrame, rates: dict[int, float]) -> DataFrame:
+    """Add the number's `reachability`, its contacts over those that the rates foretell, and each `chance`."""
+    rate = F.get(F.lit([rates.get(option, 0.0) for option in range(_WAITS.stop)]), "option")
+    reached, foretold = (
+        F.sum(F.when(F.col("option") < _HOURS.stop, amount).otherwise(0)).over(Window.partitionBy("dialednum"))
+        for amount in (F.col("contacts"), F.col("trials") * rate)
     )
-    rates = _option_rates(counts)
-    expected_contacts = F.sum(F.col("trials") * rates[F.col("option")])
-    histories = counts.groupBy("dialednum").agg(
-        ((F.sum("contacts") + _PRIOR_CONTACTS) / (expected_contacts + _PRIOR_CONTACTS)).alias("reachability"),
-        F.map_from_entries(F.collect_list(F.struct("option", F.struct("trials", "contacts")))).alias("tried"),
+    prior = _NUMBER_PRIOR_TRIALS * F.least(rate * F.col("reachability"), F.lit(1.0))
+    return trials.withColumn("reachability", (reached + _PRIOR_CONTACTS) / (foretold + _PRIOR_CONTACTS)).withColumn(
+        "chance", (F.col("contacts") + prior) / (F.col("trials") + _NUMBER_PRIOR_TRIALS)
     )
 
-    def candidate(option: Column) -> Column:
-        own = F.try_element_at("tried", option)
-        prior = F.least(rates[option] * F.coalesce("reachability", F.lit(1.0)), F.lit(1.0))
-        contacts = F.zeroifnull(own["contacts"]) + _NUMBER_PRIOR_TRIALS * prior
-        chance = contacts / (F.zeroifnull(own["trials"]) + _NUMBER_PRIOR_TRIALS)
-        return F.struct(chance.alias(chance_name), option.alias(option_name))
 
-    return (
-        numbers.join(histories, "dialednum", "left")
-        .withColumn("best", F.array_max(F.transform(F.map_keys(rates), candidate)))
-        .select(*numbers.columns, f"best.{option_name}", f"best.{chance_name}")
-    )
+def _best_tried(options: range) -> Column:
+    chance = F.when(F.col("option").between(options[0], options[-1]), F.col("chance"))
+    return F.struct(F.max(chance).alias("chance"), F.max_by("option", chance).alias("option"))
+
+
+def _best_untried(options: range, rates: dict[int, float]) -> Column:
+    """The first option in order of rate whose bit is not set in `tried`."""
+    candidate = "if(bit_get(tried, {0}) = 0, struct(least({1}D * reachability, 1) AS chance, {0} AS option), NULL)"
+    candidates = [candidate.format(option, rate) for option, rate in rates.items() if option in options]
+    return F.coalesce(*map(F.expr, candidates), F.lit(None))
 
 
 def advise_dialling(calls: DataFrame, codes: DataFrame) -> DataFrame:
@@ -66,14 +84,24 @@ def advise_dialling(calls: DataFrame, codes: DataFrame) -> DataFrame:
 
     A number without trials of its own gets the advice that is best over all numbers.
     """
-    classes = Lookup(codes.select("disp_c", "outcome_class"), "disp_c")
-    by_hour = calls.select("dialednum", "disp_c", F.hour("callstartdt").alias("option"))
-    wait = F.array_max(F.filter(F.lit(list(WAIT_MINUTES)), lambda minutes: minutes * 60 <= F.col("waited_sec")))
-    by_wait = (
-        attempts_with_next(calls, "dialednum", "disp_c", "callstartdt", "callenddt")
-        .withColumn("waited_sec", duration("callenddt", "next.callstartdt"))
-        .select("next.dialednum", "next.disp_c", wait.alias("option"))
+    trials = checkpoint(_trials(calls, codes))
+    rates = _option_rates(trials)
+    numbers = (
+        _with_chances(trials, rates)
+        .groupBy("dialednum")
+        .agg(
+            _best_tried(_HOURS).alias("hour"),
+            _best_tried(_WAITS).alias("wait"),
+            F.max("reachability").alias("reachability"),
+            F.expr("coalesce(bit_or(shiftleft(1L, option)), 0) AS tried"),
+        )
+    )
+    choices = {"hour": _HOURS, "wait": _WAITS}
+    best = {name: F.greatest(name, _best_untried(options, rates)) for name, options in choices.items()}
+    return numbers.withColumns(best).select(
+        "dialednum",
+        F.col("hour.option").alias("best_hour"),
+        F.col("hour.chance").alias("hour_chance"),
+        F.get(F.lit(list(WAIT_MINUTES)), F.col("wait.option") - _WAITS.start).alias("wait_minutes"),
+        F.col("wait.chance").alias("wait_chance"),
     )
-    numbers = calls.select("dialednum").dropna().distinct()
-    with_hour = _with_best_option(numbers, classes.attach(by_hour), "best_hour", "hour_chance")
-    return _with_best_option(with_hour, classes.attach(by_wait), "wait_minutes", "wait_chance")

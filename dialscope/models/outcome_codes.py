@@ -13,7 +13,8 @@ from dialscope.models.features import timing_band
 from dialscope.operators.skew import Lookup
 from dialscope.sources.scratch import checkpoint
 
-# The timings that the model looks at, with the bands per doubling that each is read in.
+# The timings that the model looks at, with the bands per doubling that each is read in. With none,
+# a timing only says whether it is there: here, whether the telephone rang at all.
 _RESOLUTION = {"call_duration_sec": 4, "connected_sec": 4, "detection_sec": 4, "recognition_sec": 1, "setup_sec": 0}
 _BANDS = [f"{name}_band" for name in _RESOLUTION]
 
@@ -43,7 +44,9 @@ class OutcomeModel:
         indexer = StringIndexer(inputCol="known_code", outputCol="label", stringOrderType="alphabetAsc").fit(cells)
         stages = [
             VectorAssembler(inputCols=_BANDS, outputCol="features"),
-            DecisionTreeClassifier(weightCol="weight", maxDepth=depth, maxBins=128, minWeightFractionPerNode=0.001, seed=1),
+            DecisionTreeClassifier(
+                weightCol="weight", maxDepth=depth, maxBins=128, minWeightFractionPerNode=0.001, seed=1
+            ),
             IndexToString(inputCol="prediction", outputCol="predicted_code", labels=indexer.labels),
         ]
         return cls(Pipeline(stages=stages).fit(indexer.transform(cells)))

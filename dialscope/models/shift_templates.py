@@ -24,7 +24,7 @@ def _badness(model: KMeansModel) -> tuple[int, float]:
     return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
 
 
-def cluster_profiles(calls: DataFrame, clusters: int = 3, restarts: int = 4) -> DataFrame:
+def cluster_profiles(calls: DataFrame, clusters: int = 3, restarts: int = 3) -> DataFrame:
     """Each group-day with its `cluster_id` and its squared `distance` from that cluster's mean profile.
 
     Profiles are unweighted. K-means runs to convergence from several starts, and the best result is kept.
@@ -36,7 +36,9 @@ def cluster_profiles(calls: DataFrame, clusters: int = 3, restarts: int = 4) ->
         search = KMeans(k=clusters, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
         fits = [search.fit(profiles, {search.seed: seed}) for seed in range(restarts)]
         assigned = min(fits, key=_badness).transform(profiles)
-    means = assigned.groupBy("cluster_id").agg(F.expr(f"array({', '.join(f'avg(profile[{h}])' for h in _HOURS)}) AS mean"))
+    mean_shares = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
+    # One row per cluster, so it is safe to broadcast.
+    means = assigned.groupBy("cluster_id").agg(F.expr(f"array({mean_shares}) AS mean"))
     distance = F.expr("aggregate(zip_with(profile, mean, (x, m) -> (x - m) * (x - m)), 0D, (sum, d) -> sum + d)")
     return assigned.join(F.broadcast(means), "cluster_id").select(
         GROUP, "data", "calls", "cluster_id", distance.alias("distance")

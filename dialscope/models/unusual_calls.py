@@ -1,6 +1,6 @@
 """A score for how unusual each call is, to catch faults that no fixed check looks for."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialscope.models.features import timing_band
@@ -8,26 +8,33 @@ from dialscope.operators.skew import Lookup
 from dialscope.schema import DURATIONS, GROUP, OUTCOME
 from dialscope.sources.scratch import checkpoint
 
+# Each trait of a call, with the trait that it is judged within.
+_CONTEXTS = {"group": None, "outcome": "group", **dict.fromkeys(DURATIONS, "outcome")}
 
-def _traits() -> dict[str, tuple[Column, Column]]:
-    """Each trait of a call as two hashes: of the context it is judged in, and of its value in that context."""
-    judged = {
-        "group": (F.lit(""), F.col(GROUP)),
-        "outcome": (F.col(GROUP), F.col(OUTCOME)),
-        **{name: (F.col(OUTCOME), timing_band(name, per_doubling=1)) for name in DURATIONS},
-    }
-    return {
-        name: (F.xxhash64(F.lit(name), context), F.xxhash64(F.lit(name), context, value))
-        for name, (context, value) in judged.items()
-    }
 
+def _with_traits(calls: DataFrame) -> DataFrame:
+    """Add the struct `traits`, all numbers, and `mix`, which is equal for calls with equal traits."""
+    bands = [timing_band(name, per_doubling=1).alias(name) for name in DURATIONS]
+    traits = F.struct(F.xxhash64(GROUP).alias("group"), F.xxhash64(OUTCOME).alias("outcome"), *bands)
+    return calls.withColumn("traits", traits).withColumn("mix", F.xxhash64("traits"))
 
-def _surprises(calls: DataFrame) -> DataFrame:
-    """Per `trait`, how many times, as a power of two, the commonest value in its context outnumbers it."""
-    pairs = F.array(*(F.struct(context.alias("context"), trait.alias("trait")) for context, trait in _traits().values()))
-    counts = checkpoint(calls.select(F.inline(pairs)).groupBy("context", "trait").count())
-    commonest = counts.groupBy("context").agg(F.max("count").alias("commonest"))
-    return counts.join(commonest, "context").selectExpr("trait", "log2(commonest / count) AS surprise")
+
+def _score_mixes(mixes: DataFrame) -> DataFrame:
+    """A trait's surprise is how many times, as a power of two, the commonest value in its context outnumbers it."""
+    traits = ", ".join(
+        f"'{name}', {f'traits.{context}' if context else '0L'}, traits.{name}" for name, context in _CONTEXTS.items()
+    )
+    values = mixes.selectExpr("mix", "count", f"stack({len(_CONTEXTS)}, {traits}) AS (trait, context, value)")
+    commonest = F.max(F.sum("count")).over(Window.partitionBy("trait", "context"))
+    surprises = values.groupBy("trait", "context", "value").agg(F.log2(commonest / F.sum("count")).alias("bits"))
+    return (
+        values.join(surprises, ["trait", "context", "value"])
+        .groupBy("mix")
+        .agg(
+            F.sum("bits").alias("unusual_score"),
+            F.when(F.max("bits") > 0, F.max(F.struct("bits", "trait"))["trait"]).alias("main_reason"),
+        )
+    )
 
 
 def score_calls(calls: DataFrame) -> DataFrame:
@@ -37,14 +44,6 @@ def score_calls(calls: DataFrame) -> DataFrame:
     duration for the outcome. A call that is typical in every way scores 0 and has no reason. A sale that
     lasts two seconds scores high although neither sales nor short calls are rare.
     """
-    surprises = Lookup(checkpoint(_surprises(calls)), "trait")
-    scored = calls
-    for name, (_, trait) in _traits().items():
-        scored = surprises.attach(scored.withColumn("trait", trait)).withColumnRenamed("surprise", f"{name}_surprise")
-    bits = {name: F.col(f"{name}_surprise") for name in _traits()}
-    worst = F.greatest(*(F.struct(value.alias("bits"), F.lit(name).alias("trait")) for name, value in bits.items()))
-    return scored.select(
-        *calls.columns,
-        sum(bits.values()).alias("unusual_score"),
-        F.when(worst["bits"] > 0, worst["trait"]).alias("main_reason"),
-    )
+    described = _with_traits(calls)
+    scores = _score_mixes(checkpoint(described.groupBy("mix", "traits").count()))
+    return Lookup(checkpoint(scores), "mix").attach(described).drop("mix", "traits")

@@ -65,9 +65,10 @@ def peak_concurrent_calls(calls: DataFrame) -> DataFrame:
         .selectExpr(GROUP, "hour", "stack(2, opens, 1, closes, -1) AS (at, change)")
         .groupBy(GROUP, "hour", "at")
         .agg(F.sum("change").alias("change"))
-        .withColumn("minute", F.expr(f"at div {_MINUTE_MICROS}"))
+        .withColumn("minute", F.expr(f"hour * 60 + at div {_MINUTE_MICROS}"))
     )
-    in_minute = Window.partitionBy(GROUP, "hour", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    # Spark sorts fastest when the first key alone tells most rows apart.
+    in_minute = Window.partitionBy("minute", "hour", GROUP).orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     minutes = (
         changes.withColumn("rise", F.sum("change").over(in_minute))
         .groupBy(GROUP, "hour", "minute")
@@ -93,7 +94,8 @@ def _rostered_time(shifts: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(GROUP, "hour", "agent_id").orderBy("opens", "closes")
     covered_until = F.max("closes").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     uncovered = F.greatest(F.col("closes") - F.greatest("opens", covered_until), F.lit(0))
-    return pieces.withColumn("staffed", uncovered).groupBy(GROUP, "hour", "agent_id").agg(F.sum("staffed").alias("staffed"))
+    added = pieces.withColumn("staffed", uncovered)
+    return added.groupBy(GROUP, "hour", "agent_id").agg(F.sum("staffed").alias("staffed"))
 
 
 def staffing_occupancy(calls: DataFrame, shifts: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""How each telephone number gets dialled: too often, in bursts, or in vain.
+"""How each telephone number gets dialled: in bursts, or in vain.
 
-A placeholder number can hold a large share of all calls. So a number's calls are always summarised
-per slot of time first, and windows over a whole number see only those summaries.
+A placeholder number can hold a large share of all calls, so windows over a number see only summaries per
+slot of time, and joins on the number go through `skew.Lookup`.
 """
 
 from datetime import timedelta
@@ -9,15 +9,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dialscope.functions.times import DAY, interval, slot_of
+from dialscope.functions.times import interval, slot_of
 from dialscope.operators.skew import Lookup
 from dialscope.sources.scratch import checkpoint
 
 SESSION_GAP = timedelta(minutes=30)
 REST_AFTER_DIALS = 5
 
-_LOAD_SLOT = timedelta(minutes=5)
-
 
 def dials(calls: DataFrame) -> DataFrame:
     """Number, start and `answered` of the calls that have a number and a start."""
@@ -26,52 +24,6 @@ def dials(calls: DataFrame) -> DataFrame:
     )
 
 
-def over_dialed_numbers(calls: DataFrame, limit: int = 6, period: timedelta = DAY) -> DataFrame:
-    """The numbers dialled more than `limit` times within some `period`, with their peak load.
-
-    Each distinct dial raises its number's load by one and lowers it again a period later. The load is
-    summed within slots, and the slots' net changes give the load that each slot opens with. Only the
-    first `limit` dials of a slot need that to be judged: any later one is in excess whatever came before.
-    """
-    start = F.col("callstartdt")
-    events = (
-        dials(calls)
-        .select("dialednum", start)
-        .distinct()
-        .select("dialednum", F.stack(F.lit(2), start, F.lit(1), start + interval(period), F.lit(-1)))
-        .toDF("dialednum", "at", "change")
-        .withColumn("slot", slot_of("at", min(_LOAD_SLOT, period)))
-    )
-    is_dial = F.col("change") == 1
-    so_far = Window.partitionBy("dialednum", "slot").orderBy("at", "change").rowsBetween(Window.unboundedPreceding, 0)
-    slots = (
-        events.withColumns({"rise": F.sum("change").over(so_far), "nth": F.count_if(is_dial).over(so_far)})
-        .groupBy("dialednum", "slot")
-        .agg(
-            F.sum("change").alias("net"),
-            F.count_if(is_dial).alias("dials"),
-            F.collect_list(F.when(is_dial & (F.col("nth") <= limit), F.col("rise"))).alias("first_rises"),
-            F.min(F.when(is_dial, F.struct((-F.col("rise")).alias("depth"), "at"))).alias("peak"),
-        )
-    )
-    opening = F.sum("net").over(Window.partitionBy("dialednum").orderBy("slot")) - F.col("net")
-    allowed = F.size(F.filter("first_rises", lambda rise: F.col("opening") + rise <= limit))
-    # Loads are negated, so that the least pair is the highest load at its earliest time.
-    peak = F.min(F.struct((F.col("peak.depth") - F.col("opening")).alias("depth"), "peak.at"))
-    return (
-        slots.withColumn("opening", opening)
-        .where("dials > 0")
-        .groupBy("dialednum")
-        .agg(
-            F.sum("dials").alias("dials"),
-            F.sum(F.col("dials") - allowed).alias("excess_dials"),
-            (-peak["depth"]).alias("peak_load"),
-            peak["at"].alias("peak_at"),
-        )
-        .where(F.col("peak_load") > limit)
-    )
-
-
 def session_pieces(calls: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each number's calls summarised per slot of length `gap`. Calls of one slot always share a session."""
     return (
@@ -118,7 +70,8 @@ def since_last_answer(all_dials: DataFrame) -> DataFrame:
         .select("dialednum", "callstartdt", "answered")
         .distinct()
     )
-    return unanswered.unionByName(latest.table.selectExpr("dialednum", "last_answered AS callstartdt", "true AS answered"))
+    answered = latest.table.selectExpr("dialednum", "last_answered AS callstartdt", "true AS answered")
+    return unanswered.unionByName(answered)
 
 
 def unanswered_streaks(open_dials: DataFrame, min_length: int = REST_AFTER_DIALS) -> DataFrame:

@@ -13,8 +13,6 @@ SKETCH_BITS = 14
 # Percentiles are off by at most one part in this many, by rank.
 PERCENTILE_ACCURACY = 1000
 
-REACH_SUMMARY_SCHEMA = "row_count bigint, dialed binary, reached binary, data date"
-
 
 def _hashed(name: str, counted: Column) -> Column:
     """The column as sketch input. Sketches skip empty text, which is a value here, but not its hash."""

@@ -22,7 +22,7 @@ def duration_percentiles(calls: DataFrame, percentiles: Sequence[int] = (50, 90,
     """
     series = (GROUP, "measure")
     values = (
-        calls.unpivot(GROUP, list(DURATIONS), "measure", "seconds")
+        calls.select(GROUP, F.posexplode(F.array(*DURATIONS)).alias("measure", "seconds"))
         .where(F.isnotnull("seconds"))
         .groupBy(*series, "seconds")
         .agg(F.count("*").alias("uses"))
@@ -52,4 +52,5 @@ def duration_percentiles(calls: DataFrame, percentiles: Sequence[int] = (50, 90,
             *(F.min(F.when(F.col("reached") >= _position(p), F.col("seconds"))).alias(f"p{p}") for p in percentiles),
             F.max("max_sec").alias("max_sec"),
         )
+        .withColumn("measure", F.get(F.lit(list(DURATIONS)), "measure"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dialscope.functions.ratios import safe_ratio
 from dialscope.functions.times import HOUR, duration, interval, seconds_between, slot_of
 from dialscope.operators.duplicates import current_versions
-from dialscope.operators.skew import with_next, with_running_total
+from dialscope.operators.skew import block_of, with_next, with_running_total
 from dialscope.operators.treatment import fill_labels
 from dialscope.schema import KEY_FIELDS, OUTCOME
 from dialscope.sources.scratch import checkpoint
@@ -42,7 +42,7 @@ def attempt_funnel(calls: DataFrame) -> DataFrame:
         .agg((F.count("answerdt") > 0).alias("was_answered"))
     )
     # A call that is never answered lands under a null attempt number, where it only adds to the total.
-    first_answers = attempts.groupBy("callid").agg(F.min(F.when(F.col("was_answered"), F.col("seqnum"))).alias("seqnum"))
+    first_answers = attempts.groupBy("callid").agg(F.expr("min(if(was_answered, seqnum, NULL)) AS seqnum"))
     steps = checkpoint(
         attempts.unionByName(first_answers, allowMissingColumns=True)
         .groupBy("seqnum")
@@ -53,7 +53,8 @@ def attempt_funnel(calls: DataFrame) -> DataFrame:
         )
     )
     all_calls = steps.agg(F.sum("first_answers")).scalar()
-    return with_running_total(steps.where(F.isnotnull("seqnum")), "seqnum", "first_answers").select(
+    numbered = steps.where(F.isnotnull("seqnum"))
+    return with_running_total(numbered, "seqnum", "first_answers", block_of("seqnum")).select(
         "seqnum",
         "attempts",
         "answered",

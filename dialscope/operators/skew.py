@@ -1,5 +1,7 @@
 """Joins and windows that stay spread over the cluster when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,27 @@ def frequent_values(rows: DataFrame, name: str, min_share: float, error_share: f
     return values.where(F.col("rows_estimate") >= F.col("total_rows") * min_share)
 
 
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The `_key_hash` of each hot key, with a count of `_salts` in proportion to its rows.
+
+    Hashes cover the null key too, and bound the list at a few thousand pairs of longs, so it is broadcast.
+    """
+    frequent = frequent_values(rows.select(F.xxhash64(key).alias("_key_hash")), "_key_hash", HOT_SHARE, HOT_SHARE / 4)
+    salts = F.ceil(F.col("rows_estimate") / F.col("total_rows") * SALTS)
+    return F.broadcast(checkpoint(frequent.select("_key_hash", salts.alias("_salts"))))
+
+
+def _with_salt_count(rows: DataFrame, key: str, hot_keys: DataFrame) -> DataFrame:
+    """Add `_salts`, which is null unless the row's key is hot."""
+    return rows.withColumn("_key_hash", F.xxhash64(key)).join(hot_keys, "_key_hash", "left").drop("_key_hash")
+
+
+def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that hold about `HOT_SHARE` of all rows or more, and the rows of all other keys."""
+    marked = _with_salt_count(rows, key, _hot_keys(rows, key))
+    return marked.where("_salts IS NOT NULL").drop("_salts"), marked.where("_salts IS NULL").drop("_salts")
+
+
 def measure_size(rows: DataFrame) -> tuple[int, int]:
     """The rows of a table of plain columns, and roughly the bytes they take in memory."""
     lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
@@ -62,15 +85,11 @@ class Lookup:
         return self._attach_salted(rows, how)
 
     def _attach_salted(self, rows: DataFrame, how: str) -> DataFrame:
-        # Keys are told hot by their hash: that covers the null key, and bounds the list at a few thousand longs.
-        key_hash = F.xxhash64(self.key).alias("_key_hash")
-        frequent = frequent_values(rows.select(key_hash), "_key_hash", HOT_SHARE, HOT_SHARE / 4)
-        salt_count = F.ceil(F.col("rows_estimate") / F.col("total_rows") * SALTS)
-        hot = F.broadcast(checkpoint(frequent.select("_key_hash", salt_count.alias("_salts"))))
+        hot_keys = _hot_keys(rows, self.key)
 
         def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-            marked = side.select("*", key_hash).join(hot, "_key_hash", "left").fillna({"_salts": 1})
-            return marked.withColumn("_salt", salt).drop("_key_hash", "_salts")
+            counted = _with_salt_count(side, self.key, hot_keys).fillna({"_salts": 1})
+            return counted.withColumn("_salt", salt).drop("_salts")
 
         # The partition number separates exact copies. Unlike a random salt, it is the same when a task runs again.
         spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
@@ -79,7 +98,8 @@ class Lookup:
         return joined.drop("_salt")
 
 
-def _block_of(position: str) -> Column:
+def block_of(position: str) -> Column:
+    """The block of `BLOCK_SIZE` consecutive positions that a row lies in; negative ones join the first."""
     return F.expr(f"greatest({position}, 0) div {BLOCK_SIZE}")
 
 
@@ -89,7 +109,7 @@ def with_next(rows: DataFrame, key: str, position: str, value: Column) -> DataFr
     This is `lead`, for rows that are unique by key and position. Windows span one block of positions,
     and each block borrows the first row of the block after it, so a very long key is still split.
     """
-    blocked = rows.withColumn("_block", _block_of(position))
+    blocked = rows.withColumn("_block", block_of(position))
     in_block = Window.partitionBy(key, "_block").orderBy(position)
     block_before = F.lag("_block", default=0).over(Window.partitionBy(key).orderBy(position))
     borrowed = (
@@ -106,17 +126,18 @@ def with_next(rows: DataFrame, key: str, position: str, value: Column) -> DataFr
     )
 
 
-def with_running_total(rows: DataFrame, position: str, value: str) -> DataFrame:
-    """Add `running_total`: the sum of `value` up to the row's `position`. `rows` is read twice.
+def with_running_total(rows: DataFrame, position: str, value: str, block: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Add `running_total`: per non-null `by`, the sum of `value` in order of `block` and then `position`.
 
-    Sums run within blocks of positions; only one total per block meets in a single window.
+    Rows of equal position share a total. Sums run within blocks, and only one row per block meets the
+    other blocks in a window. `rows` is read twice.
     """
-    blocked = rows.withColumn("_block", _block_of(position))
-    totals = blocked.groupBy("_block").agg(F.sum(value).alias("total"))
-    carried = F.sum("total").over(Window.orderBy("_block")) - F.col("total")
-    in_block = F.sum(value).over(Window.partitionBy("_block").orderBy(position))
+    keys = ["_block", *by]
+    blocked = rows.withColumn("_block", block)
+    totals = blocked.groupBy(*keys).agg(F.sum(value).alias("total"))
+    carried = F.sum("total").over(Window.partitionBy(*by).orderBy("_block")) - F.col("total")
     return (
-        blocked.join(totals.select("_block", carried.alias("_carried")), "_block")
-        .withColumn("running_total", F.col("_carried") + in_block)
-        .drop("_block", "_carried")
+        blocked.withColumn("_in_block", F.sum(value).over(Window.partitionBy(*keys).orderBy(position)))
+        .join(totals.select(*keys, carried.alias("_carried")), keys)
+        .select(*rows.columns, (F.col("_carried") + F.col("_in_block")).alias("running_total"))
     )

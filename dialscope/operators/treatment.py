@@ -59,19 +59,17 @@ def parse_records(records: DataFrame, formats: Sequence[str] = ()) -> DataFrame:
 
 def recover_timestamps(records: DataFrame, formats: Sequence[str]) -> DataFrame:
     """`parse_timestamps`, adding `recovered_fields`: how many of a record's times needed one of `formats`."""
-    as_iso = {name: f"{name}_iso" for name in TIME_FIELDS}
-    as_other = {name: f"{name}_recovered" for name in TIME_FIELDS}
 
-    def second_try(name: str) -> Column:
-        attempts = [parse_formatted_time(name, form) for form in formats]
-        return F.when(F.isnull(as_iso[name]), F.coalesce(*attempts, F.lit(None)))
+    def second_try(text: Column, iso: Column) -> Column:
+        return F.coalesce(iso, *(parse_formatted_time(text, form) for form in formats))
 
+    texts = F.array(*TIME_FIELDS)
     return (
-        records.withColumns({as_iso[name]: parse_time(name) for name in TIME_FIELDS})
-        .withColumns({as_other[name]: second_try(name) for name in TIME_FIELDS})
-        .withColumns({name: F.coalesce(as_iso[name], as_other[name]) for name in TIME_FIELDS})
-        .withColumn("recovered_fields", sum(F.isnotnull(name).cast("int") for name in as_other.values()))
-        .drop(*as_iso.values(), *as_other.values())
+        records.withColumn("_iso", F.transform(texts, lambda text: parse_time(text)))
+        .withColumn("_times", F.zip_with(texts, "_iso", second_try))
+        .withColumns({name: F.get("_times", at) for at, name in enumerate(TIME_FIELDS)})
+        .withColumn("recovered_fields", F.size(F.array_compact("_times")) - F.size(F.array_compact("_iso")))
+        .drop("_iso", "_times")
     )
 
 

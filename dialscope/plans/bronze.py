@@ -87,6 +87,7 @@ def load_bronze(
             record.table_bytes = catalog.table_bytes(spark, table)
         record.duration_sec = time.monotonic() - began
         record_load(spark, record)
+    log.info("Loaded %d of %d rows into %s", record.table_rows, record.source_rows, table)
     return record
 
 

@@ -15,7 +15,7 @@ from dialscope.operators.duplicates import tally_with_keys
 from dialscope.operators.profiling import profile_columns
 from dialscope.operators.quality import quality_report
 from dialscope.schema import GROUP, OUTCOME, RECORD_FIELDS
-from dialscope.sources.csv_files import write_csv
+from dialscope.sources.csv_files import read_csv, write_csv
 from dialscope.sources.scratch import checkpoint
 
 
@@ -86,11 +86,16 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder:
             written.result()
 
 
+def read_report(spark: SparkSession, folder: str, name: str, as_csv: bool = False) -> DataFrame:
+    """One report as `write_reports` stored it; from CSV, all as text."""
+    return read_csv(spark, f"{folder}/{name}") if as_csv else spark.read.parquet(f"{folder}/{name}")
+
+
 def report_index(spark: SparkSession, folder: str) -> DataFrame:
     """One line per row of the Parquet reports in a folder: its stored position, hour, label and amount."""
 
     def lines_of(name: str, layout: Layout) -> DataFrame:
-        report = spark.read.parquet(f"{folder}/{name}")
+        report = read_report(spark, folder, name)
         return report.selectExpr(
             f"'{name}' AS report",
             "struct(_metadata.file_name, _metadata.row_index) AS stored_at",

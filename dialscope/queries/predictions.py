@@ -20,9 +20,9 @@ _ATTEMPT = ("callid", "seqnum", "callstartdt")
 
 def answer_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempt's chance of an answer as known before dialling, next to whether it got one."""
-    calls = treated_calls(spark, data_dir).select(*_ATTEMPT, "dialednum", "atendida", GROUP, "hora")
+    calls = treated_calls(spark, data_dir).select(*_ATTEMPT, "dialednum", "atendida", GROUP)
     earlier = starts_before(last_week_start(calls))
-    return AnswerModel.fit(calls.where(earlier)).predict(calls.where(~earlier)).drop(GROUP, "hora")
+    return AnswerModel.fit(calls.where(earlier)).predict(calls.where(~earlier)).drop(GROUP)
 
 
 def talk_time_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

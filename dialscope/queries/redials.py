@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialscope.operators import dialling, number_links, redial_chain, redials
+from dialscope.operators import dial_load, number_links, redial_chain, redials
 from dialscope.queries.inputs import typed_calls
 
 
@@ -28,7 +28,7 @@ def eventual_answer_chance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def over_dialed_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that were dialled more than six times within 24 hours."""
-    return dialling.over_dialed_numbers(typed_calls(spark, data_dir))
+    return dial_load.over_dialed_numbers(typed_calls(spark, data_dir))
 
 
 def linked_number_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Text files as lines, and as records whose quoted fields may hold line breaks."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dialscope.operators.skew import Lookup, with_running_total
 from dialscope.sources.scratch import checkpoint
 
 # Spark's CSV reader gives each file to one task when records may span lines. Larger files are split here.
@@ -15,16 +16,9 @@ def file_name() -> Column:
     return F.url_decode(encoded).alias("file_name")
 
 
-def _with_file_total(lines: DataFrame, name: str, amount: Column) -> DataFrame:
-    """Add the sum of `amount` from the top of the file through each line, with no window wider than a split."""
-    splits = lines.groupBy("file_name", "split").agg(F.sum(amount).alias("total"))
-    carried = F.sum("total").over(Window.partitionBy("file_name").orderBy("split")) - F.col("total")
-    in_split = F.sum(amount).over(Window.partitionBy("file_name", "split").orderBy("position"))
-    return (
-        lines.join(splits.select("file_name", "split", carried.alias("carried")), ["file_name", "split"])
-        .withColumn(name, F.col("carried") + in_split)
-        .drop("carried")
-    )
+def _count_through_file(lines: DataFrame, amount: str) -> DataFrame:
+    """Add the `running_total` of a column from the top of each file, with no window wider than a split."""
+    return with_running_total(lines, "position", amount, F.col("split"), by=["file_name"])
 
 
 def scan_quoted_records(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
@@ -43,18 +37,20 @@ def scan_quoted_records(spark: SparkSession, path: str, glob: str = "*") -> Data
             (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
         )
     )
-    first_in_split = F.row_number().over(Window.partitionBy("file_name", "split").orderBy("position")) == 1
-    counted = _with_file_total(lines, "quotes_so_far", F.col("quotes")).withColumn(
-        "opens_file", first_in_split & (F.col("split") == 0)
+    first_lines = lines.where("split = 0").groupBy("file_name").agg(F.min("position").alias("first_position"))
+    counted = _count_through_file(Lookup(first_lines, "file_name").attach(lines), "quotes").withColumns(
+        {
+            "opens_file": F.col("position") == F.col("first_position"),
+            "opens_record": 1 - (F.col("running_total") - F.col("quotes")) % 2,
+        }
     )
-    opens_record = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 0
-    stands_alone = opens_record & (F.col("quotes") % 2 == 0)
+    stands_alone = (F.col("opens_record") == 1) & (F.col("quotes") % 2 == 0)
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
     rejoined = (
-        _with_file_total(checkpoint(counted.where(~stands_alone)), "record", opens_record.cast("int"))
-        .groupBy("file_name", "record")
+        _count_through_file(checkpoint(counted.where(~stands_alone).drop("running_total")), "opens_record")
+        .groupBy("file_name", "running_total")
         .agg(F.array_join(in_order, "\n").alias("line"), F.bool_or("opens_file").alias("opens_file"))
-        .drop("record")
+        .drop("running_total")
     )
     records = rejoined.unionByName(counted.where(stands_alone).select(*rejoined.columns))
     return records.withColumn("line", F.rtrim("line", F.lit("\r")))

@@ -63,7 +63,7 @@ class QualityByFile(StreamJob):
     columns = ("file_name", "callstartdt", "callid", "callenddt", "wrapenddt")
 
     _BUCKETS = 8
-    _SCHEMA = ddl({"file_name": "string", **dict.fromkeys(FILE_CHECKS, "bigint"), "severidade": "string", "bucket": "int"})
+    _SCHEMA = f"file_name string, {ddl(dict.fromkeys(FILE_CHECKS, 'bigint'))}, severidade string, bucket int"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

@@ -83,12 +83,14 @@ class UnansweredStreaks(StreamJob):
         self._list_path = f"{folder}/numbers_to_rest"
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        bucket = F.pmod(F.hash("dialednum"), self._BUCKETS)
-        arrived = dialling.dials(rows).withColumn("bucket", bucket)
-        self._open_dials.merge(batch, arrived, lambda both: dialling.since_last_answer(both).withColumn("bucket", bucket))
+        arrived = self._bucketed(dialling.dials(rows))
+        self._open_dials.merge(batch, arrived, lambda both: self._bucketed(dialling.since_last_answer(both)))
         streaks = dialling.unanswered_streaks(self._open_dials.read(), self.min_length)
         streaks.write.parquet(self._list_path, mode="overwrite")
 
+    def _bucketed(self, dials: DataFrame) -> DataFrame:
+        return dials.withColumn("bucket", F.pmod(F.hash("dialednum"), self._BUCKETS))
+
     def result(self) -> DataFrame:
         return read_folder(self.spark, self._list_path, self._LIST_SCHEMA)
 
