@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from dialscope.operators.quality import quality_alerts
-from dialscope.plans import incremental
 from dialscope.plans.bronze import TypeRules, load_bronze
+from dialscope.plans.incremental import CallHistory
 from dialscope.plans.merges import CurrentCalls, KpiTable
 from dialscope.plans.publication import publish_view, run_all
 from dialscope.plans.reports import read_report
@@ -96,14 +96,12 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _append(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the daily deliveries that are not loaded yet to a table of treated calls."""
-    table = incremental.delivery_table(spark, args.output)
-    print("Loaded deliveries:", incremental.load_new_deliveries(table, typed_calls(spark, args.data_dir)))
+    print("Loaded deliveries:", CallHistory(spark, args.output).load_new_deliveries(typed_calls(spark, args.data_dir)))
 
 
 def _reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace one start date in a table of treated calls."""
-    table = incremental.dated_table(spark, args.output)
-    incremental.reprocess_date(table, typed_calls(spark, args.data_dir), args.day)
+    """Replace one start date in the table that `append` fills."""
+    CallHistory(spark, args.output).reprocess_date(typed_calls(spark, args.data_dir), args.day)
 
 
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:

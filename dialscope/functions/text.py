@@ -11,6 +11,10 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Unicode category C without the tab. The emoji blocks are exempt, as a JVM takes emoji newer than itself
+# for unassigned characters, which also belong to that category.
+_INVISIBLE = r"[\p{C}&&[^\t\x{1F300}-\x{1FAFF}]]"
+
 
 def strip(text: ColumnOrName) -> Column:
     """Remove outer Unicode white space. Only the ends are looked at, however long the text is."""
@@ -28,7 +32,7 @@ def sanitize_text(text: ColumnOrName) -> Column:
     Double quotes become single ones and each CR or LF a space. Control, format and other invisible
     characters (Unicode category C) go, except tabs. The result is stripped.
     """
-    visible = F.regexp_replace(F.translate(text, '"\r\n', "'  "), r"[\p{C}&&[^\t]]+", "")
+    visible = F.regexp_replace(F.translate(text, '"\r\n', "'  "), f"{_INVISIBLE}+", "")
     return strip(F.when(F.rlike(text, F.lit(r'["\p{C}]')), visible).otherwise(as_column(text)))
 
 

@@ -5,7 +5,7 @@ session's zone and move times that fall into a daylight-saving gap, so everythin
 plain interval arithmetic instead.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 
 
+def midnight(day: date) -> Column:
+    """The start of a date as a literal. A comparison of a stored time with it reaches the scan."""
+    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
+
+
 def _whole_steps(start: ColumnOrName, end: ColumnOrName, step: timedelta) -> Column:
     return F.call_function("div", as_column(end) - as_column(start), interval(step))
 

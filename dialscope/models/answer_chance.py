@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from dialscope.operators.skew import Lookup
 from dialscope.schema import GROUP
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 # The context of a dial, as small category numbers. Groups are hashed, so the model's size is fixed; late
 # attempts are too few to tell apart; and the length of a number tells mobile from landline.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dialscope.functions.times import duration
 from dialscope.operators.redials import attempts_with_next
 from dialscope.operators.skew import Lookup
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 # The waits that can be advised. A redial counts towards the longest one that it waited out.
 WAIT_MINUTES = (0, 5, 15, 30, 60, 120, 240, 1440)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dialscope.functions.times import seconds_between
+from dialscope.functions.times import midnight, seconds_between
 from dialscope.schema import DURATIONS
 
 TEST_DAYS = 7
@@ -37,5 +37,5 @@ def last_week_start(calls: DataFrame) -> date:
 
 
 def starts_before(day: date) -> Column:
-    """Whether a call starts before the date; null without a start. The comparison reaches the scan."""
-    return F.col("callstartdt") < F.lit(day).cast("timestamp_ntz")
+    """Whether a call starts before the date; null without a start."""
+    return F.col("callstartdt") < midnight(day)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dialscope.models.features import timing_band
 from dialscope.operators.skew import Lookup
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 # The timings that the model looks at, with the bands per doubling that each is read in. With none,
 # a timing only says whether it is there: here, whether the telephone rang at all.

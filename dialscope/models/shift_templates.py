@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dialscope.operators.treatment import started
 from dialscope.schema import GROUP
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 _HOURS = range(24)
 _MAX_ITERATIONS = 300
@@ -33,7 +33,7 @@ def cluster_profiles(calls: DataFrame, clusters: int = 3, restarts: int = 3) ->
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     else:
-        search = KMeans(k=clusters, tol=0.0, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
+        search = KMeans(k=clusters, tol=1e-9, maxIter=_MAX_ITERATIONS, predictionCol="cluster_id")
         fits = [search.fit(profiles, {search.seed: seed}) for seed in range(restarts)]
         assigned = min(fits, key=_badness).transform(profiles)
     mean_shares = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dialscope.models.features import timing_band
 from dialscope.operators.skew import Lookup
 from dialscope.schema import GROUP
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 # A segment's own mean counts as much as that of the wider segment once it has this many calls.
 _PRIOR_CALLS = 5

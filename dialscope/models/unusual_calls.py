@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dialscope.models.features import timing_band
 from dialscope.operators.skew import Lookup
 from dialscope.schema import DURATIONS, GROUP, OUTCOME
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 # Each trait of a call, with the trait that it is judged within.
 _CONTEXTS = {"group": None, "outcome": "group", **dict.fromkeys(DURATIONS, "outcome")}

@@ -12,7 +12,7 @@ from dialscope.models.features import TEST_DAYS
 from dialscope.operators.deliveries import OPERATING_HOURS
 from dialscope.operators.treatment import started
 from dialscope.schema import GROUP
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 _WEEKDAYS = range(7)
 _RECENT_WEEKS = 6

@@ -6,16 +6,17 @@ single calls: it spans at most the 25 hours of a day, the unknown one included,
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dialscope.functions.scores import table_zscore, zscore
 from dialscope.operators.cells import measure, roll_up
+from dialscope.operators.frames import union_all
 from dialscope.operators.kpis import kpis_by_group, kpis_by_hour, kpis_by_hour_group
 from dialscope.schema import GROUP, MIN_CALLS_TO_FLAG
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 # The reasons that a flagged row gives.
 VOLUME_REASON = "VOLUME_FORA_PADRAO;"
@@ -96,7 +97,7 @@ def anomaly_counts(cells: DataFrame, limits: Thresholds = STANDARD) -> DataFrame
         report(cells, limits).agg(F.lit(scope), F.count("*"), F.count_if(flag)).toDF("scope", "scored", "flagged")
         for scope, (report, flag) in scopes.items()
     ]
-    return reduce(DataFrame.unionByName, counts)
+    return union_all(counts)
 
 
 def _dated_hours(cells: DataFrame) -> DataFrame:

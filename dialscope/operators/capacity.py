@@ -9,8 +9,8 @@ from dialscope.functions.text import fill_label
 from dialscope.functions.times import (
     DAY,
     HOUR,
-    MICROS_PER_SECOND,
     MICROSECOND,
+    MICROS_PER_SECOND,
     MINUTE,
     micros_between,
     slot_of,

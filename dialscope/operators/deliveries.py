@@ -10,7 +10,7 @@ from dialscope.functions.parsing import parse_formatted_time
 from dialscope.functions.ratios import grade
 from dialscope.functions.times import HOUR, interval
 from dialscope.operators.lines import EXPORT_SUFFIX
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 OPERATING_HOURS = range(8, 24)
 

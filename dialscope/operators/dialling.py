@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dialscope.functions.times import interval, slot_of
 from dialscope.operators.skew import Lookup
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 SESSION_GAP = timedelta(minutes=30)
 REST_AFTER_DIALS = 5

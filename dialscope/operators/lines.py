@@ -13,7 +13,7 @@ from dialscope.functions.ratios import grade
 from dialscope.operators.skew import Lookup
 from dialscope.operators.treatment import normalize_nulls, require_start
 from dialscope.schema import RECORD_FIELDS
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 EXPORT_SUFFIX = ".csv"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dialscope.operators.skew import Lookup
-from dialscope.sources.scratch import Workspace, checkpoint
+from dialscope.scratch import Workspace, checkpoint
 
 # The most links that a task holds in memory at a time.
 CHUNK_LINKS = 1_000_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dialscope.operators.redials import attempts_with_next
 from dialscope.operators.skew import Lookup
 from dialscope.schema import GROUP, OUTCOME
-from dialscope.sources.scratch import Workspace, checkpoint
+from dialscope.scratch import Workspace, checkpoint
 
 # Up to this many states, Q is a matrix of at most 8 MB and is solved directly.
 MAX_DIRECT_STATES = 1000

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialscope.functions.ratios import safe_ratio
-from dialscope.functions.times import HOUR, duration, interval, seconds_between, slot_of
+from dialscope.functions.times import HOUR, duration, interval, slot_of
 from dialscope.operators.duplicates import current_versions
 from dialscope.operators.skew import block_of, with_next, with_running_total
 from dialscope.operators.treatment import fill_labels
 from dialscope.schema import KEY_FIELDS, OUTCOME
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 
 def redialed_call_ids(calls: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def timed_attempts(calls: DataFrame) -> DataFrame:
 
 
 def recovered_attempts(attempts: DataFrame, within: timedelta = HOUR) -> DataFrame:
-    """For each unanswered one of distinct `timed_attempts`, the first answered redial that follows `within`.
+    """The misses among distinct `timed_attempts`, with `recovered_at`: the first answered redial `within` reach.
 
     A redial has the same call id, a higher attempt number and a later start. Misses and answers are
     never paired up, which would be quadratic in a long call:
@@ -125,8 +125,7 @@ def recovered_attempts(attempts: DataFrame, within: timedelta = HOUR) -> DataFra
     return (
         placed.withColumn("next_answer", next_answer)
         .where(~F.col("answered"))
-        .groupBy("callid", "slot", "seqnum", "callstartdt")
+        .groupBy("slot", *attempts.columns)
         .agg(F.min(F.when(in_time, F.col("next_answer"))).alias("recovered_at"))
-        .withColumn("wait_sec", seconds_between("callstartdt", "recovered_at"))
         .drop("slot")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialscope.functions.names import quoted
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
 HOT_SHARE = 0.0005

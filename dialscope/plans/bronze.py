@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dialscope.operators.column_types import (
     IDENTIFIER_TERMS,
     apply_types,
+    build_schema,
     describe_columns,
     infer_types,
     normalize_columns,
@@ -49,7 +50,8 @@ def _typed_rows(spark: SparkSession, rules: TypeRules, record: LoadRecord) -> Da
     columns = infer_types(text, rules.identifier_terms).collect()
     record.source_rows = columns[0].row_count
     inferred = {c.column_name: c.type_with_dates if rules.detect_dates else c.column_type for c in columns}
-    return apply_types(text, {**inferred, **rules.declared})
+    types = inferred | dict(rules.declared)
+    return apply_types(text, types).to(build_schema(text.columns, types))
 
 
 def _write_or_fall_back(typed: DataFrame, write: TableWriter, record: LoadRecord) -> None:

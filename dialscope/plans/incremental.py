@@ -9,17 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialscope.functions.times import DAY, interval
+from dialscope.functions.times import DAY, midnight
 from dialscope.operators.treatment import enrich
 from dialscope.schema import TREATED_SCHEMA
-from dialscope.sources.partitioned import AppendTable, PartitionedTable
-
-_UNDATED = "undated"
+from dialscope.sources.partitioned import AppendTable, PartitionedTable, distinct_values, is_any_of
 
 
 def batch_table(spark: SparkSession, path: str) -> AppendTable:
     """The table that `load_batches` fills."""
-    return AppendTable(spark, path, TREATED_SCHEMA, ["data"])
+    return AppendTable(spark, path, TREATED_SCHEMA, "data")
 
 
 def load_batches(table: AppendTable, batches: Mapping[str, DataFrame]) -> list[str]:
@@ -28,48 +26,61 @@ def load_batches(table: AppendTable, batches: Mapping[str, DataFrame]) -> list[s
     After a stop, call it again with the same batches: finished ones are skipped without being read, and
     one that was cut short is written over.
     """
-    return [name for name, calls in batches.items() if table.append(name, enrich(calls))]
+    loaded = []
+    for name, calls in batches.items():
+        if table.append(name, enrich(calls)):
+            loaded.append(name)
+    return loaded
+
 
+def _with_delivery_date(calls: DataFrame) -> DataFrame:
+    return calls.withColumn("delivery_date", F.to_date("callinsertdt"))
 
-def delivery_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table that `load_new_deliveries` fills."""
-    return PartitionedTable(spark, path, f"{TREATED_SCHEMA}, delivery_date date", ["data", "delivery_date"])
 
+def _delivery_name(day: date | None) -> str:
+    return day.isoformat() if day else "undated"
 
-def load_new_deliveries(table: PartitionedTable, offered: DataFrame) -> list[str]:
-    """Treat and append the deliveries among typed calls that are not loaded yet, and return their names.
 
-    A delivery is all records that the dialer stored on one date, or all without that date. Offer only
-    complete ones: a loaded delivery is not looked at again.
+class CallHistory:
+    """Treated calls by start date and `delivery_date`.
+
+    A delivery is all records that the dialer stored on one date, or all without that date. Every record
+    has exactly one partition that it can lie in, so loading and reprocessing can be repeated and mixed
+    in any order without doubling a row.
     """
-    delivery_date = F.to_date("callinsertdt")
-    days = {str(day or _UNDATED): day for (day,) in offered.select(delivery_date).distinct().collect()}
-    new = sorted(days.keys() - table.done.names())
-    if not new:
-        return []
-
-    # The bound on the raw column reaches the scan, which can then skip the history.
-    dates = [days[name] for name in new if name != _UNDATED]
-    is_recent = F.col("callinsertdt") >= F.lit(min(dates, default=date.max)).cast("timestamp_ntz")
-    is_new = is_recent & delivery_date.isin(dates)
-    fresh = offered.where(is_new | F.isnull("callinsertdt") if _UNDATED in new else is_new)
-    table.overwrite_partitions(enrich(fresh).withColumn("delivery_date", delivery_date))
-    for name in new:
-        table.done.add(name)
-    return new
-
-
-def dated_table(spark: SparkSession, path: str) -> PartitionedTable:
-    """A table with one partition per start date, for `reprocess_date`."""
-    return PartitionedTable(spark, path, TREATED_SCHEMA, ["data"])
-
-
-def reprocess_date(table: PartitionedTable, source: DataFrame, day: date) -> None:
-    """Replace one start date with the typed calls that `source` now has for it. No other date is rewritten."""
-    midnight = F.lit(day).cast("timestamp_ntz")
-    start = F.col("callstartdt")
-    calls = source.where((start >= midnight) & (start < midnight + interval(DAY)))
-    if calls.isEmpty():
-        table.clear_partition(day)
-    else:
-        table.overwrite_partitions(enrich(calls))
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = PartitionedTable(spark, path, f"{TREATED_SCHEMA}, delivery_date date", ["data", "delivery_date"])
+
+    def read(self) -> DataFrame:
+        """The stored calls."""
+        return self._table.read()
+
+    def store(self, calls: DataFrame) -> None:
+        """Treat typed calls and store them in place of any with the same start date and delivery."""
+        self._table.overwrite_partitions(enrich(_with_delivery_date(calls)))
+
+    def load_new_deliveries(self, offered: DataFrame) -> list[str]:
+        """Store the deliveries among typed calls that are not loaded yet, and return their names.
+
+        Offer only complete deliveries: one that is loaded is not looked at again.
+        """
+        dated, loaded = _with_delivery_date(offered), self._table.done.names()
+        new = {day for day in distinct_values(dated, "delivery_date") if _delivery_name(day) not in loaded}
+        if new:
+            # This bound on the stored column reaches the scan, which can then skip the history.
+            is_recent = F.col("callinsertdt") >= midnight(min(new - {None}, default=date.max))
+            self.store(dated.where(is_recent | F.isnull("callinsertdt")).where(is_any_of("delivery_date", new)))
+        names = sorted(map(_delivery_name, new))
+        for name in names:
+            self._table.done.add(name)
+        return names
+
+    def reprocess_date(self, source: DataFrame, day: date) -> None:
+        """Replace one start date with the typed calls that `source` now has for it. No other date is rewritten."""
+        start = F.col("callstartdt")
+        calls = _with_delivery_date(source.where((start >= midnight(day)) & (start < midnight(day + DAY))))
+        stored = distinct_values(self._table.read_partitions([day]), "delivery_date")
+        self.store(calls)
+        for withdrawn in stored - distinct_values(calls, "delivery_date"):
+            self._table.clear_partition(day, withdrawn)

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,11 +11,12 @@ from pyspark.sql import functions as F
 from dialscope.operators import anomalies, kpis
 from dialscope.operators.cells import tally
 from dialscope.operators.duplicates import tally_with_keys
+from dialscope.operators.frames import union_all
 from dialscope.operators.profiling import profile_columns
 from dialscope.operators.quality import quality_report
 from dialscope.schema import GROUP, OUTCOME, RECORD_FIELDS
-from dialscope.sources.csv_files import read_csv, write_csv
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
+from dialscope.sources.csv_files import read_csv, write_csv, write_parquet
 
 
 @dataclass(frozen=True)
@@ -72,14 +72,11 @@ def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder:
 
     Most reports are too small to fill a cluster, so they are written side by side.
     """
+    write_table = write_csv if as_csv else write_parquet
 
     @inheritable_thread_target(spark)
     def write(name: str) -> None:
-        ordered, path = order_report(reports[name], name), f"{folder}/{name}"
-        if as_csv:
-            write_csv(ordered, path)
-        else:
-            ordered.write.parquet(path, mode="overwrite")
+        write_table(order_report(reports[name], name), f"{folder}/{name}")
 
     with ThreadPoolExecutor(len(LAYOUTS)) as pool:
         for written in [pool.submit(write, name) for name in reports]:
@@ -104,6 +101,6 @@ def report_index(spark: SparkSession, folder: str) -> DataFrame:
             f"CAST({layout.amount} AS DOUBLE) AS amount",
         )
 
-    lines = reduce(DataFrame.unionByName, (lines_of(name, layout) for name, layout in LAYOUTS.items()))
+    lines = union_all(lines_of(name, layout) for name, layout in LAYOUTS.items())
     ordinal = F.row_number().over(Window.partitionBy("report").orderBy("stored_at")).cast("bigint")
     return lines.select("report", ordinal.alias("ordinal"), "hora", "label", "amount")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from dialscope.operators.treatment import treat
 from dialscope.plans.reports import build_reports, write_reports
 from dialscope.schema import RECORD_FIELDS
+from dialscope.scratch import Workspace
 from dialscope.sources.csv_files import write_treated_csv
 from dialscope.sources.exports import read_delivery
-from dialscope.sources.scratch import Workspace
 
 
 @dataclass(frozen=True)

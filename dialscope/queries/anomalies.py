@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dialscope.operators import anomalies, peeling
 from dialscope.queries.inputs import call_cells
 from dialscope.schema import GROUP
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 
 def hour_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dialscope.operators import deliveries, lines
+from dialscope.scratch import keep
 from dialscope.sources.datasets import read_dataset
-from dialscope.sources.scratch import keep
 
 
 def hourly_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

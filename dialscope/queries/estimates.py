@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialscope.operators import estimates
 from dialscope.queries.inputs import treated_calls, typed_calls
-from dialscope.sources.scratch import keep
+from dialscope.scratch import keep
 
 
 def approx_distinct_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from dialscope.plans.publication import publish_view
 from dialscope.plans.reports import build_reports, report_index, write_reports
 from dialscope.queries.inputs import call_cells, kept_records, treated_calls
 from dialscope.schema import GROUP, NO_OUTCOME, OUTCOME
+from dialscope.scratch import new_folder
 from dialscope.sources import catalog
 from dialscope.sources.datasets import read_dataset
-from dialscope.sources.scratch import new_folder
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:

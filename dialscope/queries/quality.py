@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialscope.operators import duplicates, quality
 from dialscope.queries.inputs import treated_calls, typed_calls
+from dialscope.scratch import keep
 from dialscope.sources.datasets import read_dataset
-from dialscope.sources.scratch import keep
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

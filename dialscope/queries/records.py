@@ -6,7 +6,7 @@ from dialscope.functions.parsing import DAY_FIRST
 from dialscope.operators import profiling, sampling, treatment
 from dialscope.queries.inputs import kept_records, treated_calls
 from dialscope.schema import RECORD_FIELDS, TIME_FIELDS
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 
 def parse_call_fields(spark: SparkSession, data_dir: str) -> DataFrame:

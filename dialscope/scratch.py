@@ -7,7 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialscope.sources.folders import Folder
+from dialscope.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +42,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def keep(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
-    """Store `rows` as Parquet for later use, at `path` or else in a new shared folder, and read them back."""
+    """Store `rows` as Parquet for later use, at a new `path` or else in the shared folder, and read them back."""
     path = path or new_folder(rows.sparkSession, label)
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.parquet(path)
     log.info("Stored %s at %s", label, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

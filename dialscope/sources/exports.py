@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from dialscope.folders import Folder
 from dialscope.functions.ratios import grade
 from dialscope.operators.lines import EXPORT_SUFFIX, is_overlong, lacks_start, raw_records, split_fields, with_fields
 from dialscope.schema import RAW_SCHEMA, RECORD_FIELDS
+from dialscope.scratch import checkpoint
 from dialscope.sources import text_files
-from dialscope.sources.folders import Folder
-from dialscope.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

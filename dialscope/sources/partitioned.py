@@ -1,18 +1,24 @@
 """Partitioned Parquet folders that take in each batch exactly once.
 
-These are plain folders that any Parquet reader can open. All changes go through Spark's dynamic
-partition overwrite, so a batch costs only the partitions it touches. A folder has one writer at a time.
+These are plain folders that any Parquet reader can open. All changes go through Spark's partition
+overwrite, so a batch costs only the partitions it touches. A folder has one writer at a time.
 """
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dialscope.sources.folders import Folder
-from dialscope.sources.scratch import checkpoint
+from dialscope.folders import Folder
+
+PartitionValue = date | int | None
+
+# How Spark spells a null partition value in a folder name.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -21,15 +27,19 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(*paths)
 
 
-def distinct_values(rows: DataFrame, partition: str) -> set:
-    """The values that a partition column has in `rows`: at most one per folder of its table."""
-    return {value for (value,) in rows.select(partition).distinct().collect()}
+def distinct_values(rows: DataFrame, name: str) -> set[PartitionValue]:
+    """The values of a column whose range is small whatever the count of rows, such as dates or buckets."""
+    return {value for (value,) in rows.select(name).distinct().collect()}
+
 
+def _sql_value(value: PartitionValue) -> str:
+    return "NULL" if value is None else f"DATE '{value}'" if isinstance(value, date) else f"{value:d}"
 
-def is_any_of(partition: str, values: Collection) -> Column:
-    """A filter for some values of a partition column. Unlike `isin`, it can ask for null."""
-    listed = F.col(partition).isin([value for value in values if value is not None])
-    return listed | F.isnull(partition) if None in values else listed
+
+def is_any_of(name: str, values: Collection[PartitionValue]) -> Column:
+    """A filter for some `distinct_values`. Unlike `isin`, it can ask for null."""
+    listed = F.expr(f"{name} IN ({', '.join(map(_sql_value, values)) or 'NULL'})")
+    return listed | F.isnull(name) if None in values else listed
 
 
 class Ledger:
@@ -49,7 +59,7 @@ class Ledger:
 
     def names(self) -> set[str]:
         """All recorded names."""
-        files = self._folder.file_sizes()
+        files = self._folder.names()
         return {unquote(file.removeprefix(self._PREFIX)) for file in files if file.startswith(self._PREFIX)}
 
 
@@ -67,6 +77,22 @@ class PartitionedTable:
         """The stored rows; none before the first write."""
         return read_folder(self.spark, self.path, self.schema).select(*self.schema.names)
 
+    def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
+        """The rows under some values of the first partition column. Other partitions are not even listed."""
+        wanted = {_NULL_FOLDER if value is None else str(value) for value in values}
+        return self._read_folders(wanted.__contains__)
+
+    def read_after(self, day: date) -> DataFrame:
+        """The rows whose first partition column holds a later date."""
+        return self._read_folders(lambda value: value != _NULL_FOLDER and value > day.isoformat())
+
+    def _read_folders(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        prefix = f"{self.partition_by[0]}="
+        names = [name for name in Folder(self.spark, self.path).names() if name.startswith(prefix)]
+        paths = [f"{self.path}/{name}" for name in names if is_wanted(name.removeprefix(prefix))]
+        options = {"basePath": self.path} if paths else {}
+        return self.spark.read.schema(self.schema).options(**options).parquet(*paths).select(*self.schema.names)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for, and leave all others untouched.
 
@@ -76,25 +102,31 @@ class PartitionedTable:
         writer = balanced.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
 
-    def clear_partition(self, value: object) -> None:
-        """Leave no rows under one value of the table's only partition column."""
-        (partition,) = self.partition_by
-        nothing = self.spark.read.schema(self.schema).parquet().drop(partition)
-        nothing.write.parquet(f"{self.path}/{partition}={value}", mode="overwrite")
+    def clear_partition(self, *values: PartitionValue) -> None:
+        """Overwrite the partition with these values with no rows."""
+        view = f"table_{uuid.uuid4().hex}"
+        partition = ", ".join(f"{name} = {_sql_value(value)}" for name, value in zip(self.partition_by, values))
+        nothing = f"SELECT {', '.join('NULL' for name in self.schema.names if name not in self.partition_by)} LIMIT 0"
+        reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
+        reader.parquet(self.path).createTempView(view)
+        try:
+            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({partition}) {nothing}")
+        finally:
+            self.spark.catalog.dropTempView(view)
 
 
 class AppendTable(PartitionedTable):
     """A table that grows by batches. Each has partitions of its own, so a retry overwrites its first try."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str, *partition_by: str):
         super().__init__(spark, path, f"{schema}, batch string", [*partition_by, "batch"])
 
     def read(self) -> DataFrame:
         return super().read().drop("batch")
 
-    def read_without(self, batch: str) -> DataFrame:
-        """The rows of all other batches, leaving out whatever an unfinished try of this one stored."""
-        return super().read().where(F.col("batch") != batch).drop("batch")
+    def read_other_batches(self, batch: str, values: Collection[PartitionValue]) -> DataFrame:
+        """`read_partitions`, leaving out whatever an unfinished try of this batch has stored."""
+        return self.read_partitions(values).where(F.col("batch") != batch).drop("batch")
 
     def write(self, batch: str, rows: DataFrame) -> None:
         """Store a batch without recording it as done."""
@@ -124,10 +156,6 @@ class MergeTable(PartitionedTable):
         self._staged = Ledger(spark, f"{self._staging}/_batch")
         self._vacated = Ledger(spark, f"{self._staging}/_vacated")
 
-    def read_partitions(self, values: Collection) -> DataFrame:
-        """The stored rows of some partitions; no other file is opened."""
-        return self.read().where(is_any_of(self.partition, values))
-
     def needs(self, batch: str) -> bool:
         """Whether the batch is still to be applied, once any rewrite that was cut short has been finished."""
         for staged in self._staged.names():
@@ -135,22 +163,25 @@ class MergeTable(PartitionedTable):
                 self._publish(staged)
         return batch not in self.done
 
-    def rewrite(self, batch: str, rows: DataFrame, replacing: Collection = ()) -> None:
+    def rewrite(self, batch: str, rows: DataFrame, replacing: Collection[date] = ()) -> None:
         """Apply a batch that the table `needs`: `rows` become the whole content of their partitions.
 
-        Partitions named in `replacing` are emptied if `rows` has nothing for them.
+        The stored dates named in `replacing` are emptied if `rows` has nothing for them.
         """
         rows.to(self.schema).write.parquet(self._staging, mode="overwrite")
         if replacing:
-            for value in set(replacing) - distinct_values(self._staged_rows(), self.partition):
-                self._vacated.add(str(value))
+            unused = set(replacing) - distinct_values(self._staged_rows(), self.partition)
+            for day in distinct_values(self.read_partitions(unused), self.partition):
+                self._vacated.add(day.isoformat())
         self._staged.add(batch)
         self._publish(batch)
 
     def merge(self, batch: str, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply a batch once: each partition it has rows for becomes `combine` of its stored and new rows."""
+        """Apply a batch once: each partition it has rows for becomes `combine` of its stored and new rows.
+
+        `incoming` is read twice, the first time only for its partition column.
+        """
         if self.needs(batch):
-            incoming = checkpoint(incoming)
             stored = self.read_partitions(distinct_values(incoming, self.partition))
             self.rewrite(batch, combine(stored.select(*incoming.columns).unionByName(incoming)))
 
@@ -159,6 +190,6 @@ class MergeTable(PartitionedTable):
 
     def _publish(self, batch: str) -> None:
         self.overwrite_partitions(self._staged_rows())
-        for value in self._vacated.names():
-            self.clear_partition(value)
+        for day in self._vacated.names():
+            self.clear_partition(date.fromisoformat(day))
         self.done.add(batch)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialscope.operators.skew import Lookup, with_running_total
-from dialscope.sources.scratch import checkpoint
+from dialscope.scratch import checkpoint
 
 # Spark's CSV reader gives each file to one task when records may span lines. Larger files are split here.
 ONE_TASK_FILE_BYTES = 512 * 2**20

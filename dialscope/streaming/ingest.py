@@ -6,20 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialscope.functions.ratios import grade, safe_ratio
-from dialscope.functions.times import HOUR, floor_time, interval
+from dialscope.functions.times import HOUR, floor_time, interval, slot_of
 from dialscope.operators.treatment import treat
 from dialscope.schema import CALL_SCHEMA, RECORD_FIELDS, TREATED_SCHEMA
 from dialscope.sources.exports import records_outside, split_lines, unreadable_files
-from dialscope.sources.partitioned import AppendTable, distinct_values, is_any_of
+from dialscope.sources.partitioned import AppendTable, is_any_of
 from dialscope.streaming.job import StreamJob, watch_exports
 
 
 class TreatedCalls(StreamJob):
     """Treats hourly exports as they land and appends them to the treated table, skipping unreadable files."""
 
+    columns = ("file_name", "line")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = AppendTable(spark, f"{folder}/treated", f"file_name string, {TREATED_SCHEMA}", ["data"])
+        self._table = AppendTable(spark, f"{folder}/treated", f"file_name string, {TREATED_SCHEMA}", "data")
 
     def watch(self, input_folder: str, files_per_batch: int | None = None) -> DataFrame:
         return watch_exports(self.spark, input_folder, files_per_batch)
@@ -34,22 +36,27 @@ class TreatedCalls(StreamJob):
 class DistinctCalls(StreamJob):
     """Stores each distinct record once, however long after the first a repeat comes. Corrections all stay.
 
-    A repeat has the start date of its original, so a batch is compared with those dates only.
+    A repeat carries the same stamp as its original: the hour in which the dialer stored it. Records arrive
+    roughly in that order, even those of old calls, so a batch is compared with only a few stored hours.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = AppendTable(spark, f"{folder}/calls", f"{CALL_SCHEMA}, data date", ["data"])
+        schema = f"{CALL_SCHEMA}, stamp_hour bigint, stamp_date date"
+        self._table = AppendTable(spark, f"{folder}/calls", schema, "stamp_date")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        arrived = rows.select(*RECORD_FIELDS, F.to_date("callstartdt").alias("data"))
-        seen = self._table.read_without(batch).where(is_any_of("data", distinct_values(arrived, "data")))
+        stamp = F.coalesce("callinsertdt", "callstartdt")
+        arrived = rows.withColumns({"stamp_hour": slot_of(stamp, HOUR), "stamp_date": F.to_date(stamp)})
+        dates_by_hour = dict(arrived.select("stamp_hour", "stamp_date").distinct().collect())
+        same_dates = self._table.read_other_batches(batch, dates_by_hour.values())
+        seen = same_dates.where(is_any_of("stamp_hour", dates_by_hour)).withColumn("seen", F.lit(True))
         # Grouping, unlike an anti join, folds a flood of copies before the shuffle.
-        both = arrived.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
-        self._table.append(batch, both.groupBy(*arrived.columns).agg(F.bool_or("seen").alias("seen")).where("NOT seen"))
+        records = arrived.withColumn("seen", F.lit(False)).unionByName(seen).groupBy(*arrived.columns)
+        self._table.append(batch, records.agg(F.bool_or("seen").alias("seen")).where("NOT seen"))
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("data")
+        return self._table.read().select(*RECORD_FIELDS)
 
 
 class LateRows(StreamJob):
@@ -63,8 +70,8 @@ class LateRows(StreamJob):
         super().__init__(spark, folder)
         self.grace = grace
         schema = f"{CALL_SCHEMA}, hour_start timestamp_ntz, timing string, data date"
-        self.main = AppendTable(spark, f"{folder}/main", schema, ["data"])
-        self.side = AppendTable(spark, f"{folder}/side", schema, ["timing"])
+        self.main = AppendTable(spark, f"{folder}/main", schema, "data")
+        self.side = AppendTable(spark, f"{folder}/side", schema, "timing")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         in_time = F.col("callinsertdt") < F.col("hour_start") + interval(HOUR + self.grace)

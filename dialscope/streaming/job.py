@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from dialscope.schema import RECORD_FIELDS
 from dialscope.sources.datasets import SCHEMAS
 from dialscope.sources.exports import scan_lines
 
@@ -33,7 +34,7 @@ class StreamJob(ABC):
 
     # The input table whose rows the job takes, and the columns of it that need to be read.
     dataset = "cdr_calls"
-    columns: Sequence[str] = ("*",)
+    columns: Sequence[str] = RECORD_FIELDS
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -5,11 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialscope.functions.times import DAY, HOUR, interval
+from dialscope.functions.times import HOUR, interval, seconds_between
 from dialscope.operators import dialling
 from dialscope.operators.redials import recovered_attempts, timed_attempts
-from dialscope.sources.partitioned import MergeTable, distinct_values, is_any_of, read_folder
-from dialscope.sources.scratch import checkpoint
+from dialscope.operators.skew import Lookup
+from dialscope.scratch import checkpoint
+from dialscope.sources.partitioned import AppendTable, MergeTable, distinct_values, is_any_of, read_folder
 from dialscope.streaming.job import StreamJob
 
 
@@ -52,7 +53,7 @@ class DialSessions(StreamJob):
         """The other dates on which a session ends that was already running on one of `dates`."""
         if not dates:
             return set()
-        later = self._table.read().where((F.col("last_date") > min(dates)) & ~is_any_of("last_date", dates))
+        later = self._table.read_after(min(dates)).where(~is_any_of("last_date", dates))
         covers = F.exists(F.lit(sorted(dates)), lambda day: day.between(F.to_date("first_start"), F.col("last_date")))
         return distinct_values(later.where(covers), "last_date")
 
@@ -64,21 +65,22 @@ class UnansweredStreaks(StreamJob):
     """Keeps the list of numbers to rest, because their latest `min_length` or more dials went unanswered.
 
     A late answer can cut a streak anywhere, so the dials since each number's latest answer are kept.
-    All earlier ones are forgotten, which keeps the state far smaller than the history.
+    All earlier ones are forgotten, which keeps the state far smaller than the history. A batch
+    rewrites the `buckets` that its numbers hash to; their count must stay the same for a folder.
     """
 
     columns = ("dialednum", "callstartdt", "answerdt")
 
-    _BUCKETS = 8
     _DIAL_SCHEMA = "dialednum string, callstartdt timestamp_ntz, answered boolean, bucket int"
     _LIST_SCHEMA = (
         "dialednum string, streak_length bigint, streak_start timestamp_ntz, last_dial timestamp_ntz, "
         "last_answered timestamp_ntz"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, min_length: int = dialling.REST_AFTER_DIALS):
+    def __init__(self, spark: SparkSession, folder: str, min_length: int = dialling.REST_AFTER_DIALS, buckets: int = 8):
         super().__init__(spark, folder)
         self.min_length = min_length
+        self.buckets = buckets
         self._open_dials = MergeTable(spark, f"{folder}/open_dials", self._DIAL_SCHEMA, "bucket")
         self._list_path = f"{folder}/numbers_to_rest"
 
@@ -89,7 +91,7 @@ class UnansweredStreaks(StreamJob):
         streaks.write.parquet(self._list_path, mode="overwrite")
 
     def _bucketed(self, dials: DataFrame) -> DataFrame:
-        return dials.withColumn("bucket", F.pmod(F.hash("dialednum"), self._BUCKETS))
+        return dials.withColumn("bucket", F.pmod(F.hash("dialednum"), self.buckets))
 
     def result(self) -> DataFrame:
         return read_folder(self.spark, self._list_path, self._LIST_SCHEMA)
@@ -98,31 +100,47 @@ class UnansweredStreaks(StreamJob):
 class RecoveredAttempts(StreamJob):
     """Matches each unanswered attempt with the first answered redial of its call within the hour.
 
-    Misses and answers are both stored by date, so either may come first. A batch has its own dates
-    matched again, and the date before where its answers can reach back over midnight.
+    Misses and answers are both stored, so either may come first. A batch is matched with the stored
+    attempts of its own calls around its own times. More answers can only bring a recovery forward, so
+    nothing is rewritten: a batch appends what is new or earlier, and the earliest entry of a miss holds.
     """
 
     columns = ("callid", "seqnum", "callstartdt", "answerdt")
 
     _SCHEMA = (
-        "callid bigint, seqnum bigint, callstartdt timestamp_ntz, recovered_at timestamp_ntz, wait_sec double, "
-        "answered boolean, data date"
+        "callid bigint, seqnum bigint, callstartdt timestamp_ntz, answered boolean, "
+        "recovered_at timestamp_ntz, data date"
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, within: timedelta = HOUR):
         super().__init__(spark, folder)
-        self._table = MergeTable(spark, f"{folder}/attempts", self._SCHEMA, "data")
+        self.within = within
+        self._table = AppendTable(spark, f"{folder}/attempts", self._SCHEMA, "data")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        if not self._table.needs(batch):
-            return
-        arrived, start = timed_attempts(rows), F.col("callstartdt")
-        changed = _dates_between(arrived, start - interval(HOUR), start)
-        nearby = self._table.read_partitions(changed | {day + DAY for day in changed if day < date.max})
-        attempts = nearby.select(*arrived.columns).unionByName(arrived).distinct()
-        matched = recovered_attempts(attempts).withColumn("answered", F.lit(False))
-        both = matched.unionByName(attempts.where("answered"), allowMissingColumns=True)
-        self._table.rewrite(batch, both.withColumn("data", F.to_date(start)).where(is_any_of("data", changed)))
+        attempts = self._with_stored(batch, timed_attempts(rows))
+        misses = recovered_attempts(attempts, self.within).where(
+            "is_new OR recovered_at < known_recovery OR (known_recovery IS NULL AND recovered_at IS NOT NULL)"
+        )
+        changes = misses.unionByName(attempts.where("answered AND is_new"), allowMissingColumns=True)
+        self._table.append(batch, changes.withColumn("data", F.to_date("callstartdt")))
+
+    def _with_stored(self, batch: str, arrived: DataFrame) -> DataFrame:
+        """The distinct attempts of the batch and near it, with `is_new` and any `known_recovery`."""
+        start, reach = F.col("callstartdt"), interval(self.within)
+        nearby = self._table.read_other_batches(batch, _dates_between(arrived, start - reach, start + reach))
+        related = Lookup(checkpoint(arrived.select("callid").distinct()), "callid").attach(nearby, "inner")
+        return (
+            arrived.unionByName(related, allowMissingColumns=True)
+            .groupBy(*arrived.columns)
+            .agg((F.count("data") == 0).alias("is_new"), F.min("recovered_at").alias("known_recovery"))
+        )
 
     def result(self) -> DataFrame:
-        return self._table.read().where("NOT answered").drop("answered", "data")
+        return (
+            self._table.read()
+            .where("NOT answered")
+            .groupBy("callid", "seqnum", "callstartdt")
+            .agg(F.min("recovered_at").alias("recovered_at"))
+            .withColumn("wait_sec", seconds_between("callstartdt", "recovered_at"))
+        )

@@ -98,7 +98,7 @@ def test_labels_lose_unicode_white_space_but_keep_case(spark):
 
 def test_sanitising_removes_invisible_characters_before_stripping(spark):
     cases = {'a"b\r\nc\N{ZERO WIDTH SPACE}\td': "a'b  c\td", " \x07 x\\ 📞\xad ": "x\\ 📞", " a ": "a", None: None}
-    assert_reads(spark, sanitize_text, cases)
+    assert_reads(spark, sanitize_text, cases | {"\N{MELTING FACE}": "\N{MELTING FACE}"})
 
 
 def test_time_arithmetic_ignores_daylight_saving(spark):

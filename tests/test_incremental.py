@@ -36,30 +36,39 @@ def test_a_stopped_load_resumes_without_losing_or_doubling_rows(spark, tmp_path)
 
 
 def test_each_delivery_is_stored_once_under_its_start_dates(spark, tmp_path):
-    calls, table = typed(spark, CALLS), incremental.delivery_table(spark, str(tmp_path / "calls"))
+    calls, table = typed(spark, CALLS), incremental.CallHistory(spark, str(tmp_path / "calls"))
     assert table.read().isEmpty()
-    assert incremental.load_new_deliveries(table, calls.where("day(callinsertdt) = 7")) == ["2018-11-07"]
+    assert table.load_new_deliveries(calls.where("day(callinsertdt) = 7")) == ["2018-11-07"]
     with stop_after_next_write():
-        incremental.load_new_deliveries(table, calls)
-    assert "undated" in incremental.load_new_deliveries(table, calls)
+        table.load_new_deliveries(calls)
+    assert "undated" in table.load_new_deliveries(calls)
     stored = files_below(tmp_path)
 
-    assert incremental.load_new_deliveries(table, calls) == []
+    assert table.load_new_deliveries(calls) == []
     assert files_below(tmp_path) == stored
     assert_same_rows(tuples(table.read().drop("delivery_date")), tuples(treated(spark, CALLS)))
 
 
 def test_reprocessing_touches_only_its_date(spark, tmp_path):
-    table = incremental.dated_table(spark, str(tmp_path))
-    table.overwrite_partitions(treated(spark, [call(at(days=day)) for day in range(3)]))
+    table = incremental.CallHistory(spark, str(tmp_path))
+    table.store(typed(spark, [call(at(days=day)) for day in range(3)] + [call(at(days=1), callinsertdt=None)]))
     untouched = files_below(tmp_path / "data=2024-09-02")
     source = typed(spark, [call(at(days=day)) for day in (0, 0.5, 1, 1.5, 1.999)])
     for day in (1, 1, 2):
-        incremental.reprocess_date(table, source, at(days=day).date())
+        table.reprocess_date(source, at(days=day).date())
     assert sorted(tuples(table.read().groupBy("data").count())) == [(at().date(), 1), (at(days=1).date(), 3)]
     assert files_below(tmp_path / "data=2024-09-02") == untouched
 
 
+def test_a_delivery_that_a_reprocessed_date_already_holds_is_not_doubled(spark, tmp_path):
+    table, prompt, late = incremental.CallHistory(spark, str(tmp_path)), call(), call(callinsertdt=at(days=2))
+    table.load_new_deliveries(typed(spark, [prompt]))
+    table.reprocess_date(typed(spark, [prompt, late]), at().date())
+    assert table.read().count() == 2
+    assert table.load_new_deliveries(typed(spark, [prompt, late])) == ["2024-09-04"]
+    assert table.read().count() == 2
+
+
 def test_the_latest_version_wins_and_nulls_lose(spark):
     versions = [
         call(callinsertdt=None, disp_c="9"),

@@ -10,7 +10,7 @@ from dialscope.operators.duplicates import current_versions
 from dialscope.operators.number_links import connected_components, linked_number_clusters
 from dialscope.operators.redial_chain import eventual_answer_chance
 from dialscope.operators.treatment import enrich
-from dialscope.sources.scratch import Workspace
+from dialscope.scratch import Workspace
 from tests.builders import call, odd_calls, table, tuples, typed
 from tests.comparison import assert_same_rows
 

@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from dialscope import scratch
+from dialscope.folders import Folder
 from dialscope.operators import skew
 from dialscope.operators.dial_load import over_dialed_numbers
 from dialscope.operators.treatment import treat
 from dialscope.queries.inputs import kept_records
 from dialscope.queries.listing import QUERIES
-from dialscope.sources import scratch
-from dialscope.sources.folders import Folder
 from tests.builders import at, call, tuples, typed
 from tests.comparison import assert_same_rows
 

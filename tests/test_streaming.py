@@ -166,8 +166,9 @@ def test_recovered_attempts(spark, tmp_path):
 
 def test_an_answer_after_midnight_recovers_misses_that_come_before_or_after_it(spark, tmp_path):
     batches = [call(at(hours=23.5))], [call(at(hours=24.5), ring=1, seqnum=3)], [call(at(hours=23.75), seqnum=2)]
-    results = results_after_each(spark, RecoveredAttempts(spark, str(tmp_path)), *batches)
-    assert [[row[-1] for row in misses] for misses in results] == [[None], [3600], [3600, 2700]]
+    earlier_answer = [call(at(hours=24), ring=1, seqnum=2)]
+    results = results_after_each(spark, RecoveredAttempts(spark, str(tmp_path)), *batches, earlier_answer)
+    assert [[row[-1] for row in misses] for misses in results] == [[None], [3600], [3600, 2700], [1800, 2700]]
 
 
 def test_quality_by_file(spark, tmp_path):
