@@ -50,16 +50,17 @@ _ARGUMENTS = {
     "--time-format": {"action": "append", "default": [], "help": "also accept times such as 'dd/MM/yyyy HH:mm:ss'"},
     "--multiline": {"action": "store_true", "help": "quoted fields may hold line breaks"},
     "--csv-reports": {"action": "store_true", "help": "write the reports as CSV and not as Parquet"},
+    "--sampled-profile": {"action": "store_true", "help": "profile the columns of 10,000 records and not of all"},
     "--detect-dates": {"action": "store_true", "help": "store columns without a time of day as DATE"},
     "--late": {"action": "store_true", "help": "count the batch's calls as late rows"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; by default stop once caught up"},
     "--save": {"help": "write the result to this new Parquet folder in place of showing it"},
 }
-_TREATMENT_FLAGS = ("--time-format", "--multiline", "--csv-reports")
+_TREATMENT_FLAGS = ("--time-format", "--multiline", "--csv-reports", "--sampled-profile")
 
 
 def _treatment_options(args: argparse.Namespace) -> TreatmentOptions:
-    return TreatmentOptions(args.time_format, args.multiline, args.csv_reports)
+    return TreatmentOptions(args.time_format, args.multiline, args.csv_reports, args.sampled_profile)
 
 
 def _treat(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,7 +1,6 @@
 """Folders on whatever file system Spark is set up for: local, HDFS or an object store."""
 
-import re
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -23,25 +22,26 @@ class Folder:
         """Make the folder and its parents, if they are missing."""
         self.file_system.mkdirs(self.hadoop_path)
 
-    def _entries(self) -> Iterable:
+    def _entries(self) -> Sequence:
         return self.file_system.listStatus(self.hadoop_path) if self.exists() else []
 
     def names(self) -> list[str]:
         """The files and folders directly inside."""
         return [entry.getPath().getName() for entry in self._entries()]
 
-    def file_sizes(self) -> dict[str, int]:
-        """Bytes by name of the files directly inside, with the empty and hidden ones that scans omit."""
-        return {entry.getPath().getName(): entry.getLen() for entry in self._entries() if entry.isFile()}
+    def file_names(self) -> list[str]:
+        """The files directly inside, with the empty and hidden ones that scans omit."""
+        return [entry.getPath().getName() for entry in self._entries() if entry.isFile()]
 
     def require_replaceable(self, suffix: str) -> None:
         """Raise FileExistsError unless the path is new or holds nothing but Spark's output of one format.
 
         This keeps a mistyped output path from costing anyone their files.
         """
-        own = re.compile(rf"part-.*{re.escape(suffix)}|_SUCCESS|_temporary|\..*\.crc")
-        if foreign := [name for name in self.names() if not own.fullmatch(name)]:
-            raise FileExistsError(f"{self.path} is not an earlier output and is left alone: it holds {foreign[0]}")
+        entries = self._entries()
+        own = self.hadoop_path.suffix(f"/{{part-*{suffix},_SUCCESS,_temporary}}")
+        if entries and len(entries) > len(self.file_system.globStatus(own)):
+            raise FileExistsError(f"{self.path} holds more than an earlier output, and is left alone")
 
     def total_bytes(self) -> int:
         """The size of all files below the folder."""

@@ -14,8 +14,8 @@ from dialscope.operators.skew import Lookup
 from dialscope.schema import GROUP, OUTCOME
 from dialscope.scratch import Workspace, checkpoint
 
-# Up to this many states, Q is a matrix of at most 8 MB and is solved directly.
-MAX_DIRECT_STATES = 1000
+# Up to this many states, Q is a matrix of at most 32 MB and is solved directly.
+MAX_DIRECT_STATES = 2048
 
 # Iteration stops once the chance of needing yet another move is below this for every state.
 TOLERANCE = 1e-13

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from dialscope.operators.sampling import sample_rows
 from dialscope.operators.treatment import treat
 from dialscope.plans.reports import build_reports, write_reports
 from dialscope.schema import RECORD_FIELDS
@@ -16,11 +17,16 @@ from dialscope.sources.exports import read_delivery
 
 @dataclass(frozen=True)
 class TreatmentOptions:
-    """Time formats to accept besides ISO, whether records may span lines, and the reports' file format."""
+    """How to read the exports and what reports to make of them.
+
+    `time_formats` are accepted besides ISO, and with `multiline` quoted fields may hold line breaks. Exact
+    distinct counts make the column profile the dearest report; `sampled_profile` limits it to 10,000 records.
+    """
 
     time_formats: Sequence[str] = ()
     multiline: bool = False
     csv_reports: bool = False
+    sampled_profile: bool = False
 
 
 @dataclass(frozen=True)
@@ -45,9 +51,13 @@ def run_treatment(
     """
     delivery = read_delivery(spark, input_folder, options.multiline)
     result = Treatment(f"{output_folder}/treated", f"{output_folder}/reports", delivery.unreadable_files)
-    with_raw_text = delivery.records.select(F.struct(*RECORD_FIELDS).alias("raw"), *RECORD_FIELDS)
+    records = delivery.records.select(
+        F.monotonically_increasing_id().alias("record_id"), F.struct(*RECORD_FIELDS).alias("raw"), *RECORD_FIELDS
+    )
     with Workspace(spark, "treatment") as workspace:
-        calls = workspace.store(treat(with_raw_text, options.time_formats))
+        calls = workspace.store(treat(records, options.time_formats))
         write_treated_csv(calls, result.treated_csv)
-        write_reports(spark, build_reports(calls.select("raw.*"), calls), result.reports_folder, options.csv_reports)
+        profiled = sample_rows(calls, "record_id") if options.sampled_profile else calls
+        reports = build_reports(profiled.select("raw.*"), calls)
+        write_reports(spark, reports, result.reports_folder, options.csv_reports)
     return result

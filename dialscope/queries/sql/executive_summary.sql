@@ -8,8 +8,8 @@ SELECT 'GERAL', 'Chamadas atendidas', atendidas,
     CASE WHEN atendidas * 5 > total_chamadas THEN '✓' ELSE '⚠' END
 FROM totals
 UNION ALL
-SELECT 'TEMPOS', 'Wrap médio (s)', round_even(wrap_medio, 2), '', '✓'
-FROM totals
+SELECT 'TEMPOS', 'Wrap médio (s)', round_even(avg(wrap_time_sec), 2), '', '✓'
+FROM {{enrich_calls}}
 UNION ALL
 SELECT 'SLA', 'SLA 15s (das atendidas)', sla_15, printf('%.1f%%', round_even(sla_15 * 1000 / atendidas, 0) / 10),
     CASE WHEN sla_15 * 5 >= atendidas * 4 THEN '✓' ELSE '⚠' END

@@ -5,7 +5,6 @@ are read in splits, so one very large file does not hold up the rest.
 """
 
 import logging
-from collections.abc import Collection
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -28,6 +27,9 @@ _EXPORT_GLOB = f"*{EXPORT_SUFFIX}"
 class NothingToLoadError(ValueError):
     """An export folder has no readable, non-empty export."""
 
+    def __init__(self, folder: str):
+        super().__init__(f"No readable {EXPORT_SUFFIX} file with content in {folder}")
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -42,18 +44,18 @@ def _is_export(name: str) -> bool:
     return name.endswith(EXPORT_SUFFIX) and not name.startswith(("_", "."))
 
 
-def _require_content(folder: str, sizes: dict[str, int], unreadable: Collection[str] = ()) -> None:
-    with_content = {name for name, size in sizes.items() if size and _is_export(name)}
-    if not with_content.difference(unreadable):
-        raise NothingToLoadError(f"No readable {EXPORT_SUFFIX} file with content in {folder}")
-
-
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """`file_name` and `line` of every export in the folder, as a batch or as a stream."""
     lines = reader.text(folder, pathGlobFilter=_EXPORT_GLOB)
     return lines.select(text_files.file_name(), F.col("value").alias("line"))
 
 
+def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
+    if not Folder(spark, folder).exists():
+        raise NothingToLoadError(folder)
+    return scan_lines(spark.read, folder)
+
+
 def unreadable_files(lines: DataFrame) -> list[str]:
     """The files with invalid UTF-8, which are also logged. There are never more than Spark has listed."""
     invalid = lines.where(~F.is_valid_utf8("line")).select("file_name").distinct()
@@ -73,8 +75,16 @@ def records_outside(split: DataFrame, skipped_files: list[str]) -> DataFrame:
     return raw_records(split.where(~F.col("file_name").isin(skipped_files)), "file_name")
 
 
-def _split_multiline(spark: SparkSession, folder: str, largest_file_bytes: int) -> DataFrame:
-    if largest_file_bytes > text_files.ONE_TASK_FILE_BYTES:
+def _ends_records_with_crlf(spark: SparkSession, folder: str) -> bool:
+    """Judged by the first line that is plainly a whole record."""
+    whole_record = F.col("value").rlike(rf'^[^";]*+(?:;[^";]*+){{{len(RECORD_FIELDS) - 1}}}\z')
+    lines = text_files.scan_line_feeds(spark, folder, _EXPORT_GLOB).where(whole_record)
+    return any(crlf for (crlf,) in lines.select(F.col("value").endswith("\r")).take(1))
+
+
+def _split_multiline(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark's CSV reader needs no shuffle, but cannot split a file, nor end records with CRLF and keep it in fields."""
+    if text_files.has_huge_file(spark, folder, _EXPORT_GLOB) or _ends_records_with_crlf(spark, folder):
         return split_lines(text_files.scan_quoted_records(spark, folder, _EXPORT_GLOB))
     rows = spark.read.csv(
         folder,
@@ -86,6 +96,7 @@ def _split_multiline(spark: SparkSession, folder: str, largest_file_bytes: int)
         columnNameOfCorruptRecord="ragged",
         pathGlobFilter=_EXPORT_GLOB,
     )
+    # The reader cuts a long record to fit, so any record of the wrong length is split again from its text.
     fields = F.coalesce(split_fields("ragged"), F.array(*RECORD_FIELDS))
     return with_fields(rows.select("*", text_files.file_name()), fields)
 
@@ -93,15 +104,13 @@ def _split_multiline(spark: SparkSession, folder: str, largest_file_bytes: int)
 def read_delivery(spark: SparkSession, folder: str, multiline: bool = False) -> Delivery:
     """Read all exports in a folder into one table of raw text records, repeats included.
 
-    With `multiline`, quoted fields may hold line breaks, and records end with LF.
-    Raises NothingToLoadError if no file loads.
+    With `multiline`, quoted fields may hold line breaks. Raises NothingToLoadError if no file loads.
     """
-    sizes = Folder(spark, folder).file_sizes()
-    _require_content(folder, sizes)
-    lines = scan_lines(spark.read, folder)
+    lines = _scan_folder(spark, folder)
     unreadable = unreadable_files(lines)
-    _require_content(folder, sizes, unreadable)
-    split = _split_multiline(spark, folder, max(sizes.values())) if multiline else split_lines(lines)
+    if lines.where(~F.col("file_name").isin(unreadable)).isEmpty():
+        raise NothingToLoadError(folder)
+    split = _split_multiline(spark, folder) if multiline else split_lines(lines)
     return Delivery(records_outside(split, unreadable), unreadable)
 
 
@@ -110,24 +119,24 @@ def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
     The files are scanned once. Raises NothingToLoadError if no file loads.
     """
-    sizes = Folder(spark, folder).file_sizes()
-    _require_content(folder, sizes)
     fates = {
         "kept_rows": ~is_overlong() & ~lacks_start(),
         "overlong_lines": is_overlong(),
         "no_start_lines": ~is_overlong() & lacks_start(),
     }
     scanned = checkpoint(
-        split_lines(scan_lines(spark.read, folder))
+        split_lines(_scan_folder(spark, folder))
         .groupBy("file_name")
         .agg(
             F.bool_and(F.is_valid_utf8("line")).alias("readable"),
             *(F.count_if(condition).alias(name) for name, condition in fates.items()),
         )
     )
-    _require_content(folder, sizes, [row.file_name for row in scanned.where("NOT readable").collect()])
+    if scanned.where("readable").isEmpty():
+        raise NothingToLoadError(folder)
 
-    listing = spark.createDataFrame(pa.table({"file_name": list(sizes), "export": list(map(_is_export, sizes))}))
+    names = Folder(spark, folder).file_names()
+    listing = spark.createDataFrame(pa.table({"file_name": names, "export": list(map(_is_export, names))}))
     statuses = {"IGNORED": ~F.col("export"), "EMPTY": F.isnull("readable"), "UNREADABLE": ~F.col("readable")}
     return listing.join(scanned, "file_name", "left").select(
         "file_name",

@@ -16,6 +16,16 @@ def file_name() -> Column:
     return F.url_decode(encoded).alias("file_name")
 
 
+def scan_line_feeds(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """The text between line feeds as `value`. A carriage return stays, as it may be part of a quoted field."""
+    return spark.read.text(path, lineSep="\n", pathGlobFilter=glob)
+
+
+def has_huge_file(spark: SparkSession, path: str, glob: str = "*") -> bool:
+    """Whether a file is too large for one task. Spark settles this from the listing."""
+    return not scan_line_feeds(spark, path, glob).where(F.col("_metadata.file_size") > ONE_TASK_FILE_BYTES).isEmpty()
+
+
 def _count_through_file(lines: DataFrame, amount: str) -> DataFrame:
     """Add the `running_total` of a column from the top of each file, with no window wider than a split."""
     return with_running_total(lines, "position", amount, F.col("split"), by=["file_name"])
@@ -29,7 +39,7 @@ def scan_quoted_records(spark: SparkSession, path: str, glob: str = "*") -> Data
     `opens_file` marks the first record of each file.
     """
     lines = checkpoint(
-        spark.read.text(path, lineSep="\n", pathGlobFilter=glob).select(
+        scan_line_feeds(spark, path, glob).select(
             file_name(),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),

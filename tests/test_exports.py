@@ -76,6 +76,12 @@ def test_quoted_line_breaks_survive(spark, tmp_path):
     assert read.count() == len(records)
 
 
+def test_records_that_span_lines_may_end_with_crlf(spark, tmp_path):
+    lines = ["a" + ";" * 12 + "NULL\r", "b" + ";" * 12 + '"x\r\ny\r"\r']
+    records = read_delivery(spark, write_exports(tmp_path, {"a.csv": lines}), multiline=True).records
+    assert sorted(tuples(records, "callstartdt", "resourcegroupdesc")) == [("a", None), ("b", "x\r\ny\r")]
+
+
 @pytest.mark.usefixtures("tiny_splits")
 def test_a_record_may_cover_whole_splits(spark, tmp_path):
     long_record = '"' + "line\n" * 10_000 + '"'

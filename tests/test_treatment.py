@@ -85,6 +85,14 @@ def test_options_add_time_formats_and_csv_reports(spark, tmp_path):
     assert tuples(hours, "hora", "total_chamadas") == [("10", "1")]
 
 
+def test_only_the_profile_is_sampled_on_request(spark, tmp_path):
+    exports = write_exports(tmp_path / "in", {"a.csv": EXPORT_LINES[:1] * 12_000})
+    options = TreatmentOptions(sampled_profile=True)
+    reports = run_treatment(spark, exports, str(tmp_path / "out"), options).reports_folder
+    assert read_report(spark, reports, "column_profile").first().valores_preenchidos == 10_000
+    assert read_report(spark, reports, "quality_report").first().valor == 12_000
+
+
 def test_the_daily_run_can_be_repeated(spark, tmp_path, namespace):
     exports = write_exports(tmp_path / "in", FILES)
     for _ in range(2):
