@@ -33,8 +33,8 @@ class Folder:
         """The files directly inside, with the empty and hidden ones that scans omit."""
         return [entry.getPath().getName() for entry in self._entries() if entry.isFile()]
 
-    def require_replaceable(self, suffix: str) -> None:
-        """Raise FileExistsError unless the path is new or holds nothing but Spark's output of one format.
+    def require_replaceable(self, suffix: str = "") -> None:
+        """Raise FileExistsError unless the path is new or holds nothing but Spark's part files with `suffix`.
 
         This keeps a mistyped output path from costing anyone their files.
         """

@@ -18,9 +18,10 @@ FILES = {"08.csv": EXPORT_LINES[:4], "09.csv": EXPORT_LINES[4:], "10.csv": [INVA
 
 @pytest.fixture(scope="module")
 def treatment(spark, tmp_path_factory):
-    """The second of two runs into one folder."""
+    """A run into a folder that holds the output of other exports, with reports in the other format."""
     folder = tmp_path_factory.mktemp("treatment")
-    run_treatment(spark, write_exports(folder / "before", {"a.csv": EXPORT_LINES[:1]}), str(folder / "out"))
+    before = write_exports(folder / "before", {"a.csv": EXPORT_LINES[:1]})
+    run_treatment(spark, before, str(folder / "out"), TreatmentOptions(csv_reports=True))
     return run_treatment(spark, write_exports(folder / "in", FILES), str(folder / "out"))
 
 
