@@ -140,3 +140,19 @@ def agents_needed(
         "staffing.agents",
         "staffing.service_level",
     )
+
+
+def staffing_shortfall(calls: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The clock hours in which a group's roster, as agents present on average, falls short of `agents_needed`."""
+    rostered = (
+        _rostered_time(shifts)
+        .groupBy(GROUP, slot_start("hour", HOUR).alias("hour_start"))
+        .agg((F.sum("staffed") / _HOUR_MICROS).alias("rostered"))
+    )
+    return (
+        agents_needed(calls)
+        .join(rostered, [GROUP, "hour_start"], "left")
+        .selectExpr(GROUP, "hour_start", "calls", "agents AS needed", "coalesce(rostered, 0) AS rostered")
+        .withColumn("shortfall", F.col("needed") - F.col("rostered"))
+        .where("shortfall > 0")
+    )

@@ -72,3 +72,19 @@ def current_versions(calls: DataFrame) -> DataFrame:
         "version_rank", F.row_number().over(newest_first)
     )
     return ranked.where("version_rank = 1").drop("version_rank")
+
+
+def duplicate_impact(calls: DataFrame) -> DataFrame:
+    """Per start date of typed calls, volume and answer rate as delivered and with only current versions.
+
+    The reports count every row, so this shows how far repeats and corrections have moved them. Records
+    without a whole key cannot be matched, and count on both sides.
+    """
+    current = current_versions(calls).unionByName(calls.where("callid IS NULL OR seqnum IS NULL"))
+    both = calls.withColumn("side", F.lit("delivered")).unionByName(current.withColumn("side", F.lit("current")))
+    answered = F.isnotnull("answerdt").cast("int")
+    figures = []
+    for side in ("delivered", "current"):
+        on_side = F.col("side") == side
+        figures += [F.count_if(on_side).alias(f"{side}_calls"), F.avg(F.when(on_side, answered)).alias(f"{side}_rate")]
+    return both.groupBy(F.to_date("callstartdt").alias("data")).agg(*figures)

@@ -11,7 +11,7 @@ from dialscope.functions.parsing import parse_integer, parse_time
 from dialscope.functions.ratios import grade, percent, rounded_percent
 from dialscope.functions.times import seconds_between
 from dialscope.operators.cells import measure
-from dialscope.schema import DURATIONS, OUTCOME
+from dialscope.schema import DURATIONS, GROUP, OUTCOME
 
 # The severities, from worst to harmless.
 CRITICAL = "CRÍTICO"
@@ -129,6 +129,19 @@ def disposition_code_check(calls: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def label_variants(calls: DataFrame) -> DataFrame:
+    """The groups and outcomes of treated calls that are a rarer spelling of another, with that `usual_label`.
+
+    Labels count as spellings of each other if they differ only in case, accents, Unicode form or invisible
+    characters. Treatment keeps them apart, so each one splits the KPIs of what is really one label.
+    """
+    counts = calls.groupBy(GROUP, OUTCOME).count().unpivot("count", [GROUP, OUTCOME], "coluna", "label")
+    labels = counts.groupBy("coluna", "label").agg(F.sum("count").alias("calls"))
+    spellings = Window.partitionBy("coluna", F.collate("label", "UNICODE_CI_AI")).orderBy(F.desc("calls"), "label")
+    usual = {f"usual_{name}": F.first(name).over(spellings) for name in ("label", "calls")}
+    return labels.withColumns(usual).where("label <> usual_label")
+
+
 def arrival_delays(calls: DataFrame) -> DataFrame:
     """Per start date and days of delay, the records stored then and the share of the date complete by then."""
     days_late = F.greatest(F.datediff(F.to_date("callinsertdt"), F.to_date("callstartdt")), F.lit(0))

@@ -34,6 +34,20 @@ def redialed_call_ids(calls: DataFrame) -> DataFrame:
     )
 
 
+def missing_attempts(calls: DataFrame) -> DataFrame:
+    """The calls whose attempt numbers have gaps. The dialer counts from 1, so each gap is a record that was lost."""
+    return (
+        calls.where("callid IS NOT NULL AND seqnum >= 1")
+        .groupBy("callid")
+        .agg(
+            F.min("callstartdt").alias("first_start"),
+            F.max("seqnum").alias("last_seqnum"),
+            (F.max("seqnum") - F.count_distinct("seqnum")).alias("missing"),
+        )
+        .where("missing > 0")
+    )
+
+
 def attempt_funnel(calls: DataFrame) -> DataFrame:
     """Per attempt number: its answer rate, the calls first answered at it, and the share reached by then."""
     attempts = (

@@ -9,13 +9,17 @@ from dialscope.functions.names import quoted
 from dialscope.scratch import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 2**20
+
+# A key is hot from this share of the rows. It gets the same share of the salts.
 HOT_SHARE = 0.0005
 SALTS = 1024
+
+# The most positions of one key that meet in a window.
 BLOCK_SIZE = 4096
 
 _FIELD_OVERHEAD_BYTES = 16
 
-# The frequent-items sketch is off by less than this many rows for every item-sized share it tracks.
+# A frequent-items sketch that tracks k items is off by at most 3.5 / k of all rows.
 _SKETCH_ERROR_FACTOR = 3.5
 
 
@@ -57,12 +61,11 @@ def split_hot(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return marked.where("_salts IS NOT NULL").drop("_salts"), marked.where("_salts IS NULL").drop("_salts")
 
 
-def measure_size(rows: DataFrame) -> tuple[int, int]:
-    """The rows of a table of plain columns, and roughly the bytes they take in memory."""
+def _size_in_bytes(rows: DataFrame) -> int:
+    """Roughly the memory that a table of plain columns takes."""
     lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in rows.dtypes if kind == "string"]
     row_bytes = " + ".join([f"{_FIELD_OVERHEAD_BYTES * len(rows.columns)}L", *lengths])
-    row_count, size_bytes = rows.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
-    return row_count, size_bytes
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 
 
 class Lookup:
@@ -76,7 +79,7 @@ class Lookup:
     def __init__(self, table: DataFrame, key: str):
         self.table = table
         self.key = key
-        self.row_count, self.size_bytes = measure_size(table)
+        self.size_bytes = _size_in_bytes(table)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """`rows` with the table's columns; `how` is `left` or `inner`."""

@@ -33,6 +33,16 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_keys(typed_calls(spark, data_dir))
 
 
+def duplicate_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far repeated and superseded records move each date's volume and answer rate."""
+    return duplicates.duplicate_impact(typed_calls(spark, data_dir))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups and outcomes that are only another spelling of a more common one."""
+    return quality.label_variants(treated_calls(spark, data_dir))
+
+
 def temporal_inconsistencies(spark: SparkSession, data_dir: str, store_at: str | None = None) -> DataFrame:
     """Store the calls whose times run backwards, and count them per duration."""
     calls = typed_calls(spark, data_dir)

@@ -11,6 +11,11 @@ def redialed_call_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return redials.redialed_call_ids(typed_calls(spark, data_dir))
 
 
+def missing_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls of which some attempts never arrived."""
+    return redials.missing_attempts(typed_calls(spark, data_dir))
+
+
 def attempt_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each further attempt adds to the share of calls that get an answer."""
     return redials.attempt_funnel(typed_calls(spark, data_dir))

@@ -41,3 +41,9 @@ def staffing_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def agents_needed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest agents that would have met the service-level target, per group and clock hour."""
     return capacity.agents_needed(treated_calls(spark, data_dir))
+
+
+def staffing_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a group had fewer agents rostered than it needed, and how many to add."""
+    shifts = read_dataset(spark, data_dir, "agent_shifts")
+    return capacity.staffing_shortfall(treated_calls(spark, data_dir), shifts)

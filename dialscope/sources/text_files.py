@@ -9,6 +9,9 @@ from dialscope.scratch import checkpoint
 # Spark's CSV reader gives each file to one task when records may span lines. Larger files are split here.
 ONE_TASK_FILE_BYTES = 512 * 2**20
 
+# A record in which quotes only enclose whole fields, or are doubled within them.
+_WELL_QUOTED = r'^(?:[^"]++|(?<![^,;])"(?:[^"]++|"")*+"(?![^,;\r]))*+\z'
+
 
 def file_name() -> Column:
     """The name, without its folder, of the file that a scanned row comes from."""
@@ -31,6 +34,19 @@ def _count_through_file(lines: DataFrame, amount: str) -> DataFrame:
     return with_running_total(lines, "position", amount, F.col("split"), by=["file_name"])
 
 
+def _rejoin(fragments: DataFrame) -> DataFrame:
+    """Put the lines of each record back together. A stray quote would glue records up, so it fails the read."""
+    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
+    stray_quote = F.raise_error(F.concat(F.lit("A stray quote hides where records end in "), "file_name"))
+    return (
+        _count_through_file(fragments, "opens_record")
+        .groupBy("file_name", "running_total")
+        .agg(F.array_join(in_order, "\n").alias("line"), F.bool_or("opens_file").alias("opens_file"))
+        .withColumn("line", F.when(F.col("line").rlike(_WELL_QUOTED), F.col("line")).otherwise(stray_quote))
+        .drop("running_total")
+    )
+
+
 def scan_quoted_records(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """`file_name` and whole record as `line`, from CSV files of any size, read in parallel splits.
 
@@ -55,12 +71,6 @@ def scan_quoted_records(spark: SparkSession, path: str, glob: str = "*") -> Data
         }
     )
     stands_alone = (F.col("opens_record") == 1) & (F.col("quotes") % 2 == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
-    rejoined = (
-        _count_through_file(checkpoint(counted.where(~stands_alone).drop("running_total")), "opens_record")
-        .groupBy("file_name", "running_total")
-        .agg(F.array_join(in_order, "\n").alias("line"), F.bool_or("opens_file").alias("opens_file"))
-        .drop("running_total")
-    )
+    rejoined = _rejoin(checkpoint(counted.where(~stands_alone).drop("running_total")))
     records = rejoined.unionByName(counted.where(stands_alone).select(*rejoined.columns))
     return records.withColumn("line", F.rtrim("line", F.lit("\r")))

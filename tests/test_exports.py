@@ -92,6 +92,12 @@ def test_a_record_may_cover_whole_splits(spark, tmp_path):
     )
 
 
+def test_a_stray_quote_fails_a_read_in_splits(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a;5" disk\nb;c\nd;3" disk\n')
+    with pytest.raises(Exception, match="stray quote"):
+        text_files.scan_quoted_records(spark, str(tmp_path)).collect()
+
+
 def test_every_dropped_line_is_quarantined_unchanged(spark):
     marked = BYTE_ORDER_MARK + "NULL;1"
     rejected = rejected_lines(line_table(spark, {**FILES, "_hidden.csv": [], "marked.csv": [marked, marked, ""]}))

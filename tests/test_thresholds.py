@@ -77,6 +77,12 @@ def test_backward_records_are_kept_with_their_measures(spark):
     ]
 
 
+def test_spellings_of_one_label_point_to_the_commonest(spark):
+    variants = ["ação", "ACAO", "AC\N{COMBINING CEDILLA}ÃO", "AÇ\N{ZERO WIDTH SPACE}ÃO"]
+    calls = treated(spark, [call(resourcegroupdesc=label) for label in [*variants, "AÇÃO", "AÇÃO", "AÇÃO 2"]])
+    assert set(tuples(quality.label_variants(calls), "label", "usual_label")) == {(label, "AÇÃO") for label in variants}
+
+
 def test_an_episode_crosses_midnight_and_ends_at_exactly_eighty_percent(spark):
     calls = [call(at(hours=hour), ring=20) for hour in (23, 24, 25, 26, 28)] + [call(at(hours=25), ring=15)] * 4
     episodes = service_level.sla_breach_episodes(treated(spark, calls))
