@@ -27,9 +27,9 @@ def interval(length: timedelta) -> Column:
     return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
 
 
-def midnight(day: date) -> Column:
+def midnight(day: date | str) -> Column:
     """The start of a date as a literal. A comparison of a stored time with it reaches the scan."""
-    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()}'")
+    return F.expr(f"TIMESTAMP_NTZ '{day}'")
 
 
 def _whole_steps(start: ColumnOrName, end: ColumnOrName, step: timedelta) -> Column:

@@ -14,6 +14,8 @@ from dialscope.operators.treatment import enrich
 from dialscope.schema import TREATED_SCHEMA
 from dialscope.sources.partitioned import AppendTable, PartitionedTable, distinct_values, is_any_of
 
+_UNDATED = "undated"
+
 
 def batch_table(spark: SparkSession, path: str) -> AppendTable:
     """The table that `load_batches` fills."""
@@ -37,10 +39,6 @@ def _with_delivery_date(calls: DataFrame) -> DataFrame:
     return calls.withColumn("delivery_date", F.to_date("callinsertdt"))
 
 
-def _delivery_name(day: date | None) -> str:
-    return day.isoformat() if day else "undated"
-
-
 class CallHistory:
     """Treated calls by start date and `delivery_date`.
 
@@ -66,12 +64,12 @@ class CallHistory:
         Offer only complete deliveries: one that is loaded is not looked at again.
         """
         dated, loaded = _with_delivery_date(offered), self._table.done.names()
-        new = {day for day in distinct_values(dated, "delivery_date") if _delivery_name(day) not in loaded}
+        new = {day for day in distinct_values(dated, "delivery_date") if (day or _UNDATED) not in loaded}
         if new:
             # This bound on the stored column reaches the scan, which can then skip the history.
             is_recent = F.col("callinsertdt") >= midnight(min(new - {None}, default=date.max))
             self.store(dated.where(is_recent | F.isnull("callinsertdt")).where(is_any_of("delivery_date", new)))
-        names = sorted(map(_delivery_name, new))
+        names = sorted(day or _UNDATED for day in new)
         for name in names:
             self._table.done.add(name)
         return names
@@ -80,7 +78,7 @@ class CallHistory:
         """Replace one start date with the typed calls that `source` now has for it. No other date is rewritten."""
         start = F.col("callstartdt")
         calls = _with_delivery_date(source.where((start >= midnight(day)) & (start < midnight(day + DAY))))
-        stored = distinct_values(self._table.read_partitions([day]), "delivery_date")
+        stored = distinct_values(self._table.read_partitions([str(day)]), "delivery_date")
         self.store(calls)
         for withdrawn in stored - distinct_values(calls, "delivery_date"):
-            self._table.clear_partition(day, withdrawn)
+            self._table.clear_partition(str(day), withdrawn)

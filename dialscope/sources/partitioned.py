@@ -6,7 +6,6 @@ overwrite, so a batch costs only the partitions it touches. A folder has one wri
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from datetime import date
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dialscope.folders import Folder
+from dialscope.functions.names import sql_text
 
-PartitionValue = date | int | None
+# Values are handled as the text of their folder names. A Python date could not hold every date that Spark can.
+PartitionValue = str | None
 
 # How Spark spells a null partition value in a folder name.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -29,11 +30,11 @@ def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def distinct_values(rows: DataFrame, name: str) -> set[PartitionValue]:
     """The values of a column whose range is small whatever the count of rows, such as dates or buckets."""
-    return {value for (value,) in rows.select(name).distinct().collect()}
+    return {value for (value,) in rows.select(name).distinct().selectExpr(f"string({name})").collect()}
 
 
 def _sql_value(value: PartitionValue) -> str:
-    return "NULL" if value is None else f"DATE '{value}'" if isinstance(value, date) else f"{value:d}"
+    return "NULL" if value is None else sql_text(value)
 
 
 def is_any_of(name: str, values: Collection[PartitionValue]) -> Column:
@@ -79,12 +80,12 @@ class PartitionedTable:
 
     def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
         """The rows under some values of the first partition column. Other partitions are not even listed."""
-        wanted = {_NULL_FOLDER if value is None else str(value) for value in values}
+        wanted = {_NULL_FOLDER if value is None else value for value in values}
         return self._read_folders(wanted.__contains__)
 
-    def read_after(self, day: date) -> DataFrame:
+    def read_after(self, day: str) -> DataFrame:
         """The rows whose first partition column holds a later date."""
-        return self._read_folders(lambda value: value != _NULL_FOLDER and value > day.isoformat())
+        return self._read_folders(lambda value: value != _NULL_FOLDER and value > day)
 
     def _read_folders(self, is_wanted: Callable[[str], bool]) -> DataFrame:
         prefix = f"{self.partition_by[0]}="
@@ -163,16 +164,16 @@ class MergeTable(PartitionedTable):
                 self._publish(staged)
         return batch not in self.done
 
-    def rewrite(self, batch: str, rows: DataFrame, replacing: Collection[date] = ()) -> None:
+    def rewrite(self, batch: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
         """Apply a batch that the table `needs`: `rows` become the whole content of their partitions.
 
-        The stored dates named in `replacing` are emptied if `rows` has nothing for them.
+        The stored partitions named in `replacing` are emptied if `rows` has nothing for them.
         """
         rows.to(self.schema).write.parquet(self._staging, mode="overwrite")
         if replacing:
             unused = set(replacing) - distinct_values(self._staged_rows(), self.partition)
-            for day in distinct_values(self.read_partitions(unused), self.partition):
-                self._vacated.add(day.isoformat())
+            for value in distinct_values(self.read_partitions(unused), self.partition):
+                self._vacated.add(value)
         self._staged.add(batch)
         self._publish(batch)
 
@@ -190,6 +191,6 @@ class MergeTable(PartitionedTable):
 
     def _publish(self, batch: str) -> None:
         self.overwrite_partitions(self._staged_rows())
-        for day in self._vacated.names():
-            self.clear_partition(date.fromisoformat(day))
+        for value in self._vacated.names():
+            self.clear_partition(value)
         self.done.add(batch)

@@ -10,7 +10,7 @@ from dialscope.functions.times import HOUR, floor_time, interval, slot_of
 from dialscope.operators.treatment import treat
 from dialscope.schema import CALL_SCHEMA, RECORD_FIELDS, TREATED_SCHEMA
 from dialscope.sources.exports import records_outside, split_lines, unreadable_files
-from dialscope.sources.partitioned import AppendTable, is_any_of
+from dialscope.sources.partitioned import AppendTable, distinct_values, is_any_of
 from dialscope.streaming.job import StreamJob, watch_exports
 
 
@@ -48,9 +48,9 @@ class DistinctCalls(StreamJob):
     def apply(self, batch: str, rows: DataFrame) -> None:
         stamp = F.coalesce("callinsertdt", "callstartdt")
         arrived = rows.withColumns({"stamp_hour": slot_of(stamp, HOUR), "stamp_date": F.to_date(stamp)})
-        dates_by_hour = dict(arrived.select("stamp_hour", "stamp_date").distinct().collect())
-        same_dates = self._table.read_other_batches(batch, dates_by_hour.values())
-        seen = same_dates.where(is_any_of("stamp_hour", dates_by_hour)).withColumn("seen", F.lit(True))
+        same_dates = self._table.read_other_batches(batch, distinct_values(arrived, "stamp_date"))
+        same_hours = same_dates.where(is_any_of("stamp_hour", distinct_values(arrived, "stamp_hour")))
+        seen = same_hours.withColumn("seen", F.lit(True))
         # Grouping, unlike an anti join, folds a flood of copies before the shuffle.
         records = arrived.withColumn("seen", F.lit(False)).unionByName(seen).groupBy(*arrived.columns)
         self._table.append(batch, records.agg(F.bool_or("seen").alias("seen")).where("NOT seen"))

@@ -1,6 +1,6 @@
 """Streaming jobs that relate a dial to others: bursts, unanswered streaks and recovered attempts."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from dialscope.sources.partitioned import AppendTable, MergeTable, distinct_valu
 from dialscope.streaming.job import StreamJob
 
 
-def _dates_between(rows: DataFrame, earliest: Column, latest: Column) -> set[date]:
+def _dates_between(rows: DataFrame, earliest: Column, latest: Column) -> set[str]:
     """Every date on which some row's span from `earliest` to `latest` falls."""
     dates = F.explode(F.sequence(F.to_date(earliest), F.to_date(latest)))
     return distinct_values(rows.select(dates.alias("data")), "data")
@@ -49,12 +49,13 @@ class DialSessions(StreamJob):
         sessions = dialling.merge_sessions(stored.unionByName(pieces), self.gap)
         self._table.rewrite(batch, sessions.withColumn("last_date", F.to_date("last_start")), replacing=dates)
 
-    def _ends_of_sessions_over(self, dates: set[date]) -> set[date]:
+    def _ends_of_sessions_over(self, dates: set[str]) -> set[str]:
         """The other dates on which a session ends that was already running on one of `dates`."""
         if not dates:
             return set()
         later = self._table.read_after(min(dates)).where(~is_any_of("last_date", dates))
-        covers = F.exists(F.lit(sorted(dates)), lambda day: day.between(F.to_date("first_start"), F.col("last_date")))
+        days = F.lit(sorted(dates)).cast("array<date>")
+        covers = F.exists(days, lambda day: day.between(F.to_date("first_start"), F.col("last_date")))
         return distinct_values(later.where(covers), "last_date")
 
     def result(self) -> DataFrame:

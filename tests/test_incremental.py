@@ -113,7 +113,7 @@ def test_a_merge_rewrites_only_the_dates_it_touches(spark, tmp_path):
 
 def test_a_partition_lost_in_mid_overwrite_is_restored_before_the_next_batch(spark, tmp_path, monkeypatch):
     def lose_the_partition(self, rows):
-        self.clear_partition(at().date())
+        self.clear_partition("2024-09-02")
         raise ConnectionError
 
     table, calls = KpiTable(spark, str(tmp_path)), typed(spark, [call()])

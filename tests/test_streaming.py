@@ -1,7 +1,9 @@
 """Each streaming job gets odd calls in random order, crashes once, and must equal a plain Python result."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
+
+import pytest
 
 from dialscope.operators.kpi_view import as_bronze, kpi_view
 from dialscope.operators.treatment import treat
@@ -171,6 +173,17 @@ def test_an_answer_after_midnight_recovers_misses_that_come_before_or_after_it(s
     assert [[row[-1] for row in misses] for misses in results] == [[None], [3600], [3600, 2700], [1800, 2700]]
 
 
+@pytest.mark.parametrize(
+    ("job_type", "rows"), [(SlaAlerts, 8), (DialSessions, 2), (RecoveredAttempts, 2), (DistinctCalls, 2), (KpiCells, 2)]
+)
+def test_placeholder_dates_at_the_ends_of_the_calendar_do_not_stop_a_job(spark, tmp_path, job_type, rows):
+    job = job_type(spark, str(tmp_path))
+    calls = typed(spark, [call(None, callstartdt=start) for start in (datetime.min, datetime.max)])
+    for batch in ("0", "1"):
+        job.apply(batch, calls)
+    assert job.result().count() == rows
+
+
 def test_quality_by_file(spark, tmp_path):
     good = {"callstartdt": "2024-09-02", "callid": "1.0", "callenddt": "2024-09-02", "wrapenddt": "2024-09-02"}
     faults = [{}, {"callstartdt": "NULL"}, {"callstartdt": "junk"}, {"callid": "1.5"}, {"wrapenddt": "2024-09-01"}]
