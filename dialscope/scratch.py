@@ -65,8 +65,12 @@ class Workspace:
     def __exit__(self, *failure: object) -> None:
         self._folder.file_system.delete(self._folder.hadoop_path, True)
 
+    def new_path(self) -> str:
+        """An unused path inside the workspace."""
+        return f"{self._folder.path}/{uuid.uuid4().hex}"
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Write `rows` and return them as read back."""
-        path = f"{self._folder.path}/{uuid.uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
