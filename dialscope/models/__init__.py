@@ -1,5 +1,5 @@
 """Models over treated calls, for pacing the dialer, planning staff and repairing records.
 
-Each model first reduces its training calls to weighted cells with one aggregation, so fitting iterates
-over cells and never over calls. Predictions are made row by row on the executors.
+Each model first reduces its training calls to weighted cells, so fitting iterates over cells and never
+over calls. Predictions are made on the executors.
 """

@@ -55,6 +55,7 @@ def attach_hour_totals(counts: DataFrame) -> DataFrame:
     The totals reach every task as one map of at most 24 entries.
     """
     hours = counts.groupBy("hora").agg(F.sum("total_chamadas").alias("calls"))
+    # A filter here would be pushed to the scan, and the calls would be read a second time.
     known_hour = F.when(F.isnotnull("hora"), F.struct("hora", "calls"))
     totals = hours.agg(F.map_from_entries(F.collect_list(known_hour))).scalar()
     return counts.withColumn("total_hora", F.try_element_at(totals, "hora"))

@@ -21,6 +21,7 @@ def duration_percentiles(calls: DataFrame, percentiles: Sequence[int] = (50, 90,
     however many calls the group has.
     """
     series = (GROUP, "measure")
+    # `second` is made non-nullable, or the join would add a filter to one use of `values` and scan twice.
     values = (
         calls.select(GROUP, F.posexplode(F.array(*DURATIONS)).alias("measure", "seconds"))
         .where(F.isnotnull("seconds"))

@@ -25,6 +25,7 @@ def _examples(values: DataFrame) -> DataFrame:
 
     Spark applies the rank filter before the shuffle, so each partition sends on three values per field.
     """
+    # Nulls are ranked last and not filtered out, so that this shares its shuffle with the counts.
     common_first = Window.partitionBy("position").orderBy(F.isnull("value"), F.desc("uses"), "value")
     top = values.withColumn("rank", F.row_number().over(common_first)).where(F.col("rank") <= EXAMPLE_COUNT)
     repeated = top.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("uses", F.lit(EXAMPLE_COUNT)))))

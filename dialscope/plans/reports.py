@@ -1,10 +1,9 @@
 """The eight report tables of a delivery."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from dialscope.operators.profiling import profile_columns
 from dialscope.operators.quality import quality_report
 from dialscope.schema import GROUP, OUTCOME, RECORD_FIELDS
 from dialscope.scratch import checkpoint
+from dialscope.session import run_together
 from dialscope.sources.csv_files import read_csv, write_csv, write_parquet
 
 
@@ -68,19 +68,9 @@ def order_report(report: DataFrame, name: str) -> DataFrame:
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], folder: str, as_csv: bool = False) -> None:
-    """Write each report in reading order to `<folder>/<name>`, replacing an earlier one.
-
-    Most reports are too small to fill a cluster, so they are written side by side.
-    """
-    write_table = write_csv if as_csv else write_parquet
-
-    @inheritable_thread_target(spark)
-    def write(name: str) -> None:
-        write_table(order_report(reports[name], name), f"{folder}/{name}")
-
-    with ThreadPoolExecutor(len(LAYOUTS)) as pool:
-        for written in [pool.submit(write, name) for name in reports]:
-            written.result()
+    """Write each report in reading order to `<folder>/<name>`, replacing an earlier one."""
+    write = write_csv if as_csv else write_parquet
+    run_together(spark, *(partial(write, order_report(reports[name], name), f"{folder}/{name}") for name in reports))
 
 
 def read_report(spark: SparkSession, folder: str, name: str, as_csv: bool = False) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialscope.operators.sampling import sample_rows
@@ -11,6 +12,7 @@ from dialscope.operators.treatment import treat
 from dialscope.plans.reports import build_reports, write_reports
 from dialscope.schema import RECORD_FIELDS
 from dialscope.scratch import Workspace
+from dialscope.session import run_together
 from dialscope.sources.csv_files import write_treated_csv
 from dialscope.sources.exports import read_delivery
 
@@ -41,6 +43,11 @@ class Treatment:
 DEFAULT_OPTIONS = TreatmentOptions()
 
 
+def _report(calls: DataFrame, folder: str, options: TreatmentOptions) -> None:
+    profiled = sample_rows(calls, "record_id") if options.sampled_profile else calls
+    write_reports(calls.sparkSession, build_reports(profiled.select("raw.*"), calls), folder, options.csv_reports)
+
+
 def run_treatment(
     spark: SparkSession, input_folder: str, output_folder: str, options: TreatmentOptions = DEFAULT_OPTIONS
 ) -> Treatment:
@@ -56,8 +63,6 @@ def run_treatment(
     )
     with Workspace(spark, "treatment") as workspace:
         calls = workspace.store(treat(records, options.time_formats))
-        write_treated_csv(calls, result.treated_csv)
-        profiled = sample_rows(calls, "record_id") if options.sampled_profile else calls
-        reports = build_reports(profiled.select("raw.*"), calls)
-        write_reports(spark, reports, result.reports_folder, options.csv_reports)
+        write_calls = partial(write_treated_csv, calls, result.treated_csv)
+        run_together(spark, write_calls, partial(_report, calls, result.reports_folder, options))
     return result

@@ -1,7 +1,9 @@
-"""A Spark session for the command line and for local work."""
+"""Starting a Spark session, and running jobs in it side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings; they only save time and disk.
@@ -9,6 +11,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -18,3 +21,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without `master` the choice is left to spark-submit."""
     builder = SparkSession.builder.appName("dialscope").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions side by side, so that small ones share the cluster. Any failure is raised."""
+    with ThreadPoolExecutor() as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]:
+            running.result()

@@ -14,6 +14,7 @@ from dialscope.operators.dial_load import over_dialed_numbers
 from dialscope.operators.treatment import treat
 from dialscope.queries.inputs import kept_records
 from dialscope.queries.listing import QUERIES
+from dialscope.session import run_together
 from tests.builders import at, call, tuples, typed
 from tests.comparison import assert_same_rows
 
@@ -51,6 +52,11 @@ def test_a_second_use_of_an_aggregate_does_not_scan_again(spark, data_dir, capsy
     assert "ReusedExchange" in final_plan(QUERIES[name](spark, data_dir), capsys)
 
 
+def test_the_search_for_long_calls_is_settled_by_the_scan(spark, data_dir, capsys):
+    QUERIES["outcome_transitions"](spark, data_dir).explain("formatted")
+    assert f"GreaterThanOrEqual(seqnum,{skew.BLOCK_SIZE})" in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
@@ -103,6 +109,11 @@ def test_a_workspace_lies_in_the_shared_folder_and_removes_only_itself(spark):
     assert kept.count() == 3
 
 
+def test_one_failing_action_fails_a_joint_run(spark):
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, spark.range(3).count, lambda: 1 / 0)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
