@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialscope.functions.bitsets import bits_of, word_of
 from dialscope.operators.cells import summed_parts, tally
 from dialscope.operators.treatment import unique_key
 from dialscope.schema import KEY_FIELDS, RECORD_FIELDS
@@ -11,13 +12,10 @@ from dialscope.schema import KEY_FIELDS, RECORD_FIELDS
 def key_uniqueness(calls: DataFrame, *by: str) -> DataFrame:
     """Exact `row_count`, distinct keys (`unicos`) and surplus rows (`duplicatas`), overall or per `by`.
 
-    Keys with a missing part count like any other. Each run of 64 call ids is packed into one word, one
-    bit per id, before the shuffle; as the dialer numbers its calls in sequence, this moves a fraction
-    of what a plain distinct count would.
+    Keys with a missing part count like any other.
     """
-    words = calls.groupBy(*by, "seqnum", F.shiftright("callid", 6).alias("word")).agg(
-        F.count("*").alias("row_count"),
-        F.expr("bit_or(shiftleft(1L, CAST(coalesce(callid, 0) & 63 AS INT)))").alias("ids"),
+    words = calls.groupBy(*by, "seqnum", word_of("callid")).agg(
+        F.count("*").alias("row_count"), bits_of("callid").alias("ids")
     )
     return (
         words.groupBy(*by)

@@ -9,6 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dialscope.functions.bitsets import bits_of, word_of
 from dialscope.functions.ratios import safe_ratio
 from dialscope.functions.times import HOUR, duration, interval, slot_of
 from dialscope.operators.duplicates import current_versions
@@ -50,20 +51,20 @@ def missing_attempts(calls: DataFrame) -> DataFrame:
 
 def attempt_funnel(calls: DataFrame) -> DataFrame:
     """Per attempt number: its answer rate, the calls first answered at it, and the share reached by then."""
-    attempts = (
-        calls.where("callid IS NOT NULL AND seqnum IS NOT NULL")
-        .groupBy(*KEY_FIELDS)
-        .agg((F.count("answerdt") > 0).alias("was_answered"))
+    keyed = calls.where("callid IS NOT NULL AND seqnum IS NOT NULL")
+    attempts = keyed.groupBy("seqnum", word_of("callid")).agg(
+        F.bit_count(bits_of("callid")).alias("attempts"),
+        F.bit_count(bits_of("callid", where="answerdt IS NOT NULL")).alias("answered"),
     )
     # A call that is never answered lands under a null attempt number, where it only adds to the total.
-    first_answers = attempts.groupBy("callid").agg(F.expr("min(if(was_answered, seqnum, NULL)) AS seqnum"))
+    first_answers = keyed.groupBy("callid").agg(F.expr("min(if(answerdt IS NULL, NULL, seqnum)) AS seqnum"))
     steps = checkpoint(
         attempts.unionByName(first_answers, allowMissingColumns=True)
         .groupBy("seqnum")
         .agg(
-            F.count("was_answered").alias("attempts"),
-            F.count_if("was_answered").alias("answered"),
-            F.count_if(F.isnull("was_answered")).alias("first_answers"),
+            F.sum("attempts").alias("attempts"),
+            F.sum("answered").alias("answered"),
+            F.count("callid").alias("first_answers"),
         )
     )
     all_calls = steps.agg(F.sum("first_answers")).scalar()
