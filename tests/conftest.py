@@ -13,12 +13,10 @@ from dialscope.sources import catalog, text_files
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone that had a daylight-saving gap at midnight, which no result may depend on."""
-    folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
-        "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -1,7 +1,9 @@
 """Plans and hot keys: properties that decide whether a job survives on a large cluster."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -104,7 +106,7 @@ def test_a_workspace_lies_in_the_shared_folder_and_removes_only_itself(spark):
     kept = scratch.keep(spark.range(3), "kept")
     with scratch.Workspace(spark, "work") as workspace:
         file = workspace.store(spark.range(3)).inputFiles()[0]
-        assert spark.conf.get(scratch.CHECKPOINT_SETTING) in file
+        assert urlparse(file).path.startswith(urlparse(scratch.shared_root(spark)).path)
     assert not Folder(spark, file).exists()
     assert kept.count() == 3
 
@@ -114,7 +116,17 @@ def test_one_failing_action_fails_a_joint_run(spark):
         run_together(spark, spark.range(3).count, lambda: 1 / 0)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def session_stub(master: str, settings: dict[str, str]) -> SimpleNamespace:
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
+    return SimpleNamespace(sparkContext=context, conf=settings)
+
+
+def test_the_shared_folder_is_the_one_the_session_names():
+    session = session_stub("yarn", {scratch.CHECKPOINT_SETTING: "hdfs:///shared/"})
+    assert scratch.shared_root(session) == "hdfs:///shared"
+
+
+def test_only_a_single_machine_may_fall_back_to_a_temporary_folder():
+    assert Path(scratch.shared_root(session_stub("local[2]", {}))).is_dir()
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
-        scratch.shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.shared_root(session_stub("yarn", {}))
