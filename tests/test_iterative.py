@@ -7,7 +7,8 @@ from itertools import pairwise
 import pytest
 
 from dialscope.operators.duplicates import current_versions
-from dialscope.operators.number_links import connected_components, linked_number_clusters
+from dialscope.operators.components import connected_components
+from dialscope.operators.number_links import linked_number_clusters
 from dialscope.operators.redial_chain import eventual_answer_chance
 from dialscope.operators.treatment import enrich
 from dialscope.scratch import Workspace
