@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from dialscope.llm.corpus import read_table
 from dialscope.llm.decontamination import find_leaks
+from dialscope.llm.html_extraction import extract_main_text, train_extractor
+from dialscope.llm.labelled import is_held_out
+from dialscope.llm.licenses import scan_licenses
 from dialscope.llm.near_duplicates import near_duplicate_groups
 from dialscope.llm.packing import place_pieces, token_pieces
+from dialscope.llm.quality_model import score_quality, train_quality_model
 from dialscope.llm.quality_rules import clean_lines
 from dialscope.llm.secret_scan import KINDS, find_secrets
+from dialscope.llm.toxicity import score_toxicity, train_toxicity_model
 
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
@@ -67,3 +72,32 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.col("spans")).alias("spans"),
         *(F.size(where("verdict", name)).cast("bigint").alias(f"n_{name}") for name in ("live", "example")),
     )
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learnt from the labels that are not held out; toxic from 0.5."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return _predictions(score_toxicity(docs, train_toxicity_model(docs, labels.where(~is_held_out()))), 0.5)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learnt from the labels that are not held out; good from 0.3."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return _predictions(score_quality(docs, train_quality_model(docs, labels.where(~is_held_out()))), 0.3)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, their strictest terms, and the identifiers of its legal sentences."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.withColumns({name: F.concat_ws(",", name) for name in ("licenses", "sentences")})
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its length."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, train_extractor(pages)).withColumn("n_chars", F.length("text").cast("bigint"))
