@@ -139,7 +139,7 @@ def _judged(docs: DataFrame, carried: Column, rules: LineRules) -> DataFrame:
         .withColumn("found", computed_once(found))
         .select("*", "found.measures.*", "found.cleaning.*")
         .withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
-        .withColumn("lost_share", F.coalesce(1 - F.try_divide(F.length("clean_text"), F.length(text)), F.lit(0.0)))
+        .withColumn("lost_share", F.expr("(length(text) - length(clean_text)) / greatest(length(text), 1)"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= rules.max_lost_share))
     )
 
