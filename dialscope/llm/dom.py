@@ -38,7 +38,7 @@ _CLOSES["tr"] = {"td", "th", "tr"}
 # What the class, id or role of an element suggests; the first match counts.
 HINTS = {
     "comments": r"comment|discussion|disqus|repl(?:y|ies)|respon(?:d|ses?)\b|reactions|feedback",
-    "notice": r"\bads?\b|advert|adsense|banner|sponsor|promo|cookie|consent|notice|newsletter|subscri|popup|modal|shar[ei]",
+    "notice": r"\bads?\b|advert|banner|sponsor|promo|cookie|consent|notice|newsletter|subscri|popup|modal|shar[ei]",
     "layout": r"\b(?:has|with|no)\b|wrap|container|layout",
     "furniture": r"nav|menu|crumb|side|\brail\b|widget|related|recommend|social|foot|masthead|header|pagina|\btags\b",
     "content": r"article|content|entry|\bmain\b|\bpost\b|story|\btext\b|\bbody\b",

@@ -18,10 +18,12 @@ from dialscope.llm.tree_model import TreeModel, Trees, as_trees, fit_tree_model
 
 STATES = FRAME, CONTENT, BOILERPLATE = range(3)
 
+COMPOSED_PAGES = 1400
+
 # The longest page that is used for training. Extraction has no such limit.
 MAX_TRAINING_PAGE_CHARS = 200_000
 
-_VALUES_PER_FEATURE = 128
+_VALUES_PER_FEATURE = len(ROLES) ** 2
 
 
 def _best_of_page(forest: Forest, scores: np.ndarray) -> np.ndarray:
@@ -44,20 +46,23 @@ def _is_marked_furniture(forest: Forest) -> np.ndarray:
 
 
 def page_trees(forest: Forest) -> Trees:
-    """The pages with their nodes' features: markup, amount and kind of text, and place relative to two landmarks.
+    """The pages with their nodes' features: markup, amount and kind of text, and place relative to landmarks.
 
-    The landmarks are the page's title and its hub, the element with most prose directly in it or in its children.
+    These are the page's title, its hub, which has most prose directly in it or in its children, and its story,
+    the lowest element that holds both.
     """
     count, parents = len(forest.texts), forest.parents
     own = np.fromiter(map(len, forest.texts), np.int64, count)
     chars, runs = forest.below(own), forest.below(own > 0)
-    prose = (own - forest.link_chars) * np.where(forest.within(_is_marked_furniture(forest)), 1, 10)
+    furniture = _is_marked_furniture(forest)
+    prose = (own - forest.link_chars) * np.where(forest.within(furniture), 1, 10)
     prose_below = forest.below(prose)
     is_title = forest.has_role("title")
     title = _best_of_page(forest, is_title * (1 + (prose_below > 0) + (prose_below > chars)))
     near = np.bincount(parents, prose, count)
     hub = _best_of_page(forest, near + np.bincount(parents, near * (forest.depths > 0), count))
     by_hub, by_title = _place(forest, hub), np.where(is_title[title], _place(forest, title), 7)
+    by_story = _place(forest, _best_of_page(forest, forest.depths * ((by_hub <= 1) & np.isin(by_title, [0, 1, 7]))))
     _, alike, twins = np.unique(parents * (count + 1) + forest.styles + 1, return_inverse=True, return_counts=True)
     size, repeated = np.digitize(runs, [1, 2, 3, 6]), twins[alike] > 1
     linked = np.digitize(forest.below(forest.link_chars) / np.maximum(chars, 1), [0.01, 0.2, 0.5, 0.7, 0.95])
@@ -68,6 +73,9 @@ def page_trees(forest: Forest) -> Trees:
         forest.hints * 2 + (by_title == 1),
         linked * 2 + forest.has_role("text", "paragraph"),
         share,
+        furniture * (8 + by_title),
+        roles[parents] * len(ROLES) + roles,
+        by_story * len(ROLES) + roles,
         np.digitize(chars, [1, 15, 40, 100, 250, 600, 1500]),
         by_hub * len(ROLES) + roles,
         by_title * len(ROLES) + roles,
@@ -109,7 +117,7 @@ def label_by_markup(htmls: list[str]) -> list[tuple[str, str]]:
     return [(html, text) for html, text, count in zip(htmls, texts, counts) if count == 1 and text]
 
 
-def train_extractor(pages: DataFrame, sampled_pages: int = 60, composed: int = 400) -> TreeModel:
+def train_extractor(pages: DataFrame, sampled_pages: int = 60, composed: int = COMPOSED_PAGES) -> TreeModel:
     """Train on `composed` pages of known layout, and on those of `sampled_pages` of `pages` that label themselves."""
     sample = pages.select(whole_text("html")).where(F.length("html") <= MAX_TRAINING_PAGE_CHARS)
     htmls = [row.html for row in sample.orderBy(F.xxhash64("html")).take(sampled_pages)]

@@ -39,7 +39,15 @@ class _Site:
         tag, classes = _PARTS[name]
         tag = tag if self.random.random() < self.semantic_share else "div"
         named = self.random.random() < (self.named_share if tag not in ("div", "section") else self.named_share**0.2)
-        return f'<{tag} class="{self.random.choice(classes) if named else f"x{list(_PARTS).index(name)}"}">{inner}</{tag}>'
+        style = self.random.choice(classes) if named else f"x{list(_PARTS).index(name)}"
+        return f'<{tag} class="{style}">{inner}</{tag}>'
+
+    def marked(self, name: str, inner: str) -> str:
+        """A part that says what it is. Right beside paragraphs nothing else could tell it from them."""
+        tag, classes = _PARTS[name]
+        by_tag = tag not in ("div", "section") and self.random.random() < 0.6
+        box = self.random.choice(["div", "div", "section"])
+        return f"<{tag}>{inner}</{tag}>" if by_tag else f'<{box} class="{classes[0]}">{inner}</{box}>'
 
     def links(self, most_words: int) -> str:
         links = [f"<a>{self.words(1, most_words)}</a>" for _ in range(self.random.randint(2, 6))]
@@ -64,6 +72,8 @@ class _Site:
             for _ in range(self.random.randint(1, 5))
         ]
         heading = self.maybe(0.6, f"<h3>{self.words(1, 3)}</h3>")
+        if self.random.random() < 0.25:
+            return self.marked("comments", heading + "".join(f"<p>{self.words(10, 150)}</p>" for _ in entries))
         return self.part("comments", heading + "".join(entries) + self.maybe(0.3, self.form()))
 
     def line(self, tag: str, least: int, most: int) -> str:
@@ -83,6 +93,11 @@ class _Site:
             return f"<blockquote>{self.line('p', 5, 60)}</blockquote>"
         return self.line(paragraph, 1, 20) if kind < 0.35 else self.line(paragraph, 15, 150)
 
+    def insert(self) -> str:
+        inner = self.random.choice([self.links(8), self.blurb(80), self.blurb(80)])
+        marked = [self.marked(name, inner) for name in ("sidebar", "notice", "footer")]
+        return self.random.choice([self.form(), *marked])
+
     def article(self) -> str:
         title = self.line("h1", 2, 12) if self.random.random() < 0.85 else ""
         title = self.part("header", title) if self.random.random() < 0.15 else title
@@ -90,24 +105,41 @@ class _Site:
         group = self.random.choice(["{}"] * 5 + ["<section>{}</section>", "<div>{}</div>"])
         for _ in range(self.random.randint(1, 3)):
             body += group.format("".join(self.passage(paragraph) for _ in range(self.random.randint(1, 5))))
-            inserts = [self.part("sidebar", self.links(8)), self.form(), self.maybe(self.named_share, self.notice())]
-            body += self.maybe(0.25, self.random.choice(inserts))
+            body += self.maybe(0.25, self.insert())
         body = self.random.choice(["{}", "{}", "<div>{}</div>"]).format(body) + self.maybe(0.1, self.comments())
         return title + self.part("article", body) if self.random.random() < 0.1 else self.part("article", title + body)
 
-    def page(self) -> str:
-        name = self.random.choice(["<h1><a>{}</a></h1>", "<div>{}</div>", "<a>{}</a>", "<p>{}</p>", ""])
+    def unwrapped_article(self) -> str:
+        return self.line("h1", 2, 12) + "".join(self.passage("p") for _ in range(self.random.randint(1, 8)))
+
+    def flat_page(self) -> str:
+        top = self.maybe(0.6, self.marked("header", self.blurb(15))) + self.marked("menu", self.links(2))
+        bottom = self.maybe(0.5, self.insert()) + self.marked("footer", self.blurb(40))
+        return f"<html><body>{top}{self.unwrapped_article()}{bottom}</body></html>"
+
+    def table_page(self) -> str:
+        cells = [self.links(3), self.unwrapped_article(), self.maybe(0.5, self.blurb(40))]
+        self.random.shuffle(cells)
+        rows = [self.maybe(0.7, self.blurb(20)), "<td>".join(cells), self.maybe(0.3, self.comments()), self.blurb(30)]
+        return f"<html><body><table>{''.join(f'<tr><td>{row}' for row in rows if row)}</table></body></html>"
+
+    def boxed_page(self) -> str:
+        name = self.random.choice(["<h1><a>{}</a></h1>", "<h1>{}</h1>", "<div>{}</div>", "<a>{}</a>", "<p>{}</p>", ""])
         top = self.part("header", name.format(self.words(1, 8)) + self.maybe(0.5, self.part("menu", self.links(2))))
         top += self.maybe(0.5, self.part("menu", self.links(2))) + self.maybe(0.5, self.notice())
         widgets = self.maybe(0.5, f"<h3>{self.words(1, 3)}</h3>") + self.maybe(0.5, self.blurb(70))
         sidebar = self.maybe(0.7, self.part("sidebar", widgets + self.maybe(0.8, self.links(10))))
         columns = [self.article() + self.maybe(0.3, self.notice()) + self.maybe(0.5, self.comments()), sidebar]
         self.random.shuffle(columns)
-        grids = ["{}{}", "{}{}", "<div>{}</div><div>{}</div>", "<table><tr><td>{}</td><td>{}</td></tr></table>"]
-        middle = self.random.choice(grids).format(*columns)
+        middle = self.random.choice(["{}{}", "{}{}", "<div>{}</div><div>{}</div>"]).format(*columns)
         middle = self.part("main", middle) if self.random.random() < 0.5 else middle
         bottom = self.maybe(0.2, self.form()) + self.part("footer", self.blurb(40) + self.maybe(0.5, self.links(2)))
-        return f"<html><body>{self.maybe(0.3, self.notice())}{top}{middle}{bottom}</body></html>"
+        around = self.random.choice(["{}"] * 12 + ["<div>{}</div>"] * 3 + ["<form><input>{}</form>"])
+        return f"<html><body>{self.maybe(0.3, self.notice())}{around.format(top + middle + bottom)}</body></html>"
+
+    def page(self) -> str:
+        layouts = [self.boxed_page, self.table_page, self.flat_page, self.article, lambda: self.passage("p")]
+        return self.random.choices(layouts, weights=[75, 9, 8, 4, 4])[0]()
 
 
 def composed_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
@@ -115,6 +147,5 @@ def composed_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
     random, pages = Random(seed), []
     for _ in range(count):
         site = _Site(random)
-        html = site.page() if random.random() < 0.9 else random.choice([site.article, lambda: site.passage("p")])()
-        pages.append((html, "\n".join(site.main_lines)))
+        pages.append((site.page(), "\n".join(site.main_lines)))
     return pages

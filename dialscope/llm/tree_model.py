@@ -67,7 +67,8 @@ def fit_tree_model(trees: Trees, states: np.ndarray, n_states: int, n_features:
     mean = square = np.zeros_like(weights)
     for step in range(1, steps + 1):
         marginals, pairs = model.infer(trees)
-        by_feature = [sum(np.bincount(kind, error, n_features) for kind in trees.features) for error in marginals - truth]
+        errors = marginals - truth
+        by_feature = [sum(np.bincount(kind, error, n_features) for kind in trees.features) for error in errors]
         gradient = np.hstack([by_feature, pairs - true_pairs]) + _PENALTY * weights
         mean, square = 0.8 * mean + 0.2 * gradient, 0.9 * square + 0.1 * gradient**2
         rate = _LEARNING_RATE * (1 - (step - 1) / steps)
