@@ -71,7 +71,7 @@ NAMES = {
 SENTENCES = {
     "copyright": r"(?:copyright(?: c)?|©) \d{4}",
     "rights_reserved": r"all rights reserved",
-    "denial": r"\b(?:not|never|no longer) (?:been |be )?(?=(?:licensed|released|distributed|published|available) under)",
+    "denial": r"\b(?:not|never|no longer) (?:been |be )?(?=\w+ under)",
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": r"copyright notice and this permission notice shall be included in all copies",
     "isc_permission": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or",

@@ -80,7 +80,9 @@ def matching_licenses(identifiers: Column, rules: Sequence[Rule] = RULES) -> Col
     return F.when(F.size(identifiers) > 0, F.sort_array(F.array_distinct(found))).otherwise(F.array())
 
 
-def scan_licenses(docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, sentences: Mapping[str, str] = SENTENCES, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """Per document: `doc_id`, its `licenses` as SPDX identifiers, their strictest `terms`, and its `sentences`.
 
     `terms` is a key of `TERMS`, or `unknown` for legal text that no rule explains, or `none` where there is no

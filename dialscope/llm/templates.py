@@ -18,9 +18,9 @@ _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven
     half dozen"""
 
 # Units of length, mass, volume, time, speed, money and proportion. They count only right after a number.
-_UNIT_WORDS = """mm cm m km millimeter centimeter meter kilometer centimetre metre kilometre inch inches ft foot feet yard
-    mile mg g kg gram kilogram ton tonne oz ounce lb pound ml l liter litre gallon cup ms s sec second min minute h hr
-    hour day week month year mph kph dollar cent euro yen percent degree"""
+_UNIT_WORDS = """mm cm m km millimeter centimeter meter kilometer centimetre metre kilometre inch inches ft foot feet
+    yard mile mg g kg gram kilogram ton tonne oz ounce lb pound ml l liter litre gallon cup ms s sec second min minute
+    h hr hour day week month year mph kph dollar cent euro yen percent degree"""
 
 # Capitalised at the start of a sentence, yet never names.
 _FUNCTION_WORDS = """a an the this that these those each every all some i he she it we you they his her their there if

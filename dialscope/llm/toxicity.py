@@ -139,7 +139,9 @@ def _fragments(stem: bytes) -> set[bytes]:
     return {stem[start:end] for end in range(len(stem) + 1) for start in range(end - _MIN_MATCH + 1)}
 
 
-def _harmless(stems: list[bytes], words: pa.Array, ordinary: np.ndarray, toxic: np.ndarray, share: float) -> list[bytes]:
+def _harmless(
+    stems: list[bytes], words: pa.Array, ordinary: np.ndarray, toxic: np.ndarray, share: float
+) -> list[bytes]:
     """The fragments of toxic stems that ordinary words have too."""
     finder, holders = ahocorasick.Automaton(), defaultdict(list)
     for fragment in set().union(*map(_fragments, stems)):
