@@ -16,18 +16,20 @@ from dialscope.schema import RECORD_FIELDS
 from dialscope.scratch import checkpoint
 
 EXPORT_SUFFIX = ".csv"
+SEPARATOR = ";"
+RECOVERED = "RECOVERED"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # One field and its separator: enclosed in quotes, with its own quotes doubled, or else bare.
-_FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=";)|(?<!")[^;]*+)"?;'
+_FIELD = r'"?((?<=")(?:[^"]++|"")*+(?="{0})|(?<!")[^{0}]*+)"?{0}'
 
 
-def split_fields(line: ColumnOrName) -> Column:
-    """The `;`-separated fields of a line, unquoted. Only lines with a quote pay for a pattern match."""
+def split_fields(line: ColumnOrName, separator: str = SEPARATOR) -> Column:
+    """The fields of a line, unquoted. Only lines with a quote pay for a pattern match."""
     line = as_column(line)
-    matched = F.regexp_extract_all(F.concat(line, F.lit(";")), F.lit(_FIELD))
+    matched = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(_FIELD.format(separator)))
     unquoted = F.transform(matched, lambda field: F.replace(field, F.lit('""'), F.lit('"')))
-    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ";"))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, separator))
 
 
 def with_fields(lines: DataFrame, fields: Column) -> DataFrame:
@@ -71,8 +73,8 @@ def rejection_reason(in_unreadable_file: Column) -> Column:
     return grade(rules, None)
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Of a table of `line_id`, `file_name` and `line_bytes`, the export lines that ingestion drops, and why.
+def _judged_lines(lines: DataFrame) -> DataFrame:
+    """The export lines with their `fields` and any `reason` to reject them.
 
     Only the files that are unreadable or open with a byte-order mark are joined back onto the lines.
     """
@@ -84,13 +86,45 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         .agg(
             F.bool_or(~F.is_valid_utf8(text)).alias("unreadable"),
             F.when(opening_mark, F.min("line_id")).alias("marked_line"),
+            F.max("line_id").alias("last_line"),
         )
         .where("unreadable OR marked_line IS NOT NULL")
     )
-    known = Lookup(checkpoint(special_files), "file_name").attach(exported)
-    unmarked = F.when(F.col("line_id") == F.col("marked_line"), F.substr(text, F.lit(2))).otherwise(text)
-    return (
-        with_fields(known, split_fields(unmarked))
-        .select(*lines.columns, rejection_reason(F.col("unreadable")).alias("reason"))
-        .where(F.isnotnull("reason"))
-    )
+    known = Lookup(checkpoint(special_files), "file_name").attach(exported).withColumns({
+        "marked": F.expr("line_id <=> marked_line"),
+        "torn": F.expr("line_id <=> last_line") & ~F.is_valid_utf8(text),
+    })
+    split = with_fields(known, split_fields(_unmarked_bytes().cast("string")))
+    reason = rejection_reason(F.col("unreadable"))
+    return split.select(*lines.columns, "marked", "torn", "fields", reason.alias("reason"))
+
+
+def _unmarked_bytes() -> Column:
+    return F.expr(f"if(marked, substr(line_bytes, {len(BYTE_ORDER_MARK.encode()) + 1}), line_bytes)")
+
+
+def accepted_records(lines: DataFrame) -> DataFrame:
+    """Of a table of `line_id`, `file_name` and `line_bytes`, the raw records that ingestion keeps."""
+    return raw_records(_judged_lines(lines).where(F.isnull("reason")))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Of the same table, the export lines that ingestion drops, with their `reason`.
+
+    So that each can be judged alone later, `marked` says that it opens its file with a byte-order mark, and
+    `torn` that it ends its file with invalid UTF-8.
+    """
+    return _judged_lines(lines).where(F.isnotnull("reason")).drop("fields")
+
+
+def repaired_lines(rejected: DataFrame) -> DataFrame:
+    """Add `fields` and a `replay_status` to `rejected_lines`, judging each line whatever else its file holds.
+
+    A line that is not UTF-8 is read as ISO-8859-1, and surplus fields are dropped if they are all null words.
+    """
+    data, count = _unmarked_bytes(), len(RECORD_FIELDS)
+    text = F.coalesce(F.try_validate_utf8(data.cast("string")), F.decode(data, "ISO-8859-1"))
+    has_surplus = F.exists(F.slice("fields", count + 1, F.size("fields")), lambda field: ~field.isin(*NULL_WORDS))
+    status = grade({"TORN": F.col("torn"), "TOO_MANY_FIELDS": has_surplus, "NO_START": lacks_start()}, RECOVERED)
+    split = with_fields(rejected, split_fields(text))
+    return split.withColumns({"replay_status": status, "fields": F.slice("fields", 1, count)})

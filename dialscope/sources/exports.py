@@ -14,8 +14,15 @@ from pyspark.sql.streaming import DataStreamReader
 
 from dialscope.folders import Folder
 from dialscope.functions.ratios import grade
-from dialscope.operators.lines import EXPORT_SUFFIX, is_overlong, lacks_start, raw_records, split_fields, with_fields
-from dialscope.schema import RAW_SCHEMA, RECORD_FIELDS
+from dialscope.operators.lines import (
+    EXPORT_SUFFIX,
+    SEPARATOR,
+    is_overlong,
+    lacks_start,
+    raw_records,
+    split_fields,
+    with_fields,
+)
 from dialscope.scratch import checkpoint
 from dialscope.sources import text_files
 
@@ -44,6 +51,11 @@ def _is_export(name: str) -> bool:
     return name.endswith(EXPORT_SUFFIX) and not name.startswith(("_", "."))
 
 
+def export_names(spark: SparkSession, folder: str) -> list[str]:
+    """The exports in a folder, empty ones included."""
+    return [name for name in Folder(spark, folder).file_names() if _is_export(name)]
+
+
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """`file_name` and `line` of every export in the folder, as a batch or as a stream."""
     lines = reader.text(folder, pathGlobFilter=_EXPORT_GLOB)
@@ -75,32 +87,6 @@ def records_outside(split: DataFrame, skipped_files: list[str]) -> DataFrame:
     return raw_records(split.where(~F.col("file_name").isin(skipped_files)), "file_name")
 
 
-def _ends_records_with_crlf(spark: SparkSession, folder: str) -> bool:
-    """Judged by the first line that is plainly a whole record."""
-    whole_record = F.col("value").rlike(rf'^[^";]*+(?:;[^";]*+){{{len(RECORD_FIELDS) - 1}}}\z')
-    lines = text_files.scan_line_feeds(spark, folder, _EXPORT_GLOB).where(whole_record)
-    return any(crlf for (crlf,) in lines.select(F.col("value").endswith("\r")).take(1))
-
-
-def _split_multiline(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark's CSV reader needs no shuffle, but cannot split a file, nor end records with CRLF and keep it in fields."""
-    if text_files.has_huge_file(spark, folder, _EXPORT_GLOB) or _ends_records_with_crlf(spark, folder):
-        return split_lines(text_files.scan_quoted_records(spark, folder, _EXPORT_GLOB))
-    rows = spark.read.csv(
-        folder,
-        schema=f"{RAW_SCHEMA}, ragged string",
-        sep=";",
-        escape='"',
-        multiLine=True,
-        lineSep="\n",
-        columnNameOfCorruptRecord="ragged",
-        pathGlobFilter=_EXPORT_GLOB,
-    )
-    # The reader cuts a long record to fit, so any record of the wrong length is split again from its text.
-    fields = F.coalesce(split_fields("ragged"), F.array(*RECORD_FIELDS))
-    return with_fields(rows.select("*", text_files.file_name()), fields)
-
-
 def read_delivery(spark: SparkSession, folder: str, multiline: bool = False) -> Delivery:
     """Read all exports in a folder into one table of raw text records, repeats included.
 
@@ -110,8 +96,9 @@ def read_delivery(spark: SparkSession, folder: str, multiline: bool = False) ->
     unreadable = unreadable_files(lines)
     if lines.where(~F.col("file_name").isin(unreadable)).isEmpty():
         raise NothingToLoadError(folder)
-    split = _split_multiline(spark, folder) if multiline else split_lines(lines)
-    return Delivery(records_outside(split, unreadable), unreadable)
+    if multiline:
+        lines = text_files.scan_quoted_records(spark, folder, SEPARATOR, _EXPORT_GLOB, skipped_files=unreadable)
+    return Delivery(records_outside(split_lines(lines), unreadable), unreadable)
 
 
 def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,35 @@
-"""Text files as lines, and as records whose quoted fields may hold line breaks."""
+"""Text files as records whose quoted fields may hold line breaks, read in parallel splits at any size.
 
+A quote opens a field only as its first character; elsewhere in a bare field it is ordinary text. Spark works out for
+every line where it ends, inside quotes or outside, both if it starts inside and if it starts outside. Those two
+flags, never the text, are then folded along each split: once to learn how every split starts, and once more to
+number the records. Only the lines of records that span several are shuffled.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialscope.operators.skew import Lookup, with_running_total
 from dialscope.scratch import checkpoint
 
-# Spark's CSV reader gives each file to one task when records may span lines. Larger files are split here.
-ONE_TASK_FILE_BYTES = 512 * 2**20
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A quoted field that stays open for longer than this is taken for a stray quote.
+MAX_RECORD_BYTES = 16 * 2**20
 
-# A record in which quotes only enclose whole fields, or are doubled within them.
-_WELL_QUOTED = r'^(?:[^"]++|(?<![^,;])"(?:[^"]++|"")*+"(?![^,;\r]))*+\z'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+
+_SUMMARY_FIELDS = (
+    "file bigint", "split bigint", "starts_inside boolean", "ends_inside boolean",
+    "lines bigint", "records bigint", "open_bytes bigint", "longest bigint",
+)
 
 
 def file_name() -> Column:
@@ -19,58 +38,129 @@ def file_name() -> Column:
     return F.url_decode(encoded).alias("file_name")
 
 
-def scan_line_feeds(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """The text between line feeds as `value`. A carriage return stays, as it may be part of a quoted field."""
-    return spark.read.text(path, lineSep="\n", pathGlobFilter=glob)
-
+def _scan_flagged_lines(spark: SparkSession, path: str, separator: str, glob: str) -> DataFrame:
+    """The lines, and whether each `opens` a quoted field that outlasts it, or `stays` in one if it starts in one."""
+    # Left to itself Spark sizes splits by the executors alive, and two scans have to cut the files alike.
+    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
+        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    rest_of_field = f"[^{separator}]*+{separator}"
+    left_open = rf'(?:(?:"{_QUOTED_TEXT}"|(?!")){rest_of_field})*+"{_QUOTED_TEXT}\z'
+    line, has_quote = F.col("value"), F.col("value").contains('"')
+    return spark.read.text(path, lineSep="\n", pathGlobFilter=glob).select(
+        file_name(),
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        line.alias("line"),
+        F.octet_length(line).alias("bytes"),
+        (has_quote & line.rlike(f"^{left_open}")).alias("opens"),
+        (~has_quote | line.rlike(rf'^{_QUOTED_TEXT}(?:\z|"{rest_of_field}{left_open})')).alias("stays"),
+    )
 
-def has_huge_file(spark: SparkSession, path: str, glob: str = "*") -> bool:
-    """Whether a file is too large for one task. Spark settles this from the listing."""
-    return not scan_line_feeds(spark, path, glob).where(F.col("_metadata.file_size") > ONE_TASK_FILE_BYTES).isEmpty()
 
+def _by_split(columns: list[pa.Array]) -> Iterator[tuple[tuple[int, int], list[np.ndarray]]]:
+    """A batch of `file`, `split` and more columns, as runs of one split."""
+    files, splits, *others = (column.to_numpy(zero_copy_only=False) for column in columns)
+    changes = np.flatnonzero((files[1:] != files[:-1]) | (splits[1:] != splits[:-1])) + 1
+    for start, end in pairwise([0, *changes, len(files)]):
+        yield (int(files[start]), int(splits[start])), [column[start:end] for column in others]
 
-def _count_through_file(lines: DataFrame, amount: str) -> DataFrame:
-    """Add the `running_total` of a column from the top of each file, with no window wider than a split."""
-    return with_running_total(lines, "position", amount, F.col("split"), by=["file_name"])
 
+def _inside_quotes(opens: np.ndarray, stays: np.ndarray, at_first: bool) -> np.ndarray:
+    """Whether a quoted field is open before each line, and after the last.
 
-def _rejoin(fragments: DataFrame) -> DataFrame:
-    """Put the lines of each record back together. A stray quote would glue records up, so it fails the read."""
+    A line with equal flags settles the matter. From there, each line that opens but does not stay reverses it.
+    """
+    settled, reversals = np.append(at_first, opens), np.append(0, np.cumsum(opens & ~stays))
+    latest = np.maximum.accumulate(np.append(True, opens == stays) * np.arange(len(settled)))
+    return settled[latest] ^ ((reversals - reversals[latest]) % 2 == 1)
+
+
+def _summarise_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per split and way that it may start: how it ends, its lines and records, and its longest stretch in quotes."""
+    summaries = {}
+    for batch in batches:
+        for split, (opens, stays, sizes) in _by_split(batch.columns):
+            for start in (False, True):
+                was_inside, lines, records, running, longest = summaries.get((*split, start), (start, 0, 0, 0, 0))
+                inside = _inside_quotes(opens, stays, was_inside)
+                stretches = np.bincount(np.cumsum(~inside[:-1]), (sizes + 1) * inside[:-1]).astype(np.int64)
+                stretches[0] += running
+                counts = lines + len(sizes), records + len(stretches) - 1, stretches[-1], max(longest, stretches.max())
+                summaries[*split, start] = bool(inside[-1]), *map(int, counts)
+    if summaries:
+        columns = zip(*((*key, *summary) for key, summary in summaries.items()))
+        yield pa.record_batch(list(map(list, columns)), names=[field.split()[0] for field in _SUMMARY_FIELDS])
+
+
+def _split_starts(lines: DataFrame) -> tuple[dict[tuple[int, int], tuple[bool, int]], bool]:
+    """Whether each split starts inside quotes and after how many records, and whether any record spans lines.
+
+    This holds two small rows per split, and Spark has listed every split in this process already.
+    """
+    flags = lines.select("file", "split", "opens", "stays", "bytes")
+    starts, spanning = {}, False
+    summaries = sorted(flags.mapInArrow(_summarise_splits, ", ".join(_SUMMARY_FIELDS)).collect())
+    for file, of_file in groupby(summaries, lambda row: row.file):
+        inside, records, open_bytes, longest = False, 0, 0, 0
+        for split, either_way in groupby(of_file, lambda row: row.split):
+            starts[file, split], summary = (inside, records), list(either_way)[inside]
+            open_bytes = summary.open_bytes + (0 if summary.records else open_bytes)
+            inside, records = summary.ends_inside, records + summary.records
+            longest, spanning = max(longest, summary.longest, open_bytes), spanning or summary.lines > summary.records
+        if inside or longest > MAX_RECORD_BYTES:
+            name = lines.where(F.col("file") == file).first().file_name
+            raise ValueError(f"A stray quote hides where records end in {name}")
+    return starts, spanning
+
+
+def _with_places(lines: DataFrame, starts: dict[tuple[int, int], tuple[bool, int]]) -> DataFrame:
+    """Add each line's `record` number within its file, from 1, and whether the line is that record `whole`."""
+
+    @F.arrow_udf("record bigint, whole boolean")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        reached = {}
+        for columns in batches:
+            numbers, whole = [], []
+            for split, (opens, stays) in _by_split(columns):
+                was_inside, records = reached.get(split) or starts[split]
+                inside = _inside_quotes(opens, stays, was_inside)
+                numbers.append(records + np.cumsum(~inside[:-1]))
+                whole.append(~inside[:-1] & ~inside[1:])
+                reached[split] = inside[-1], numbers[-1][-1]
+            yield pa.StructArray.from_arrays([np.concatenate(numbers), np.concatenate(whole)], ["record", "whole"])
+
+    # It depends on the lines before, so no filter may be moved beneath it.
+    placed = lines.withColumn("place", place.asNondeterministic()("file", "split", "opens", "stays"))
+    return placed.select("file_name", "file", "split", "line", "place.*")
+
+
+def _rejoin(fragments: DataFrame, separator: str) -> DataFrame:
+    """Put the lines of each record back together. A quote that does not end its field has glued records up."""
+    field = f'(?:"{_QUOTED_TEXT}"|(?!")[^{separator}]*+)'
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))["line"]
+    is_well_quoted = F.col("line").rlike(rf"^{field}(?:{separator}{field})*+\r?\z")
     stray_quote = F.raise_error(F.concat(F.lit("A stray quote hides where records end in "), "file_name"))
     return (
-        _count_through_file(fragments, "opens_record")
-        .groupBy("file_name", "running_total")
-        .agg(F.array_join(in_order, "\n").alias("line"), F.bool_or("opens_file").alias("opens_file"))
-        .withColumn("line", F.when(F.col("line").rlike(_WELL_QUOTED), F.col("line")).otherwise(stray_quote))
-        .drop("running_total")
+        fragments.withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file_name", "file", "record")
+        .agg(F.array_join(in_order, "\n").alias("line"))
+        .select("file_name", "record", F.when(is_well_quoted, F.col("line")).otherwise(stray_quote).alias("line"))
     )
 
 
-def scan_quoted_records(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
-    """`file_name` and whole record as `line`, from CSV files of any size, read in parallel splits.
+def scan_quoted_records(
+    spark: SparkSession, path: str, separator: str = ",", glob: str = "*", skipped_files: Sequence[str] = ()
+) -> DataFrame:
+    """`file_name` and whole record as `line`; `opens_file` marks the first record of each file.
 
-    Quotes inside fields must be doubled. Then a line ends its record exactly if the file has had an even
-    number of quotes up to there, and only the lines of records that span several are put back together.
-    `opens_file` marks the first record of each file.
+    Each record may end with LF or CRLF. Within quotes both are kept as they are. A quoted field that is never
+    closed, or not within `MAX_RECORD_BYTES`, raises ValueError before any of it is gathered.
     """
-    lines = checkpoint(
-        scan_line_feeds(spark, path, glob).select(
-            file_name(),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-            (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))).alias("quotes"),
-        )
-    )
-    first_lines = lines.where("split = 0").groupBy("file_name").agg(F.min("position").alias("first_position"))
-    counted = _count_through_file(Lookup(first_lines, "file_name").attach(lines), "quotes").withColumns(
-        {
-            "opens_file": F.col("position") == F.col("first_position"),
-            "opens_record": 1 - (F.col("running_total") - F.col("quotes")) % 2,
-        }
-    )
-    stands_alone = (F.col("opens_record") == 1) & (F.col("quotes") % 2 == 0)
-    rejoined = _rejoin(checkpoint(counted.where(~stands_alone).drop("running_total")))
-    records = rejoined.unionByName(counted.where(stands_alone).select(*rejoined.columns))
-    return records.withColumn("line", F.rtrim("line", F.lit("\r")))
+    lines = _scan_flagged_lines(spark, path, separator, glob).where(~F.col("file_name").isin(*skipped_files))
+    starts, spanning = _split_starts(lines)
+    placed = _with_places(lines, starts)
+    records = placed.where("whole").select("file_name", "record", "line")
+    if spanning:
+        records = records.unionByName(checkpoint(_rejoin(placed.where("NOT whole"), separator)))
+    without_end = "if(endswith(line, '\r'), left(line, length(line) - 1), line) AS line"
+    return records.selectExpr("file_name", without_end, "record = 1 AS opens_file")

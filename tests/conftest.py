@@ -7,7 +7,7 @@ import pytest
 
 from dialscope.operators import skew
 from dialscope.session import build_session
-from dialscope.sources import catalog, text_files
+from dialscope.sources import catalog
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -36,17 +38,16 @@ def namespace(spark) -> str:
 
 
 @pytest.fixture
-def tiny_splits(spark, monkeypatch):
-    """Makes every file count as huge, and cuts it into splits of a few kilobytes."""
-    monkeypatch.setattr(text_files, "ONE_TASK_FILE_BYTES", 0)
+def tiny_splits(spark):
+    """Cuts every file into splits of a few kilobytes."""
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 @pytest.fixture(params=["whole files", "in splits"])
-def either_csv_reader(request):
-    """Runs a test once for each way of reading records that span lines."""
+def any_split_size(request):
+    """Runs a test on whole files and on files in splits."""
     if request.param == "in splits":
         request.getfixturevalue("tiny_splits")
 

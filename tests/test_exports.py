@@ -63,7 +63,7 @@ def test_the_manifest_accounts_for_every_file_and_line(spark, tmp_path):
     ]
 
 
-@pytest.mark.usefixtures("either_csv_reader")
+@pytest.mark.usefixtures("any_split_size")
 def test_quoted_line_breaks_survive(spark, tmp_path):
     records = [(f"start\r\n{n}", text, text + "\n" * n) for n in range(40) for text in AWKWARD_TEXTS if text != "NULL"]
     with open(tmp_path / "a.csv", "w", encoding="utf-8-sig", newline="") as file:
@@ -92,12 +92,6 @@ def test_a_record_may_cover_whole_splits(spark, tmp_path):
     )
 
 
-def test_a_stray_quote_fails_a_read_in_splits(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('a;5" disk\nb;c\nd;3" disk\n')
-    with pytest.raises(Exception, match="stray quote"):
-        text_files.scan_quoted_records(spark, str(tmp_path)).collect()
-
-
 def test_every_dropped_line_is_quarantined_unchanged(spark):
     marked = BYTE_ORDER_MARK + "NULL;1"
     rejected = rejected_lines(line_table(spark, {**FILES, "_hidden.csv": [], "marked.csv": [marked, marked, ""]}))
