@@ -1,6 +1,7 @@
 """Folders on whatever file system Spark is set up for: local, HDFS or an object store."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +55,13 @@ class Folder:
     def touch(self, name: str) -> None:
         """Make an empty file, and the folder with it."""
         self.file_system.create(self.hadoop_path.suffix(f"/{name}")).close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make or replace a small file, and the folder with it."""
+        with closing(self.file_system.create(self.hadoop_path.suffix(f"/{name}"))) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self.file_system.open(self.hadoop_path.suffix(f"/{name}"))) as stream:
+            return bytes(stream.readAllBytes()).decode()

@@ -39,14 +39,13 @@ class LoadRecord:
 
 def audit_log(spark: SparkSession, namespace: str) -> DataFrame:
     """The loads into a namespace's tables, numbered from 1 by `load_no`."""
-    return catalog.read_table(spark, f"{namespace}.{AUDIT_TABLE}")
+    catalog.ensure_table(spark, f"{namespace}.{AUDIT_TABLE}", _SCHEMA)
+    return spark.table(catalog.sql_name(f"{namespace}.{AUDIT_TABLE}"))
 
 
 def record_load(spark: SparkSession, record: LoadRecord) -> None:
     """Append a load to the log of its table's namespace."""
     namespace = catalog.namespace_of(spark, record.table_name)
-    log_table = f"{namespace}.{AUDIT_TABLE}"
-    catalog.ensure_table(spark, log_table, _SCHEMA)
     (latest,) = audit_log(spark, namespace).agg(F.max("load_no")).first()
     row = {"load_no": (latest or 0) + 1, **asdict(record)}
-    catalog.append_rows(spark.createDataFrame(pa.Table.from_pylist([row]), _SCHEMA), log_table)
+    catalog.append_rows(spark.createDataFrame(pa.Table.from_pylist([row]), _SCHEMA), f"{namespace}.{AUDIT_TABLE}")

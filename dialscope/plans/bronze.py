@@ -27,15 +27,19 @@ TableWriter = Callable[[DataFrame, str], None]
 
 @dataclass(frozen=True)
 class TypeRules:
-    """How the loader settles column types.
+    """How the loader reads records and settles column types.
 
     Columns with one of `identifier_terms` in their name stay text. With `detect_dates`, columns without
     a time of day become DATE and not DATETIME. `declared` types, by warehouse name, overrule inference.
+    Times are ISO or in one of `time_formats`, which may mix. A record with too few fields fails the load,
+    unless `pad_short_records` fills it up with nulls.
     """
 
     identifier_terms: Sequence[str] = (*IDENTIFIER_TERMS, "DIALEDNUM")
     detect_dates: bool = False
     declared: Mapping[str, str] = field(default_factory=dict)
+    time_formats: Sequence[str] = ()
+    pad_short_records: bool = False
 
 
 DEFAULT_RULES = TypeRules()
@@ -46,12 +50,12 @@ def _describe(error: Exception) -> str:
 
 
 def _typed_rows(spark: SparkSession, rules: TypeRules, record: LoadRecord) -> DataFrame:
-    text = normalize_columns(read_csv(spark, record.source))
-    columns = infer_types(text, rules.identifier_terms).collect()
+    text = normalize_columns(read_csv(spark, record.source, rules.pad_short_records))
+    columns = infer_types(text, rules.identifier_terms, rules.time_formats).collect()
     record.source_rows = columns[0].row_count
     inferred = {c.column_name: c.type_with_dates if rules.detect_dates else c.column_type for c in columns}
     types = inferred | dict(rules.declared)
-    return apply_types(text, types).to(build_schema(text.columns, types))
+    return apply_types(text, types, rules.time_formats).to(build_schema(text.columns, types))
 
 
 def _write_or_fall_back(typed: DataFrame, write: TableWriter, record: LoadRecord) -> None:

@@ -9,9 +9,9 @@ from dialscope.sources import catalog
 
 
 def publish_view(spark: SparkSession, bronze_table: str, view: str) -> DataFrame:
-    """Create or replace the KPI view and return it. It stores nothing, so it follows reloads of the table."""
-    catalog.replace_view(spark, view, kpi_view_sql(catalog.sql_name(bronze_table)))
-    return catalog.read_table(spark, view)
+    """Create or replace the KPI view and return it. It holds no rows, so it follows reloads of the table."""
+    catalog.replace_view(spark, view, kpi_view_sql(catalog.sql_name(bronze_table)), reads=[bronze_table])
+    return spark.table(catalog.sql_name(view))
 
 
 def run_all(

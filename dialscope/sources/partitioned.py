@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from dialscope.folders import Folder
 from dialscope.functions.names import sql_text
+from dialscope.scratch import checkpoint
 
 # Values are handled as the text of their folder names. A Python date could not hold every date that Spark can.
 PartitionValue = str | None
@@ -81,13 +82,14 @@ class PartitionedTable:
     def read_partitions(self, values: Collection[PartitionValue]) -> DataFrame:
         """The rows under some values of the first partition column. Other partitions are not even listed."""
         wanted = {_NULL_FOLDER if value is None else value for value in values}
-        return self._read_folders(wanted.__contains__)
+        return self.read_matching(wanted.__contains__)
 
     def read_after(self, day: str) -> DataFrame:
         """The rows whose first partition column holds a later date."""
-        return self._read_folders(lambda value: value != _NULL_FOLDER and value > day)
+        return self.read_matching(lambda value: value != _NULL_FOLDER and value > day)
 
-    def _read_folders(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+    def read_matching(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows under the values of the first partition column whose text `is_wanted`."""
         prefix = f"{self.partition_by[0]}="
         names = [name for name in Folder(self.spark, self.path).names() if name.startswith(prefix)]
         paths = [f"{self.path}/{name}" for name in names if is_wanted(name.removeprefix(prefix))]
@@ -142,6 +144,35 @@ class AppendTable(PartitionedTable):
         return True
 
 
+class CompactingLog(PartitionedTable):
+    """A table to which each batch appends, and which every `span`-th batch boils down to what still matters.
+
+    The steps take turns in a ring of partitions one longer than the span, so no step overwrites what it reads,
+    and old ones need no deleting. The span must stay the same for a folder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, span: int):
+        super().__init__(spark, path, f"{schema}, step bigint, slot int", ["slot"])
+        self.span = span
+
+    def read(self) -> DataFrame:
+        """The rows of the latest compaction and of the finished batches since."""
+        end = len(self.done.names())
+        steps = range(max(end - 1, 0) // self.span * self.span, end)
+        stored = self.read_partitions([str(step % (self.span + 1)) for step in steps])
+        return stored.where(F.col("step").between(steps.start, end - 1)).drop("step", "slot")
+
+    def append(self, batch: str, rows: DataFrame, compact: Callable[[DataFrame], DataFrame]) -> None:
+        """Take in a batch once."""
+        if batch in (done := self.done.names()):
+            return
+        step = len(done)
+        if step and step % self.span == 0:
+            rows = checkpoint(compact(self.read().unionByName(rows)))
+        self.overwrite_partitions(rows.withColumns({"step": F.lit(step), "slot": F.lit(step % (self.span + 1))}))
+        self.done.add(batch)
+
+
 class MergeTable(PartitionedTable):
     """A table whose partitions are rewritten from their own rows and a batch.
 
