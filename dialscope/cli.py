@@ -7,16 +7,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dialscope.operators.quality import quality_alerts
+from dialscope.operators.reconciliation import reconcile
 from dialscope.plans.bronze import TypeRules, load_bronze
-from dialscope.plans.incremental import CallHistory
+from dialscope.plans.incremental import CallHistory, batch_table
 from dialscope.plans.merges import CurrentCalls, KpiTable
 from dialscope.plans.publication import publish_view, run_all
+from dialscope.plans.replay import replay_quarantine
 from dialscope.plans.reports import read_report
 from dialscope.plans.treatment import TreatmentOptions, run_treatment
-from dialscope.queries.inputs import typed_calls
+from dialscope.queries.inputs import treated_calls, typed_calls
 from dialscope.queries.listing import QUERIES
 from dialscope.session import build_session
+from dialscope.sources import catalog
 from dialscope.sources.csv_files import csv_to_parquet
 from dialscope.sources.exports import ingest_manifest
 from dialscope.streaming import ingest, monitors, redialling
@@ -43,6 +45,8 @@ _ARGUMENTS = {
     "inbox": {"help": "folder to watch for new files"},
     "day": {"type": date.fromisoformat, "help": "start date, as yyyy-MM-dd"},
     "batch": {"help": "name of this batch; a name is taken in only once"},
+    "relation": {"help": "a stored table or view, such as silver.call_kpis"},
+    "quarantine": {"help": "stored table of rejected lines"},
     "job": {"choices": STREAM_JOBS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a query from `dialscope list`"},
     "--table": {"default": "bronze.calls", "help": "bronze table (default: %(default)s)"},
@@ -52,6 +56,7 @@ _ARGUMENTS = {
     "--csv-reports": {"action": "store_true", "help": "write the reports as CSV and not as Parquet"},
     "--sampled-profile": {"action": "store_true", "help": "profile the columns of 10,000 records and not of all"},
     "--detect-dates": {"action": "store_true", "help": "store columns without a time of day as DATE"},
+    "--pad-short-records": {"action": "store_true", "help": "fill up records with too few fields with nulls"},
     "--late": {"action": "store_true", "help": "count the batch's calls as late rows"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; by default stop once caught up"},
     "--save": {"help": "write the result to this new Parquet folder in place of showing it"},
@@ -64,15 +69,19 @@ def _treatment_options(args: argparse.Namespace) -> TreatmentOptions:
 
 
 def _treat(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Turn hourly exports into the treated CSV and the eight reports."""
-    reports = run_treatment(spark, args.exports, args.output, _treatment_options(args)).reports_folder
-    read_report(spark, reports, "executive_summary", args.csv_reports).show(truncate=False)
-    quality_alerts(read_report(spark, reports, "quality_report", args.csv_reports)).show(truncate=False)
+    """Turn hourly exports into the treated CSV, the eight reports and the run's figures."""
+    result = run_treatment(spark, args.exports, args.output, _treatment_options(args))
+    read_report(spark, result.reports_folder, "executive_summary", args.csv_reports).show(truncate=False)
+    figures = spark.read.parquet(result.figures_folder)
+    figures.orderBy(figures.section == "FILES", "section", "subject").show(SHOWN_ROWS, truncate=False)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a bronze table with the typed rows of a CSV."""
-    load_bronze(spark, args.csv, args.table, TypeRules(detect_dates=args.detect_dates))
+    rules = TypeRules(
+        detect_dates=args.detect_dates, time_formats=args.time_format, pad_short_records=args.pad_short_records
+    )
+    load_bronze(spark, args.csv, args.table, rules)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -80,6 +89,21 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_view(spark, args.table, args.view)
 
 
+def _read(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a table or view that an earlier run has stored."""
+    _deliver(catalog.read_table(spark, args.relation), args)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the keys whose rows differ between the calls of a data folder and a bronze table."""
+    _deliver(reconcile(treated_calls(spark, args.data_dir), catalog.read_table(spark, args.table), "chave_unica"), args)
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair quarantined lines and append the recovered calls to a table of treated calls."""
+    replay_quarantine(spark, args.quarantine, batch_table(spark, args.output)).groupBy("replay_status").count().show()
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Treat, load and publish in one go."""
     run_all(spark, args.exports, args.output, args.table, args.view, _treatment_options(args))
@@ -135,8 +159,11 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 
 _COMMANDS = {
     "treat": (_treat, "exports", "output", *_TREATMENT_FLAGS),
-    "load": (_load, "csv", "--table", "--detect-dates"),
+    "load": (_load, "csv", "--table", "--detect-dates", "--time-format", "--pad-short-records"),
     "publish": (_publish, "--table", "--view"),
+    "read": (_read, "relation", "--save"),
+    "reconcile": (_reconcile, "data_dir", "--table", "--save"),
+    "replay": (_replay, "quarantine", "output"),
     "run": (_run, "exports", "output", "--table", "--view", *_TREATMENT_FLAGS),
     "manifest": (_manifest, "exports", "--save"),
     "convert": (_convert, "csv", "output"),
@@ -153,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="dialscope", description="Clean, load and analyse dialer call records.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
+    parser.add_argument("--warehouse", help="folder of the stored tables and views; by default that of the session")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
     for name, (action, *arguments) in _COMMANDS.items():
@@ -172,4 +200,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name:28} {query.__doc__}")
     else:
-        args.action(build_session(args.master), args)
+        settings = {"spark.sql.warehouse.dir": args.warehouse} if args.warehouse else {}
+        args.action(build_session(args.master, settings), args)

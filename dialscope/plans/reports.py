@@ -43,15 +43,17 @@ LAYOUTS = {
 }
 
 
-def build_reports(records: DataFrame, calls: DataFrame) -> dict[str, DataFrame]:
-    """All reports, from raw records and the treated calls made of them.
-
-    The calls are tallied once. Only the count of distinct keys and the column profile read rows again.
-    """
+def summarise(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Treated calls tallied once into cells by hour, group and outcome, and their totals with distinct keys."""
     cells = checkpoint(tally(calls, "hora", GROUP, OUTCOME))
+    return cells, tally_with_keys(calls, cells=cells)
+
+
+def build_reports(records: DataFrame, cells: DataFrame, totals: DataFrame) -> dict[str, DataFrame]:
+    """All reports, from raw records and what `summarise` gives for the treated calls made of them."""
     return {
         "executive_summary": kpis.executive_summary(cells),
-        "quality_report": quality_report(tally_with_keys(calls, cells=cells)),
+        "quality_report": quality_report(totals),
         "column_profile": profile_columns(records),
         "hour_anomalies": anomalies.hour_anomalies(cells),
         "group_anomalies": anomalies.group_anomalies(cells),

@@ -1,4 +1,4 @@
-"""The treatment job: from a folder of hourly exports to the treated CSV and the eight reports."""
+"""The treatment job: from a folder of hourly exports to the treated CSV, the eight reports and the run's figures."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from dialscope.operators.sampling import sample_rows
 from dialscope.operators.treatment import treat
-from dialscope.plans.reports import build_reports, write_reports
+from dialscope.plans.figures import run_figures
+from dialscope.plans.reports import build_reports, summarise, write_reports
 from dialscope.schema import RECORD_FIELDS
 from dialscope.scratch import Workspace
 from dialscope.session import run_together
-from dialscope.sources.csv_files import write_treated_csv
-from dialscope.sources.exports import read_delivery
+from dialscope.sources.csv_files import write_parquet, write_treated_csv
+from dialscope.sources.exports import export_names, read_delivery
 
 
 @dataclass(frozen=True)
@@ -23,12 +24,14 @@ class TreatmentOptions:
 
     `time_formats` are accepted besides ISO, and with `multiline` quoted fields may hold line breaks. Exact
     distinct counts make the column profile the dearest report; `sampled_profile` limits it to 10,000 records.
+    Without `figures` the run delivers only the treated CSV and the reports.
     """
 
     time_formats: Sequence[str] = ()
     multiline: bool = False
     csv_reports: bool = False
     sampled_profile: bool = False
+    figures: bool = True
 
 
 @dataclass(frozen=True)
@@ -37,32 +40,40 @@ class Treatment:
 
     treated_csv: str
     reports_folder: str
+    figures_folder: str
     unreadable_files: list[str]
 
 
 DEFAULT_OPTIONS = TreatmentOptions()
 
 
-def _report(calls: DataFrame, folder: str, options: TreatmentOptions) -> None:
+def _report(calls: DataFrame, input_folder: str, result: Treatment, options: TreatmentOptions) -> None:
+    spark, summary = calls.sparkSession, summarise(calls)
     profiled = sample_rows(calls, "record_id") if options.sampled_profile else calls
-    write_reports(calls.sparkSession, build_reports(profiled.select("raw.*"), calls), folder, options.csv_reports)
+    reports = build_reports(profiled.select("raw.*"), *summary)
+    writes = [partial(write_reports, spark, reports, result.reports_folder, options.csv_reports)]
+    if options.figures:
+        figures = run_figures(calls, *summary, export_names(spark, input_folder), result.unreadable_files)
+        writes.append(partial(write_parquet, figures, result.figures_folder))
+    run_together(spark, *writes)
 
 
 def run_treatment(
     spark: SparkSession, input_folder: str, output_folder: str, options: TreatmentOptions = DEFAULT_OPTIONS
 ) -> Treatment:
-    """Write `<output_folder>/treated` and `<output_folder>/reports`, replacing those of an earlier run.
+    """Write `treated`, `reports` and `figures` below `output_folder`, replacing those of an earlier run.
 
     Unreadable files and quality findings are reported and never stop the run; it fails only if no file
     loads. The text is split and parsed once, into a table from which every output reads its own columns.
     """
     delivery = read_delivery(spark, input_folder, options.multiline)
-    result = Treatment(f"{output_folder}/treated", f"{output_folder}/reports", delivery.unreadable_files)
+    folders = (f"{output_folder}/{name}" for name in ("treated", "reports", "figures"))
+    result = Treatment(*folders, delivery.unreadable_files)
     records = delivery.records.select(
-        F.monotonically_increasing_id().alias("record_id"), F.struct(*RECORD_FIELDS).alias("raw"), *RECORD_FIELDS
+        F.monotonically_increasing_id().alias("record_id"), F.struct(*RECORD_FIELDS).alias("raw"), "*"
     )
     with Workspace(spark, "treatment") as workspace:
         calls = workspace.store(treat(records, options.time_formats))
         write_calls = partial(write_treated_csv, calls, result.treated_csv)
-        run_together(spark, write_calls, partial(_report, calls, result.reports_folder, options))
+        run_together(spark, write_calls, partial(_report, calls, input_folder, result, options))
     return result

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dialscope.operators import deliveries, lines
-from dialscope.scratch import keep
+from dialscope.operators.treatment import treat
+from dialscope.plans.incremental import batch_table
+from dialscope.plans.replay import replay_quarantine
+from dialscope.schema import GROUP, OUTCOME
+from dialscope.scratch import keep, new_folder
+from dialscope.sources import catalog
 from dialscope.sources.datasets import read_dataset
 
 
@@ -22,3 +27,15 @@ def quarantine_rejected_lines(spark: SparkSession, data_dir: str, store_at: str
     """Store every line that ingestion drops, byte for byte and with its reason, and list them."""
     rejected = keep(lines.rejected_lines(read_dataset(spark, data_dir, "cdr_lines")), "quarantine", store_at)
     return rejected.selectExpr("line_id", "file_name", "reason", "CAST(length(line_bytes) AS BIGINT) AS byte_count")
+
+
+def replay_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the lines, then repair those in quarantine, add them to the treated calls and list each one's fate."""
+    delivered = read_dataset(spark, data_dir, "cdr_lines")
+    treated = batch_table(spark, new_folder(spark, "treated"))
+    quarantine = f"{catalog.new_namespace(spark, 'replay')}.quarantine"
+    treated.append("delivered", treat(lines.accepted_records(delivered)))
+    catalog.replace_table(lines.rejected_lines(delivered), quarantine)
+    shown = ("chave_unica", "callstartdt", "dialednum", OUTCOME, GROUP, "atendida")
+    fates = replay_quarantine(spark, quarantine, treated)
+    return fates.select("line_id", "file_name", "reason", "replay_status", *shown)

@@ -7,7 +7,7 @@ from dialscope.operators import kpi_view, kpis, traffic
 from dialscope.operators.duplicates import tally_with_keys
 from dialscope.operators.treatment import treat
 from dialscope.plans.publication import publish_view
-from dialscope.plans.reports import build_reports, report_index, write_reports
+from dialscope.plans.reports import build_reports, report_index, summarise, write_reports
 from dialscope.queries.inputs import call_cells, kept_records, treated_calls
 from dialscope.schema import GROUP, NO_OUTCOME, OUTCOME
 from dialscope.scratch import new_folder
@@ -80,7 +80,7 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_report_tables(spark: SparkSession, data_dir: str, store_at: str | None = None) -> DataFrame:
     """Store the eight reports on the raw records, and list their rows in the order they were stored in."""
     folder, records = store_at or new_folder(spark, "reports"), kept_records(spark, data_dir)
-    write_reports(spark, build_reports(records, treat(records)), folder)
+    write_reports(spark, build_reports(records, *summarise(treat(records))), folder)
     return report_index(spark, folder)
 
 
