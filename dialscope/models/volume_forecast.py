@@ -15,7 +15,10 @@ from dialscope.schema import GROUP
 from dialscope.scratch import checkpoint
 
 _WEEKDAYS = range(7)
-_RECENT_WEEKS = 6
+
+# A date counts half as much as the same weekday this many weeks later.
+_HALF_LIFE_WEEKS = 4
+_LATEST_DATE_WEIGHT = 2**40
 
 # A count this many Poisson deviations above the other days' norm is a surge, and is learnt as that much only.
 _SURGE_DEVIATIONS = 4
@@ -25,14 +28,14 @@ _PRIOR_CALLS = 50
 
 
 def _weekday_volumes(history: DataFrame) -> tuple[list[float], float]:
-    """Each weekday's recent median of daily calls, Monday first, and the sum of those over all dates."""
+    """Each weekday's median of daily calls, weighted by age and Monday first, and the sum of those over all dates."""
     recency = F.row_number().over(Window.partitionBy(F.weekday("data")).orderBy(F.desc("data")))
     seen = (
         history.groupBy("data")
         .agg(F.sum("calls").alias("calls"))
-        .withColumn("recent_calls", F.when(recency <= _RECENT_WEEKS, F.col("calls")))
+        .withColumn("weight", F.ceil(_LATEST_DATE_WEIGHT * F.pow(0.5, (recency - 1) / _HALF_LIFE_WEEKS)))
         .groupBy(F.weekday("data").alias("weekday"))
-        .agg(F.median("recent_calls").alias("volume"), F.count("*").alias("dates"))
+        .agg(F.percentile("calls", 0.5, F.col("weight")).alias("volume"), F.count("*").alias("dates"))
         .collect()
     )
     volumes = {row.weekday: row.volume for row in seen}

@@ -4,49 +4,49 @@ A state is a group and outcome of an unanswered attempt. If Q holds the shares o
 both the chance of an answer and the expected redials solve x = b + Qx, where b is what one move yields.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialscope.operators.redials import attempts_with_next
-from dialscope.operators.skew import Lookup
 from dialscope.schema import GROUP, OUTCOME
 from dialscope.scratch import Workspace, checkpoint
 
-# Up to this many states, Q is a matrix of at most 32 MB and is solved directly.
-MAX_DIRECT_STATES = 2048
+# A share below this is lost in the rounding of a sum near 1.
+_NEGLIGIBLE = 1e-16
 
-# Iteration stops once the chance of needing yet another move is below this for every state.
-TOLERANCE = 1e-13
+_TERMS = ("share", "chance", "redials")
 
 
-def _solve_directly(one_move: DataFrame, shares: DataFrame) -> DataFrame:
-    known, moves = one_move.toArrow().sort_by("state"), shares.toArrow()
-    states = known["state"].to_numpy()
-    system = np.eye(len(states))
-    origins, targets = (np.searchsorted(states, moves[name].to_numpy()) for name in ("origin", "state"))
-    system[origins, targets] -= moves["share"].to_numpy()
-    chance, redials = np.linalg.solve(system, np.column_stack([known["chance"], known["redials"]])).T
-    return one_move.sparkSession.createDataFrame(pa.table({"state": states, "chance": chance, "redials": redials}))
+def _without_loops(terms: DataFrame) -> DataFrame:
+    """Sum up each `origin`'s equation, and solve it for that origin where it stands on both sides.
+
+    A term is the `share` of another `state`, or with a null state the constants `chance` and `redials`.
+    """
+    summed = terms.groupBy("origin", "state").agg(*(F.sum(name).alias(name) for name in _TERMS))
+    leaving = 1 - F.sum(F.expr("if(state = origin, share, 0)")).over(Window.partitionBy("origin"))
+    solved = summed.withColumns({name: F.col(name) / leaving for name in _TERMS})
+    return solved.where(f"state IS NULL OR (state <> origin AND share > {_NEGLIGIBLE})")
+
+
+def _substituted(equations: DataFrame) -> DataFrame:
+    """The terms after every state on a right-hand side is replaced by its own equation."""
+    uses = equations.where("state IS NOT NULL").selectExpr("origin AS user", "state AS origin", "share AS weight")
+    weighted = uses.join(equations, "origin").selectExpr(
+        "user AS origin", "state", *(f"weight * {name} AS {name}" for name in _TERMS)
+    )
+    return weighted.unionByName(equations.where("state IS NULL"))
 
 
-def _solve_by_iteration(one_move: DataFrame, shares: DataFrame) -> DataFrame:
-    """Apply x = b + Qx with one join and sum per move, tracking the chance that the chain is still `open`."""
-    with Workspace(one_move.sparkSession, "redial-chain") as workspace:
-        shares = workspace.store(shares)
-        values = workspace.store(one_move.withColumn("open", F.lit(1.0)))
-        while not values.where(F.col("open") > TOLERANCE).isEmpty():
-            later_moves = Lookup(values, "state").attach(shares, "inner").selectExpr(
-                "origin AS state", "share * chance AS chance", "share * redials AS redials", "share * open AS open"
-            )
-            all_moves = later_moves.unionByName(one_move.withColumn("open", F.lit(0.0)))
-            sums = [F.sum(name).alias(name) for name in ("chance", "redials", "open")]
-            values = workspace.store(all_moves.groupBy("state").agg(*sums))
-        return checkpoint(values.drop("open"))
+def _solve(terms: DataFrame) -> DataFrame:
+    """Each state's `chance` and `redials`. Every pass doubles the moves accounted for, until only constants remain."""
+    with Workspace(terms.sparkSession, "redial-chain") as workspace:
+        equations = workspace.store(_without_loops(terms))
+        while not equations.where("state IS NOT NULL").isEmpty():
+            equations = workspace.store(_without_loops(_substituted(equations)))
+        return checkpoint(equations.selectExpr("origin AS state", "chance", "redials"))
 
 
-def eventual_answer_chance(calls: DataFrame, max_direct_states: int = MAX_DIRECT_STATES) -> DataFrame:
+def eventual_answer_chance(calls: DataFrame) -> DataFrame:
     """Per group and outcome of a failed attempt: the chance that redialling ends in an answer, and its cost.
 
     Spark reduces the typed calls to counts of moves between states. The chain always ends, because
@@ -74,8 +74,8 @@ def eventual_answer_chance(calls: DataFrame, max_direct_states: int = MAX_DIRECT
         .join(states.selectExpr("labels AS next_labels", "state"), "next_labels")
         .selectExpr("origin", "state", "moves / attempts AS share")
     )
-    solve = _solve_directly if states.count() <= max_direct_states else _solve_by_iteration
-    limits = solve(states.select("state", "chance", "redials"), shares)
+    constants = states.selectExpr("state AS origin", "chance", "redials")
+    limits = _solve(shares.unionByName(constants, allowMissingColumns=True))
     return states.selectExpr("state", "labels.*", "attempts", "chance AS next_answer_chance").join(
         limits.selectExpr("state", "chance AS eventual_chance", "redials AS expected_redials"), "state"
     ).drop("state")

@@ -17,6 +17,10 @@ SCHEMAS = {
     "cdr_files": "file_name string, arrived_at timestamp_ntz",
     "disposition_codes": "disp_c string, disposition_desc string, outcome_class string",
     "mailing_rows": ddl({"row_id": "bigint", **dict.fromkeys(MAILING_FIELDS, "string")}),
+    "dial_history": (
+        "dial_id bigint, callstartdt timestamp_ntz, answerdt timestamp_ntz, dialednum string, disp_c string, "
+        "resourcegroupdesc string"
+    ),
     "agent_shifts": (
         "shift_id bigint, agent_id bigint, resourcegroupdesc string, "
         "shift_start timestamp_ntz, shift_end timestamp_ntz"

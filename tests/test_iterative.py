@@ -6,8 +6,8 @@ from itertools import pairwise
 
 import pytest
 
-from dialscope.operators.duplicates import current_versions
 from dialscope.operators.components import connected_components
+from dialscope.operators.duplicates import current_versions
 from dialscope.operators.number_links import linked_number_clusters
 from dialscope.operators.redial_chain import eventual_answer_chance
 from dialscope.operators.treatment import enrich
@@ -70,16 +70,31 @@ def chain_limits(spark, calls) -> list[tuple]:
 
 
 @pytest.mark.parametrize("calls", [odd_calls(seed=6, count=600), [call()], []], ids=["odd", "no redial", "no calls"])
-def test_the_redial_chain_solved_directly(spark, calls):
+def test_the_redial_chain(spark, calls):
     assert_same_rows(tuples(eventual_answer_chance(typed(spark, calls))), chain_limits(spark, calls))
 
 
-def test_the_redial_chain_solved_by_iteration(spark):
+def test_a_chain_with_a_rare_long_history(spark):
     histories = [["BUSY", "BUSY", "FAX", "SALE"], ["FAX"], *[["BUSY", "SALE"], ["BUSY"]] * 100]
     calls = [
         call(ring=1 if outcome == "SALE" else None, callid=callid, seqnum=2 * position, disposition_desc=outcome)
         for callid, history in enumerate(histories)
         for position, outcome in enumerate(history)
     ]
-    limits = eventual_answer_chance(typed(spark, calls), max_direct_states=0)
+    limits = eventual_answer_chance(typed(spark, calls))
     assert_same_rows(tuples(limits), chain_limits(spark, calls))
+
+
+@pytest.mark.parametrize(
+    ("outcomes", "first_redials"),
+    [(["BUSY"] * 200, 199), (["BUSY", "FAX"] * 100, 199), ([f"{n:04}" for n in range(5000)], 4999)],
+    ids=["one state", "a cycle of two", "5000 states"],
+)
+def test_long_chains_take_few_passes(spark, monkeypatch, outcomes, first_redials):
+    passes, store = [], Workspace.store
+    monkeypatch.setattr(Workspace, "store", lambda workspace, rows: passes.append(1) or store(workspace, rows))
+    calls = [call(seqnum=number, disposition_desc=outcome) for number, outcome in enumerate(outcomes)]
+    limits = eventual_answer_chance(typed(spark, calls)).orderBy("disposition_desc").collect()
+    assert len(limits) == len(set(outcomes))
+    assert (limits[0].eventual_chance, limits[0].expected_redials) == pytest.approx((0, first_redials))
+    assert len(passes) <= 15

@@ -6,6 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from dialscope.models.answer_chance import AnswerModel
 from dialscope.models.dial_advice import advise_dialling
@@ -17,7 +18,7 @@ from dialscope.models.volume_forecast import forecast_volume
 from dialscope.queries import predictions
 from dialscope.queries.inputs import treated_calls
 from dialscope.schema import GROUP, OUTCOME
-from dialscope.sources.datasets import SCHEMAS
+from dialscope.sources.datasets import SCHEMAS, read_dataset
 from tests.builders import at, call, odd_calls, table, treated, tuples, typed
 from tests.comparison import assert_same_rows
 
@@ -119,6 +120,16 @@ def test_the_forecast_ignores_its_own_week_and_knows_days_off(spark):
     assert_same_rows([row for row in quiet if row[-1] != 0], expected)
 
 
+def test_the_forecast_weighs_all_weeks_by_their_age(spark):
+    def next_monday(volumes):
+        history = [call(at(days=7 * week, hours=9)) for week, volume in enumerate(volumes) for _ in range(volume)]
+        week = forecast_volume(treated(spark, history), at(days=7 * len(volumes)).date(), days=1, hours=[9])
+        return week.first().forecast_calls
+
+    assert next_monday([10] * 20 + [12] * 3) == pytest.approx(10)
+    assert next_monday([10] * 3 + [12] * 3) == pytest.approx(12)
+
+
 def test_profiles_lie_in_their_nearest_cluster(spark, data_dir, calls):
     clustered = predictions.group_profile_clusters(spark, data_dir).toPandas().set_index([GROUP, "data"])
     profiles = pd.crosstab([calls[GROUP], calls.data], calls.hora, normalize="index").loc[clustered.index]
@@ -165,3 +176,13 @@ def test_advice_follows_a_number_once_it_has_evidence_and_the_crowd_until_then(s
     assert [advice[number].best_hour for number in ("night owl", "crowd5", "new")] == [19, 10, 10]
     assert {row.wait_minutes for row in advice.values()} == {60}
     assert all(0 < row.hour_chance < 1 and 0 < row.wait_chance <= 1 for row in advice.values())
+
+
+def test_the_advised_hour_reaches_more_people_in_a_later_week_of_random_dialling(spark, data_root):
+    dials, codes = (read_dataset(spark, str(data_root / "sf0.1"), n) for n in ("dial_history", "disposition_codes"))
+    is_early = F.to_date("callstartdt") < at(days=21).date()
+    advice = advise_dialling(typed(spark, []).unionByName(dials.where(is_early), allowMissingColumns=True), codes)
+    later = dials.where(~is_early).join(advice, "dialednum").join(codes, "disp_c")
+    reached = F.avg((F.col("outcome_class") == "HUMAN").cast("int"))
+    rates = dict(later.groupBy(F.hour("callstartdt") == F.col("best_hour")).agg(reached).collect())
+    assert rates[True] > 1.1 * rates[False], rates
