@@ -5,8 +5,13 @@ from pyspark.sql import functions as F
 
 from dialscope.functions.bitsets import bits_of, word_of
 from dialscope.operators.cells import summed_parts, tally
+from dialscope.operators.skew import Lookup
 from dialscope.operators.treatment import unique_key
 from dialscope.schema import KEY_FIELDS, RECORD_FIELDS
+from dialscope.scratch import checkpoint
+
+# The fields that order the versions of one key, the newest greatest.
+VERSION_FIELDS = ("callinsertdt", *(name for name in RECORD_FIELDS if name not in (*KEY_FIELDS, "callinsertdt")))
 
 
 def key_uniqueness(calls: DataFrame, *by: str) -> DataFrame:
@@ -39,8 +44,13 @@ def tally_with_keys(calls: DataFrame, *by: str, cells: DataFrame | None = None)
 
 
 def duplicate_keys(calls: DataFrame) -> DataFrame:
-    """The keys held by more than one typed call. One version means exact repeats; more mean corrections."""
-    versions = calls.groupBy(*RECORD_FIELDS).agg(F.count("*").alias("copies"))
+    """The keys held by more than one typed call. One version means exact repeats; more mean corrections.
+
+    The repeated keys are found on the two ids alone, and only their rows are compared in full.
+    """
+    hashed = calls.withColumn("key_hash", F.xxhash64(*KEY_FIELDS))
+    repeated = Lookup(checkpoint(hashed.groupBy("key_hash").count().where("count > 1").drop("count")), "key_hash")
+    versions = repeated.attach(hashed, "inner").groupBy(*RECORD_FIELDS).agg(F.count("*").alias("copies"))
     keys = versions.groupBy(*KEY_FIELDS).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("versions"),
@@ -64,8 +74,7 @@ def current_versions(calls: DataFrame) -> DataFrame:
     order of arrival. Spark applies the rank filter on each partition before the shuffle, so a key with
     a great many copies sends on one row per partition.
     """
-    tie_breakers = [name for name in RECORD_FIELDS if name not in (*KEY_FIELDS, "callinsertdt")]
-    newest_first = Window.partitionBy(*KEY_FIELDS).orderBy(*map(F.desc, ("callinsertdt", *tie_breakers)))
+    newest_first = Window.partitionBy(*KEY_FIELDS).orderBy(*map(F.desc, VERSION_FIELDS))
     ranked = calls.where("callid IS NOT NULL AND seqnum IS NOT NULL").withColumn(
         "version_rank", F.row_number().over(newest_first)
     )

@@ -5,19 +5,23 @@ can put a large part of a table under a single id.
 """
 
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dialscope.functions.bitsets import bits_of, word_of
 from dialscope.functions.ratios import safe_ratio
 from dialscope.functions.times import HOUR, duration, interval, slot_of
 from dialscope.operators.duplicates import current_versions
-from dialscope.operators.skew import block_of, with_next, with_running_total
+from dialscope.operators.skew import BLOCK_SIZE, Lookup, block_of, with_next, with_running_total
 from dialscope.operators.treatment import fill_labels
 from dialscope.schema import KEY_FIELDS, OUTCOME
 from dialscope.scratch import checkpoint
 
+_CELL = ("callid", "slot", "bit", "prefix")
+_ANSWER_START = "if(answered, callstartdt, NULL)"
+
 
 def redialed_call_ids(calls: DataFrame) -> DataFrame:
     """The calls that were tried on more than one number."""
@@ -36,15 +40,23 @@ def redialed_call_ids(calls: DataFrame) -> DataFrame:
 
 
 def missing_attempts(calls: DataFrame) -> DataFrame:
-    """The calls whose attempt numbers have gaps. The dialer counts from 1, so each gap is a record that was lost."""
+    """The calls of which records are `missing`: those with more `gaps` than `unnumbered` attempts to fill them.
+
+    The dialer counts attempts from 1. Rows that have lost their number are one attempt for each different start.
+    """
+    attempts = calls.where("callid IS NOT NULL AND (seqnum >= 1 OR seqnum IS NULL)").groupBy(
+        "callid", "seqnum", F.when(F.isnull("seqnum"), F.col("callstartdt"))
+    )
     return (
-        calls.where("callid IS NOT NULL AND seqnum >= 1")
+        attempts.agg(F.min("callstartdt").alias("start"))
         .groupBy("callid")
         .agg(
-            F.min("callstartdt").alias("first_start"),
+            F.min("start").alias("first_start"),
             F.max("seqnum").alias("last_seqnum"),
-            (F.max("seqnum") - F.count_distinct("seqnum")).alias("missing"),
+            (F.max("seqnum") - F.count("seqnum")).alias("gaps"),
+            F.count_if(F.isnull("seqnum")).alias("unnumbered"),
         )
+        .withColumn("missing", F.col("gaps") - F.col("unnumbered"))
         .where("missing > 0")
     )
 
@@ -106,6 +118,48 @@ def timed_attempts(calls: DataFrame) -> DataFrame:
     )
 
 
+def _next_answer(*cell: str) -> Column:
+    """The first answer after each row of a cell. At equal starts the miss comes first, and so does not see it."""
+    latest_first = Window.partitionBy(*cell).orderBy(F.desc("callstartdt"), "answered")
+    return F.min(F.expr(_ANSWER_START)).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _under_prefixes(ranked: DataFrame, bits: Column) -> DataFrame:
+    """Each answer under the prefixes above its 1s, and each miss under those above its 0s."""
+    return (
+        ranked.withColumn("bit", F.explode(bits))
+        .where(F.bit_get("rank", "bit") == F.col("answered").cast("int"))
+        .withColumn("prefix", F.expr("shiftrightunsigned(shiftrightunsigned(rank, bit), 1)"))
+    )
+
+
+def _next_answers_in_ordinary_calls(slotted: DataFrame) -> DataFrame:
+    in_slot = Window.partitionBy("callid", "slot")
+    ranked = slotted.withColumn("rank", F.dense_rank().over(in_slot.orderBy("seqnum")) - 1)
+    counted = ranked.withColumn("bits", F.length(F.bin(F.max("rank").over(in_slot))))
+    return _under_prefixes(counted, F.expr("sequence(0, bits - 1)")).withColumn("next_answer", _next_answer(*_CELL))
+
+
+def next_answers_in_hot_calls(slotted: DataFrame) -> DataFrame:
+    """As for ordinary calls, but with no window wider than one second of a call.
+
+    Attempt numbers serve as their own ranks, by the bits in which they differ. Each second takes over the first
+    answer of all later seconds from a window that sees one row per second.
+    """
+    ranked = slotted.withColumn("rank", F.expr("seqnum ^ shiftleft(1L, 63)"))
+    (differing,) = ranked.selectExpr("bit_or(rank) ^ bit_and(rank)").first()
+    bits = F.lit([bit for bit in range(64) if (differing or 1) >> bit & 1])
+    placed = _under_prefixes(ranked, bits).withColumn("second", slot_of("callstartdt", timedelta(seconds=1)))
+    later_seconds = Window.partitionBy(*_CELL).orderBy(F.desc("second")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        placed.groupBy(*_CELL, "second")
+        .agg(F.min(F.expr(_ANSWER_START)).alias("first_answer"))
+        .select(*_CELL, "second", F.min("first_answer").over(later_seconds).alias("later_answer"))
+    )
+    next_answer = F.coalesce(_next_answer(*_CELL, "second"), "later_answer")
+    return placed.join(carried, [*_CELL, "second"]).withColumn("next_answer", next_answer)
+
+
 def recovered_attempts(attempts: DataFrame, within: timedelta = HOUR) -> DataFrame:
     """The misses among distinct `timed_attempts`, with `recovered_at`: the first answered redial `within` reach.
 
@@ -118,29 +172,20 @@ def recovered_attempts(attempts: DataFrame, within: timedelta = HOUR) -> DataFra
        has a 1 where the other has a 0 and the bits above agree. So each row is placed under a few such
        bit prefixes, in each of which every answer outranks every miss.
     3. Under a prefix, the first answer after a miss is a running minimum in reverse order of time.
+
+    `attempts` is read several times, so it should be stored or checkpointed.
     """
     own_slot = slot_of("callstartdt", within)
-    slots = F.sequence(own_slot - F.col("answered").cast("int"), own_slot)
-    in_slot = Window.partitionBy("callid", "slot")
-    # One bit more than the top rank needs when it is all ones, so that every miss has a 0 and keeps its row.
-    bit_count = F.length(F.bin(F.max("rank").over(in_slot) + 1))
-    placed = (
-        attempts.withColumn("slot", F.explode(slots))
-        .withColumn("rank", F.dense_rank().over(in_slot.orderBy("seqnum")) - 1)
-        .withColumn("bits", bit_count)
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.col("bits") - 1)))
-        .where(F.bit_get("rank", "bit") == F.col("answered").cast("int"))
-        .withColumn("prefix", F.expr("shiftright(rank, bit + 1)"))
-    )
-    # At equal starts the miss comes first, so that it does not see an answer from the same instant.
-    latest_first = Window.partitionBy("callid", "slot", "bit", "prefix").orderBy(F.desc("callstartdt"), "answered")
-    answer_start = F.when(F.col("answered"), F.col("callstartdt"))
-    next_answer = F.min(answer_start).over(latest_first.rowsBetween(Window.unboundedPreceding, 0))
+    slotted = attempts.withColumn("slot", F.explode(F.sequence(own_slot - F.col("answered").cast("int"), own_slot)))
+    hot_calls = checkpoint(attempts.groupBy("callid").count().where(F.col("count") > BLOCK_SIZE))
+    marked = Lookup(hot_calls, "callid").attach(slotted)
+    found = [attempts, _next_answers_in_ordinary_calls(marked.where("count IS NULL"))]
+    if not hot_calls.isEmpty():
+        found.append(next_answers_in_hot_calls(marked.where("count IS NOT NULL")))
     in_time = F.col("next_answer") <= F.col("callstartdt") + interval(within)
     return (
-        placed.withColumn("next_answer", next_answer)
+        reduce(lambda so_far, more: so_far.unionByName(more, allowMissingColumns=True), found)
         .where(~F.col("answered"))
-        .groupBy("slot", *attempts.columns)
+        .groupBy(*attempts.columns)
         .agg(F.min(F.when(in_time, F.col("next_answer"))).alias("recovered_at"))
-        .drop("slot")
     )

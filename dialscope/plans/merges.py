@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from dialscope.functions.times import HOUR, interval
 from dialscope.operators.cells import MEASURES, summed_parts
-from dialscope.operators.duplicates import current_versions
+from dialscope.operators.duplicates import VERSION_FIELDS, current_versions
 from dialscope.operators.kpi_view import VIEW_COLUMNS, VIEW_KEYS, as_bronze, kpi_cells
+from dialscope.operators.skew import Lookup
 from dialscope.operators.treatment import enrich
-from dialscope.schema import CALL_SCHEMA, RECORD_FIELDS
-from dialscope.sources.partitioned import AppendTable, MergeTable
+from dialscope.schema import CALL_SCHEMA, KEY_FIELDS, RECORD_FIELDS
+from dialscope.scratch import checkpoint
+from dialscope.sources.partitioned import AppendTable, MergeTable, distinct_values
 
-# Call ids are issued in sequence, so a batch falls into few runs of ids and rewrites few buckets.
-IDS_PER_RUN = 2**22
+# Call ids are issued in sequence, so a batch falls into few runs of ids. The runs take turns in the buckets.
+IDS_PER_RUN = 2**12
 BUCKETS = 4096
 
 _KPI_SCHEMA = (
@@ -26,22 +28,44 @@ _KPI_SCHEMA = (
 
 
 class CurrentCalls:
-    """The latest version of every attempt, and beside it the records that lack a whole key."""
+    """The latest version of every attempt, and beside it the records that lack a whole key.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._current = MergeTable(spark, f"{folder}/current", f"{CALL_SCHEMA}, bucket bigint", "bucket")
+    The keys that one batch brings to one bucket form a segment. So new keys are only appended, and a segment is
+    rewritten only when one of its own keys gets a newer version. Choose `ids_per_run` so that a batch spans some
+    dozens of runs; it must stay the same for a folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, ids_per_run: int = IDS_PER_RUN):
+        self.ids_per_run = ids_per_run
+        self._current = MergeTable(spark, f"{folder}/current", f"{CALL_SCHEMA}, segment string", "segment")
         self._keyless = AppendTable(spark, f"{folder}/keyless", CALL_SCHEMA)
 
     def upsert(self, batch: str, calls: DataFrame) -> None:
         """Insert new keys and update those with a newer version. Order and repeats of batches do not matter."""
-        keyless = F.isnull("callid") | F.isnull("seqnum")
-        bucket = F.expr(f"pmod(callid div {IDS_PER_RUN}, {BUCKETS}) AS bucket")
-        self._keyless.append(batch, calls.where(keyless))
-        self._current.merge(batch, calls.where(~keyless).select(*RECORD_FIELDS, bucket), current_versions)
+        self._keyless.append(batch, calls.where(F.isnull("callid") | F.isnull("seqnum")))
+        if self._current.needs(batch):
+            changes = checkpoint(self._changes(batch, calls))
+            touched = self._current.read_partitions(distinct_values(changes, "segment"))
+            self._current.rewrite(batch, touched.join(changes, list(KEY_FIELDS), "left_anti").unionByName(changes))
+
+    def _changes(self, batch: str, calls: DataFrame) -> DataFrame:
+        """The batch's rows that are new or newer, each with the segment that it belongs in."""
+        bucket = F.expr(f"pmod(callid div {self.ids_per_run}, {BUCKETS})")
+        buckets = distinct_values(calls.select(bucket.alias("bucket")), "bucket")
+        stored = self._current.read_matching(lambda segment: segment.partition("_")[0] in buckets)
+        rivals = Lookup(checkpoint(calls.select("callid").distinct()), "callid").attach(stored, "inner")
+        version = F.struct(*VERSION_FIELDS)
+        own_segment = F.concat_ws("_", bucket, F.substring(F.md5(F.lit(batch)), 1, 12))
+        return (
+            current_versions(calls)
+            .join(rivals.select(*KEY_FIELDS, "segment", version.alias("stored")), list(KEY_FIELDS), "left")
+            .where(F.isnull("stored") | (version > F.col("stored")))
+            .select(*RECORD_FIELDS, F.coalesce("segment", own_segment).alias("segment"))
+        )
 
     def read(self) -> DataFrame:
         """One typed call per key."""
-        return self._current.read().drop("bucket")
+        return self._current.read().drop("segment")
 
     def quarantined(self) -> DataFrame:
         """The records that were set aside for a missing call id or attempt number."""

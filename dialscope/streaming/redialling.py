@@ -10,7 +10,7 @@ from dialscope.operators import dialling
 from dialscope.operators.redials import recovered_attempts, timed_attempts
 from dialscope.operators.skew import Lookup
 from dialscope.scratch import checkpoint
-from dialscope.sources.partitioned import AppendTable, MergeTable, distinct_values, is_any_of, read_folder
+from dialscope.sources.partitioned import AppendTable, CompactingLog, MergeTable, distinct_values, is_any_of
 from dialscope.streaming.job import StreamJob
 
 
@@ -65,37 +65,45 @@ class DialSessions(StreamJob):
 class UnansweredStreaks(StreamJob):
     """Keeps the list of numbers to rest, because their latest `min_length` or more dials went unanswered.
 
-    A late answer can cut a streak anywhere, so the dials since each number's latest answer are kept.
-    All earlier ones are forgotten, which keeps the state far smaller than the history. A batch
-    rewrites the `buckets` that its numbers hash to; their count must stay the same for a folder.
+    A late answer can cut a streak anywhere, so the dials are kept. A batch appends its own, works out the
+    streaks of its own numbers, and appends those that change the list. Every `compact_every` batches, the dials
+    before each number's latest answer and the outdated entries are forgotten.
     """
 
     columns = ("dialednum", "callstartdt", "answerdt")
 
-    _DIAL_SCHEMA = "dialednum string, callstartdt timestamp_ntz, answered boolean, bucket int"
+    _DIAL_SCHEMA = "dialednum string, callstartdt timestamp_ntz, answered boolean"
     _LIST_SCHEMA = (
         "dialednum string, streak_length bigint, streak_start timestamp_ntz, last_dial timestamp_ntz, "
         "last_answered timestamp_ntz"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, min_length: int = dialling.REST_AFTER_DIALS, buckets: int = 8):
+    def __init__(
+        self, spark: SparkSession, folder: str, min_length: int = dialling.REST_AFTER_DIALS, compact_every: int = 48
+    ):
         super().__init__(spark, folder)
         self.min_length = min_length
-        self.buckets = buckets
-        self._open_dials = MergeTable(spark, f"{folder}/open_dials", self._DIAL_SCHEMA, "bucket")
-        self._list_path = f"{folder}/numbers_to_rest"
+        self._dials = CompactingLog(spark, f"{folder}/dials", self._DIAL_SCHEMA, compact_every)
+        self._entries = CompactingLog(spark, f"{folder}/numbers_to_rest", self._LIST_SCHEMA, compact_every)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        arrived = self._bucketed(dialling.dials(rows))
-        self._open_dials.merge(batch, arrived, lambda both: self._bucketed(dialling.since_last_answer(both)))
-        streaks = dialling.unanswered_streaks(self._open_dials.read(), self.min_length)
-        streaks.write.parquet(self._list_path, mode="overwrite")
-
-    def _bucketed(self, dials: DataFrame) -> DataFrame:
-        return dials.withColumn("bucket", F.pmod(F.hash("dialednum"), self.buckets))
+        arrived = dialling.dials(rows)
+        self._dials.append(batch, arrived, dialling.since_last_answer)
+        numbers = Lookup(checkpoint(arrived.select("dialednum").distinct()), "dialednum")
+        open_dials = dialling.since_last_answer(numbers.attach(self._dials.read(), "inner"))
+        listed = numbers.attach(self._entries.read(), "inner").selectExpr("dialednum", "true AS listed").distinct()
+        streaks = dialling.unanswered_streaks(open_dials, min_length=0).join(listed, "dialednum", "left")
+        changes = streaks.where(F.col("listed") | (F.col("streak_length") >= self.min_length)).drop("listed")
+        self._entries.append(batch, changes, self._current_list)
+
+    def _current_list(self, entries: DataFrame) -> DataFrame:
+        """More dials can only bring a later answer or a longer streak, so a number's greatest entry is its newest."""
+        newest = F.max(F.struct("last_answered", "streak_length", "streak_start", "last_dial")).alias("newest")
+        current = entries.groupBy("dialednum").agg(newest).select("dialednum", "newest.*").select(*entries.columns)
+        return current.where(F.col("streak_length") >= self.min_length)
 
     def result(self) -> DataFrame:
-        return read_folder(self.spark, self._list_path, self._LIST_SCHEMA)
+        return self._current_list(self._entries.read())
 
 
 class RecoveredAttempts(StreamJob):
@@ -119,7 +127,7 @@ class RecoveredAttempts(StreamJob):
         self._table = AppendTable(spark, f"{folder}/attempts", self._SCHEMA, "data")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        attempts = self._with_stored(batch, timed_attempts(rows))
+        attempts = checkpoint(self._with_stored(batch, timed_attempts(rows)))
         misses = recovered_attempts(attempts, self.within).where(
             "is_new OR recovered_at < known_recovery OR (known_recovery IS NULL AND recovered_at IS NOT NULL)"
         )
