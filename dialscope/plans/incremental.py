@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dialscope.functions.times import DAY, midnight
 from dialscope.operators.treatment import enrich
 from dialscope.schema import TREATED_SCHEMA
+from dialscope.scratch import checkpoint
 from dialscope.sources.partitioned import AppendTable, PartitionedTable, distinct_values, is_any_of
 
 _UNDATED = "undated"
@@ -61,18 +62,27 @@ class CallHistory:
     def load_new_deliveries(self, offered: DataFrame) -> list[str]:
         """Store the deliveries among typed calls that are not loaded yet, and return their names.
 
-        Offer only complete deliveries: one that is loaded is not looked at again.
+        Offer only complete days: one that is loaded is not looked at again. The undated delivery never ends,
+        so it is compared with what is stored each time, and is named if it has brought more rows.
         """
-        dated, loaded = _with_delivery_date(offered), self._table.done.names()
-        new = {day for day in distinct_values(dated, "delivery_date") if (day or _UNDATED) not in loaded}
+        dated = _with_delivery_date(offered)
+        days = distinct_values(dated, "delivery_date")
+        new = sorted(days - {None} - self._table.done.names())
         if new:
             # This bound on the stored column reaches the scan, which can then skip the history.
-            is_recent = F.col("callinsertdt") >= midnight(min(new - {None}, default=date.max))
-            self.store(dated.where(is_recent | F.isnull("callinsertdt")).where(is_any_of("delivery_date", new)))
-        names = sorted(day or _UNDATED for day in new)
-        for name in names:
-            self._table.done.add(name)
-        return names
+            self.store(dated.where(F.col("callinsertdt") >= midnight(new[0])).where(is_any_of("delivery_date", new)))
+        for day in new:
+            self._table.done.add(day)
+        grew = None in days and self._add_undated(enrich(dated.where(F.isnull("callinsertdt"))))
+        return [*new, _UNDATED] if grew else new
+
+    def _add_undated(self, offered: DataFrame) -> bool:
+        """Store each row as often as it is offered or was stored before, and say whether that added any."""
+        stored = self._table.read_partitions(distinct_values(offered, "data")).where(F.isnull("delivery_date"))
+        added = checkpoint(offered.select(*stored.columns).exceptAll(stored))
+        if dates := distinct_values(added, "data"):
+            self._table.overwrite_partitions(checkpoint(stored.where(is_any_of("data", dates)).unionByName(added)))
+        return bool(dates)
 
     def reprocess_date(self, source: DataFrame, day: date) -> None:
         """Replace one start date with the typed calls that `source` now has for it. No other date is rewritten."""

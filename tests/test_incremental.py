@@ -123,3 +123,12 @@ def test_a_partition_lost_in_mid_overwrite_is_restored_before_the_next_batch(spa
         table.add("second", calls)
     table.add("third", calls)
     assert tuples(table.read(), "total_chamadas") == [(3,)]
+
+
+def test_undated_rows_of_a_growing_source_are_stored_exactly_once(spark, tmp_path):
+    undated, table = call(callinsertdt=None), incremental.CallHistory(spark, str(tmp_path))
+    early = [call(), undated, call(None)]
+    later = [*early, undated, call(at(days=2), callinsertdt=None), call(None, callid=5)]
+    loaded = [table.load_new_deliveries(typed(spark, offered)) for offered in (early, later, later, early)]
+    assert loaded == [["2024-09-02", "undated"], ["undated"], [], []]
+    assert_same_rows(tuples(table.read().drop("delivery_date")), tuples(treated(spark, later)))
