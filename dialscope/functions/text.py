@@ -1,5 +1,10 @@
 """Cleaning of labels, free text and telephone numbers."""
 
+import re
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,9 +16,16 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# Unicode category C without the tab. The emoji blocks are exempt, as a JVM takes emoji newer than itself
-# for unassigned characters, which also belong to that category.
-_INVISIBLE = r"[\p{C}&&[^\t\x{1F300}-\x{1FAFF}]]"
+# Most of the characters in real text. They are ruled out first, as the full list of invisible ones is long.
+_PLAINLY_VISIBLE = r"\t\x20-\x7E\xA0-\xAC\xAE-\u024F"
+
+
+@cache
+def _invisible() -> str:
+    """A character class of Unicode category C without the tab. A JVM's own \\p{C} lags behind by several versions."""
+    major = "".join(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))))[::2]
+    ranges = "".join(rf"\x{{{run.start():X}}}-\x{{{run.end() - 1:X}}}" for run in re.finditer("C+", major))
+    return f"[[^{_PLAINLY_VISIBLE}]&&[{ranges}]]"
 
 
 def strip(text: ColumnOrName) -> Column:
@@ -32,8 +44,8 @@ def sanitize_text(text: ColumnOrName) -> Column:
     Double quotes become single ones and each CR or LF a space. Control, format and other invisible
     characters (Unicode category C) go, except tabs. The result is stripped.
     """
-    visible = F.regexp_replace(F.translate(text, '"\r\n', "'  "), f"{_INVISIBLE}+", "")
-    return strip(F.when(F.rlike(text, F.lit(r'["\p{C}]')), visible).otherwise(as_column(text)))
+    visible = F.regexp_replace(F.translate(text, '"\r\n', "'  "), f"{_invisible()}+", "")
+    return strip(F.when(F.rlike(text, F.lit(f'["[^{_PLAINLY_VISIBLE}]]')), visible).otherwise(as_column(text)))
 
 
 def digits_only(text: ColumnOrName) -> Column:

@@ -42,9 +42,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def keep(rows: DataFrame, label: str, path: str | None = None) -> DataFrame:
-    """Store `rows` as Parquet for later use, at a new `path` or else in the shared folder, and read them back."""
+    """Store `rows` as Parquet for later use, at `path` or else in the shared folder, and read them back.
+
+    An earlier result at `path` is replaced; anything else there raises FileExistsError.
+    """
     path = path or new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    Folder(rows.sparkSession, path).require_replaceable(".parquet")
+    rows.write.parquet(path, mode="overwrite")
     log.info("Stored %s at %s", label, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

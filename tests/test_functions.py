@@ -2,6 +2,8 @@
 
 import math
 import re
+import sys
+import unicodedata
 from datetime import datetime, timedelta
 from fractions import Fraction
 from functools import partial
@@ -145,3 +147,11 @@ def test_warehouse_names_keep_accents():
 def test_warehouse_names_must_be_usable(headers):
     with pytest.raises(ValueError, match="empty or colliding"):
         warehouse_names(headers)
+
+
+def test_sanitising_removes_exactly_category_c_from_all_code_points(spark):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if unicodedata.category(chr(point)) != "Cs"]
+    texts = ["a" + "".join(characters[at : at + 4096]) + "z" for at in range(0, len(characters), 4096)]
+    replaced = (text.translate(str.maketrans('"\r\n', "'  ")) for text in texts)
+    expected = ["".join(c for c in text if c == "\t" or unicodedata.category(c)[0] != "C") for text in replaced]
+    assert evaluate(spark, sanitize_text, texts) == expected
