@@ -15,7 +15,7 @@ from dialscope.schema import RECORD_FIELDS
 from dialscope.scratch import Workspace
 from dialscope.session import run_together
 from dialscope.sources.csv_files import write_parquet, write_treated_csv
-from dialscope.sources.exports import export_names, read_delivery
+from dialscope.sources.exports import Delivery, export_names, read_delivery, store_delivery
 
 
 @dataclass(frozen=True)
@@ -47,6 +47,19 @@ class Treatment:
 DEFAULT_OPTIONS = TreatmentOptions()
 
 
+def _treated_delivery(spark: SparkSession, folder: str, options: TreatmentOptions, workspace: Workspace) -> Delivery:
+    """The folder's records, stored as treated calls beside their `raw` fields."""
+
+    def store(records: DataFrame) -> DataFrame:
+        added = F.monotonically_increasing_id().alias("record_id"), F.struct(*RECORD_FIELDS).alias("raw")
+        return workspace.store(treat(records.select(*added, "*"), options.time_formats))
+
+    if not options.multiline:
+        return store_delivery(spark, folder, store)
+    delivery = read_delivery(spark, folder, multiline=True)
+    return Delivery(store(delivery.records), delivery.unreadable_files)
+
+
 def _report(calls: DataFrame, input_folder: str, result: Treatment, options: TreatmentOptions) -> None:
     spark, summary = calls.sparkSession, summarise(calls)
     profiled = sample_rows(calls, "record_id") if options.sampled_profile else calls
@@ -66,14 +79,10 @@ def run_treatment(
     Unreadable files and quality findings are reported and never stop the run; it fails only if no file
     loads. The text is split and parsed once, into a table from which every output reads its own columns.
     """
-    delivery = read_delivery(spark, input_folder, options.multiline)
-    folders = (f"{output_folder}/{name}" for name in ("treated", "reports", "figures"))
-    result = Treatment(*folders, delivery.unreadable_files)
-    records = delivery.records.select(
-        F.monotonically_increasing_id().alias("record_id"), F.struct(*RECORD_FIELDS).alias("raw"), "*"
-    )
     with Workspace(spark, "treatment") as workspace:
-        calls = workspace.store(treat(records, options.time_formats))
+        delivery = _treated_delivery(spark, input_folder, options, workspace)
+        folders = (f"{output_folder}/{name}" for name in ("treated", "reports", "figures"))
+        calls, result = delivery.records, Treatment(*folders, delivery.unreadable_files)
         write_calls = partial(write_treated_csv, calls, result.treated_csv)
         run_together(spark, write_calls, partial(_report, calls, input_folder, result, options))
     return result

@@ -4,11 +4,13 @@ A file with any invalid UTF-8 is skipped whole, since its other lines cannot be
 are read in splits, so one very large file does not hold up the rest.
 """
 
+import json
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -68,13 +70,16 @@ def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     return scan_lines(spark.read, folder)
 
 
+def _skipping(names: list[str]) -> list[str]:
+    for name in sorted(names):
+        log.warning("Skipping %s: it is not valid UTF-8", name)
+    return sorted(names)
+
+
 def unreadable_files(lines: DataFrame) -> list[str]:
     """The files with invalid UTF-8, which are also logged. There are never more than Spark has listed."""
     invalid = lines.where(~F.is_valid_utf8("line")).select("file_name").distinct()
-    names = sorted(row.file_name for row in invalid.collect())
-    for name in names:
-        log.warning("Skipping %s: it is not valid UTF-8", name)
-    return names
+    return _skipping([row.file_name for row in invalid.collect()])
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -101,6 +106,24 @@ def read_delivery(spark: SparkSession, folder: str, multiline: bool = False) ->
     return Delivery(records_outside(split_lines(lines), unreadable), unreadable)
 
 
+def store_delivery(spark: SparkSession, folder: str, store: Callable[[DataFrame], DataFrame]) -> Delivery:
+    """`read_delivery` in a single scan, for a caller that is going to `store` the records and read them back anyway.
+
+    Unreadable files are noticed during that write, and their rows are left out of what is read back.
+    """
+    if not export_names(spark, folder):
+        raise NothingToLoadError(folder)
+    seen = Observation()
+    lines = scan_lines(spark.read, folder).withColumn("valid", F.is_valid_utf8("line"))
+    watched = lines.observe(seen, F.to_json(F.collect_set(F.struct("file_name", "valid"))).alias("files"))
+    stored = store(raw_records(split_lines(watched), "file_name"))
+    files = json.loads(seen.get["files"])
+    unreadable = _skipping([file["file_name"] for file in files if not file["valid"]])
+    if {file["file_name"] for file in files} == set(unreadable):
+        raise NothingToLoadError(folder)
+    return Delivery(stored.where(~F.col("file_name").isin(unreadable)), unreadable)
+
+
 def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every file in the folder as IGNORED, EMPTY, UNREADABLE or LOADED, and where a loaded one's lines went.
 

@@ -1,4 +1,6 @@
-"""Replaying quarantined lines and reconciling tables. The corrupted lines here are made up."""
+"""Replays, reconciliation and the figures of a treatment run. The corrupted lines here are made up."""
+
+import pytest
 
 from dialscope.operators.lines import BYTE_ORDER_MARK, rejected_lines
 from dialscope.operators.reconciliation import reconcile
@@ -7,6 +9,7 @@ from dialscope.plans.replay import replay_quarantine
 from dialscope.plans.treatment import run_treatment
 from dialscope.sources import catalog
 from dialscope.sources.datasets import SCHEMAS
+from dialscope.sources.exports import NothingToLoadError
 from tests.builders import EXPORT_LINES, INVALID_UTF8_LINE, table, tuples, write_exports
 from tests.comparison import assert_same_rows
 from tests.faults import stop_after_next_write
@@ -65,3 +68,10 @@ def test_a_treatment_run_delivers_its_own_figures(spark, tmp_path):
         ("KPIS", "all", "atendidas"): 4,
         ("ALERTS", "CRÍTICO", "duplicatas_chave_unica"): 1,
     }.items()
+
+
+@pytest.mark.parametrize("files", [{}, {"a.csv": []}, {"a.csv": [EXPORT_LINES[0], INVALID_UTF8_LINE]}])
+def test_a_treatment_run_fails_and_writes_nothing_if_no_file_loads(spark, tmp_path, files):
+    with pytest.raises(NothingToLoadError):
+        run_treatment(spark, write_exports(tmp_path / "in", files), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
