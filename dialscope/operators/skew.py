@@ -95,7 +95,8 @@ class Lookup:
             return counted.withColumn("_salt", salt).drop("_salts")
 
         # The partition number separates exact copies. Unlike a random salt, it is the same when a task runs again.
-        spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
+        hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        spread = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col("_salts"))
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         joined = with_salt(rows, spread).join(with_salt(self.table, every_salt).hint("merge"), [self.key, "_salt"], how)
         return joined.drop("_salt")
