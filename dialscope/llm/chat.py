@@ -125,27 +125,3 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
         return F.transform(loss_mask, lambda at: unescape(F.substring(text, at["start"] + 1, at["end"] - at["start"])))
 
     return let(formatted, cut)
-
-
-def transcript_digests(transcripts: DataFrame) -> DataFrame:
-    """Per conversation, counts and SHA-256 digests of its turns and of its masked text, read back from transcripts.
-
-    They let two formattings be compared whatever their templates. A digest cannot be computed in pieces, so unlike
-    the formatting this does bring each conversation together in one row.
-    """
-    formatted = F.col("formatted")
-    parsed = parse_transcript(formatted)
-    lines = F.transform(parsed, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    read = F.struct("part", lines.alias("turns"), masked_texts(formatted, F.col("loss_mask")).alias("masked"))
-    whole = transcripts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read)).alias("parts"), F.sum(F.length(formatted)).alias("formatted_chars")
-    )
-    turns, masked = F.flatten("parts.turns"), F.concat_ws("", F.flatten("parts.masked"))
-    return whole.select(
-        "conv_id",
-        F.size(turns).cast("bigint").alias("n_turns"),
-        F.sha2(F.concat_ws("", turns), 256).alias("turns_sha256"),
-        F.length(masked).cast("bigint").alias("loss_chars"),
-        F.sha2(masked, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )

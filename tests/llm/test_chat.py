@@ -6,7 +6,8 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from dialscope.llm.chat import format_conversations, parse_transcript, transcript_digests
+from dialscope.llm.chat import format_conversations, parse_transcript
+from dialscope.llm.chat_digests import transcript_digests
 from dialscope.llm.corpus import SCHEMAS
 from tests.builders import table, tuples
 from tests.comparison import assert_same_rows
