@@ -13,7 +13,7 @@ from dialscope.functions.times import DAY, MICROSECOND, slot_of, slot_start
 from dialscope.operators.dialling import dials
 from dialscope.operators.skew import split_hot, with_running_total
 
-_SLOT_MICROS = timedelta(minutes=5) // MICROSECOND
+_SLOT_MICROS = timedelta(seconds=10) // MICROSECOND
 
 
 def _ordinary_loads(times: DataFrame, period_micros: int) -> DataFrame:
