@@ -3,7 +3,9 @@
 Everything is an expression over one row, so there is no shuffle and no Python on the executors.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,20 +86,39 @@ def _without_repeats(lines: Column, rules: LineRules) -> Column:
     return F.transform(F.array_distinct(F.transform(lines, tagged)), lambda line: F.substring_index(line, "\n", 1))
 
 
+def _words(text: Column) -> Column:
+    """The matches of `_WORD`. Splitting at one plain character is twice as fast as the pattern."""
+    spaced = reduce(lambda so_far, blank: F.replace(so_far, F.lit(blank), F.lit(" ")), "\t\n\v\f\r", text)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _repeats(values: Column, head: Callable[[Column], Column]) -> Column:
+    """The values that begin with the same `head` as another. Sorting puts them side by side."""
+
+    def beside_equal(ordered: Column, heads: Column) -> Column:
+        return F.filter(ordered, lambda _, at: F.get(heads, at).isin(F.get(heads, at - 1), F.get(heads, at + 1)))
+
+    return let(F.sort_array(values), lambda ordered: let(F.transform(ordered, head), partial(beside_equal, ordered)))
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs again. Sorting puts equal windows side by side."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    windows = F.transform(firsts, lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2], at))
+    """How many words lie in a three-word window that occurs again.
 
-    def covered(ordered: Column) -> Column:
-        def repeated(keys: Column) -> Column:
-            return F.filter(ordered, lambda _, at: keys[at].isin(F.get(keys, at - 1), F.get(keys, at + 1)))
+    Windows are first compared by a hash, packed into one number with their position. Only the few with equal
+    hashes are then spelt out and compared exactly.
+    """
 
-        found = let(F.transform(ordered, lambda window: F.substring_index(window, " ", 3)), repeated)
-        starts = F.transform(found, lambda window: F.substring_index(window, " ", -1).cast("int"))
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
+    def window(at: Column) -> list[Column]:
+        return [F.get(words, at), F.get(words, at + 1), F.get(words, at + 2)]
 
-    return let(F.sort_array(windows), covered)
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    hashed = F.transform(firsts, lambda _, at: F.shiftleft(F.hash(*window(at)).cast("bigint"), 32).bitwiseOR(at))
+    suspects = _repeats(hashed, lambda packed: F.shiftright(packed, 32))
+    places = F.transform(suspects, lambda packed: packed.bitwiseAND(2**32 - 1).cast("int"))
+    spelt = F.transform(places, lambda at: F.concat_ws(" ", *window(at), at))
+    repeated = _repeats(spelt, lambda text: F.substring_index(text, " ", 3))
+    starts = F.transform(repeated, lambda text: F.substring_index(text, " ", -1).cast("int"))
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
 
 
 def _measures(text: Column) -> Column:
@@ -113,7 +134,7 @@ def _measures(text: Column) -> Column:
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    return let(F.regexp_extract_all(text, F.lit(_WORD), 0), of)
+    return let(_words(text), of)
 
 
 def _cleaning(text: Column, rules: LineRules) -> Column:
