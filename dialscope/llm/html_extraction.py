@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dialscope.llm.batches import map_texts
 from dialscope.llm.corpus import whole_text
 from dialscope.llm.dom import ROLES, Forest, parse_pages
+from dialscope.llm.labelled import may_be_among_least
 from dialscope.llm.page_layouts import composed_pages
 from dialscope.llm.tree_model import TreeModel, Trees, as_trees, fit_tree_model
 
@@ -119,8 +120,9 @@ def label_by_markup(htmls: list[str]) -> list[tuple[str, str]]:
 
 def train_extractor(pages: DataFrame, sampled_pages: int = 60, composed: int = COMPOSED_PAGES) -> TreeModel:
     """Train on `composed` pages of known layout, and on those of `sampled_pages` of `pages` that label themselves."""
-    sample = pages.select(whole_text("html")).where(F.length("html") <= MAX_TRAINING_PAGE_CHARS)
-    htmls = [row.html for row in sample.orderBy(F.xxhash64("html")).take(sampled_pages)]
+    is_drawn = may_be_among_least(F.xxhash64("html"), sampled_pages, pages.count())
+    drawn = pages.select(whole_text("html")).where(is_drawn & (F.length("html") <= MAX_TRAINING_PAGE_CHARS))
+    htmls = [row.html for row in drawn.distinct().orderBy(F.xxhash64("html")).take(sampled_pages)]
     return fit_extractor(composed_pages(composed) + label_by_markup(htmls))
 
 

@@ -23,6 +23,14 @@ def is_held_out() -> Column:
     return F.expr("crc32(cast(doc_id AS string)) % 5 <=> 0")
 
 
+def may_be_among_least(digest: Column, wanted: int, rows: int) -> Column:
+    """Passes about four times the `wanted` least 64-bit hashes of `rows`.
+
+    Without it, a top-k would send `wanted` rows from every partition to one place.
+    """
+    return digest <= min(2**64 * 4 * wanted // max(rows, 1), 2**64 - 1) - 2**63
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> tuple[pa.Array, np.ndarray]:
     """Whole, distinct texts in the order of their hashes, as many as `bound` allows, and whether each has label 1.
 
@@ -33,6 +41,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     chosen = (
         texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
         .where(F.col("size") <= bound.text_bytes)
+        .where(may_be_among_least(F.col("digest"), bound.rows, min(docs.count(), labels.dropna(subset=label).count())))
         .join(marks, "doc_id")
         .groupBy("digest", "size")
         .agg(F.min("doc_id").alias("doc_id"), F.every("positive").alias("positive"), F.some("positive").alias("some"))
