@@ -12,9 +12,6 @@ from dialscope.llm.chat import masked_texts, parse_transcript
 from dialscope.operators.skew import Lookup
 from dialscope.scratch import checkpoint
 
-# The most parts of a conversation that are put together in one row.
-MAX_GATHERED_PARTS = 16
-
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars")
 _TEXTS = ("turns", "loss")
 
@@ -31,14 +28,13 @@ def _read_back(transcripts: DataFrame) -> DataFrame:
     ).withColumns({"n_turns": F.size("parsed"), "turns": F.concat_ws("", lines), "loss_chars": F.length("loss")})
 
 
-def _gathered(parts: DataFrame) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("part", *_TEXTS)))
-    digests = [F.sha2(F.concat_ws("", in_order[name]), 256).alias(f"{name}_sha256") for name in _TEXTS]
-    return parts.groupBy("conv_id").agg(*(F.sum(name).alias(name) for name in _COUNTS), *digests)
+def _hashed_in_place(wholes: DataFrame) -> DataFrame:
+    counts = [F.col(name).cast("bigint") for name in _COUNTS]
+    return wholes.select("conv_id", *counts, *(F.sha2(name, 256).alias(f"{name}_sha256") for name in _TEXTS))
 
 
 def _streamed(parts: DataFrame) -> DataFrame:
-    """The same rows as `_gathered`, from sorted parts that pass through the hash one at a time."""
+    """The same for conversations of several parts, which pass through the hash in order and one at a time."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -52,19 +48,19 @@ def _streamed(parts: DataFrame) -> DataFrame:
             yield pa.record_batch(numbers | {f"{name}_sha256": [state.hexdigest()] for name, state in hashes.items()})
 
     ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return ordered.select("conv_id", *_COUNTS, *_TEXTS).mapInArrow(digest, _gathered(parts).schema)
+    return ordered.select("conv_id", *_COUNTS, *_TEXTS).mapInArrow(digest, _hashed_in_place(parts).schema)
 
 
 def transcript_digests(transcripts: DataFrame) -> DataFrame:
     """Per conversation of `format_conversations`: counts, and SHA-256 digests of its turns and of its masked text.
 
-    A turn is hashed as its role and its text, each followed by a line feed. SHA-256 is sequential, so one task
-    has to read each conversation, but one of very many parts is never held in memory.
+    A turn is hashed as its role and its text, each followed by a line feed. A conversation of one part needs no
+    shuffle. SHA-256 is sequential, so one task reads all parts of any other, but never holds them in memory.
     """
     parts = _read_back(transcripts).withColumn("key", F.xxhash64("conv_id"))
-    huge = checkpoint(parts.groupBy("key").count().where(F.col("count") > MAX_GATHERED_PARTS))
-    digests = _gathered(parts)
-    if not huge.isEmpty():
-        marked = Lookup(huge, "key").attach(parts)
-        digests = _gathered(marked.where("count IS NULL")).union(_streamed(marked.where("count IS NOT NULL")))
+    divided = checkpoint(parts.groupBy("key").count().where("count > 1"))
+    digests = _hashed_in_place(parts)
+    if not divided.isEmpty():
+        marked = Lookup(divided, "key").attach(parts)
+        digests = _hashed_in_place(marked.where("count IS NULL")).union(_streamed(marked.where("count IS NOT NULL")))
     return digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
