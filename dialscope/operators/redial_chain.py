@@ -31,10 +31,13 @@ def _without_loops(terms: DataFrame) -> DataFrame:
 def _substituted(equations: DataFrame) -> DataFrame:
     """The terms after every state on a right-hand side is replaced by its own equation."""
     uses = equations.where("state IS NOT NULL").selectExpr("origin AS user", "state AS origin", "share AS weight")
-    weighted = uses.join(equations, "origin").selectExpr(
+    # Both sides are small but their product is not, so they are spread by hand and not by their size.
+    tasks = equations.sparkSession.sparkContext.defaultParallelism
+    uses, used = (side.repartition(tasks, "origin") for side in (uses, equations))
+    weighted = uses.join(used.hint("merge"), "origin").selectExpr(
         "user AS origin", "state", *(f"weight * {name} AS {name}" for name in _TERMS)
     )
-    return weighted.unionByName(equations.where("state IS NULL"))
+    return weighted.where(f"state IS NULL OR share > {_NEGLIGIBLE}").unionByName(equations.where("state IS NULL"))
 
 
 def _solve(terms: DataFrame) -> DataFrame:
