@@ -2,6 +2,9 @@
 
 Both sides become templates (see `templates`), whose windows are hashed and joined. The matches of one alignment
 must fill the slots consistently: where the question repeats a value, so must the document.
+
+A stock phrase such as "which of the following is" lies in many questions and in many documents. It never pairs
+them: a document meets an item only through the item's rarer windows, and is then aligned with all of them.
 """
 
 from collections.abc import Iterator
@@ -93,17 +96,47 @@ def _is_consistent(tokens: Column) -> Column:
     return one_each & (F.size(F.array_distinct(names["found"])) == F.size(names))
 
 
-def _alignments(doc_windows: DataFrame, item_windows: DataFrame, width: int) -> DataFrame:
-    """The item's `tokens` that a document matches at one offset, with the values `asked` and `found` in the slots."""
+def _with_steps(item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """One row per token of each window, `step` places after its start."""
+    return item_windows.withColumn("step", F.explode(F.lit(list(range(matching.window_tokens)))))
+
+
+def _anchors(item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """Each `item` with the shapes of which every leak of it has at least one.
+
+    Its windows with the most `sightings` in the corpus are left out, as many as cover too few tokens for a leak.
+    """
+    share = F.floor(F.col("item.n_tokens") * matching.min_coverage)
+    needed = F.greatest(F.least(share, F.lit(matching.min_verbatim_tokens)), F.lit(1)).cast("int")
+    limits = (
+        _with_steps(item_windows, matching)
+        .groupBy("item", F.expr("at + step"))
+        .agg(F.max("sightings").alias("sightings"))
+        .groupBy("item")
+        .agg(F.try_element_at(F.sort_array(F.collect_list("sightings"), asc=False), needed).alias("most"))
+    )
+    return item_windows.join(limits, "item").where("sightings <= most").select("item", "shape").distinct()
+
+
+def _matched_windows(doc_windows: DataFrame, item_windows: DataFrame, matching: Matching, work: Workspace) -> DataFrame:
+    """All equal windows of each document and item that share an anchor."""
     found = doc_windows.selectExpr("key AS row_key", "shape", "at AS found_at", "fills AS found")
+    item = F.expr("struct(key AS item_id, reading, n_tokens) AS item")
+    asked = item_windows.select(item, "shape", "at", "kinds", "fills")
+    sighted = work.store(asked.join(found.groupBy("shape").agg(F.count("*").alias("sightings")), "shape"))
+    candidates = found.join(_anchors(sighted, matching), "shape").select("row_key", "item").distinct()
+    return candidates.join(sighted, "item").join(found, ["row_key", "shape"])
+
+
+def _alignments(matched: DataFrame, matching: Matching) -> DataFrame:
+    """The item's `tokens` that a document matches at one offset, with the values `asked` and `found` in the slots."""
     token = F.expr(
         "struct(at + step AS at, kinds[step] AS kind, fills[step] AS asked, found[step] AS found, "
         "fills = found AS verbatim)"
     )
     return (
-        found.join(item_windows.withColumnRenamed("key", "item_id"), "shape")
-        .withColumn("step", F.explode(F.lit(list(range(width)))))
-        .groupBy("row_key", "item_id", "reading", "n_tokens", F.expr("found_at - at"))
+        _with_steps(matched, matching)
+        .groupBy("row_key", "item.item_id", "item.reading", "item.n_tokens", F.expr("found_at - at"))
         .agg(F.collect_set(token).alias("tokens"))
     )
 
@@ -120,7 +153,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
         hits = work.store(_template_windows(texts, matching, _bloom_filter(items)))
         tokens = F.col("tokens")
         readings = (
-            _alignments(hits, items, matching.window_tokens)
+            _alignments(_matched_windows(hits, items, matching, work), matching)
             .groupBy("row_key", "item_id", "reading", "n_tokens")
             .agg(
                 places(F.when(_is_consistent(tokens), tokens)).alias("consistent"),

@@ -51,6 +51,27 @@ def test_odd_rows_even_with_a_full_bloom_filter(spark, benchmark, monkeypatch):
     assert_same_rows(tuples(kept, "doc_id", "text"), ODD_ROWS)
 
 
+def test_a_stock_phrase_pairs_no_document_with_an_item(spark, monkeypatch):
+    phrase, questions = prose(60, 9), [prose(100 + n, 25) for n in range(40)]
+    items = table(spark, SCHEMAS["benchmark"], [(n, f"{phrase} {question}") for n, question in enumerate(questions)])
+    # The phrase and four more words are just enough for a leak; with three they are not.
+    openings = [" ".join(questions[7].split()[:count]) for count in (4, 3, *[0] * 60)]
+    docs = documents(spark, [f"{prose(n)} {phrase} {opening} {prose(200 + n)}" for n, opening in enumerate(openings)])
+    pairs, align = [], decontamination._alignments
+
+    def counting(matched, matching):
+        pairs.append(matched.select("row_key", "item.item_id").distinct().count())
+        return align(matched, matching)
+
+    monkeypatch.setattr(decontamination, "_alignments", counting)
+    report = sorted(find_leaks(docs, items).collect())
+    assert [(row.doc_id, leak.item_id, leak.verbatim_tokens) for row in report for leak in row.leaks] == [(0, 7, 13)]
+
+    monkeypatch.setattr(decontamination, "_anchors", lambda windows, _: windows.select("item", "shape"))
+    assert sorted(find_leaks(docs, items).collect()) == report
+    assert pairs == [1, len(openings) * len(questions)]
+
+
 def test_empty_tables(spark, benchmark):
     assert find_leaks(documents(spark, []), benchmark).isEmpty()
     assert tuples(find_leaks(documents(spark, [ASKED]), benchmark.where("false"))) == [(0, False, [])]
