@@ -1,14 +1,12 @@
 """Canonical templates: a text's tokens, with typed placeholders for its numbers, units and names."""
 
-import re
-import struct
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 
-from dialscope.llm.words import Expander, split_words
+from dialscope.llm.lexemes import Lexer
 
 WORD, NUMBER, UNIT, NAME = range(4)
 
@@ -33,12 +31,6 @@ _KIND_OF = {
     **dict.fromkeys(_NUMBER_WORDS.split(), NUMBER),
 }
 
-# A number with its currency or percent sign, one character of a script without spaces, or a run of letters.
-_TOKEN = re.compile(r"([$€£¥]?\d+(?:[.,:/]\d+)*%?)|([\u3040-\u9fff]|[^\W\d_\u3040-\u9fff]+)")
-
-_RECORD = np.dtype([("value", "<u8"), ("kind", "u1")])
-_PACKED_AS = "<QB"
-
 
 class Template(NamedTuple):
     """Per token of some texts: its `shape`, the same for all slots of a kind, its `value`, `kind` and text."""
@@ -49,15 +41,6 @@ class Template(NamedTuple):
     owners: np.ndarray
 
 
-def _token_records(word: str) -> bytes:
-    records = []
-    for number, letters in _TOKEN.findall(word):
-        folded = number or letters.casefold()
-        kind = NUMBER if number else _KIND_OF.get(folded, NAME if letters.istitle() else WORD)
-        records.append(struct.pack(_PACKED_AS, xxhash.xxh3_64_intdigest(folded.encode()), kind))
-    return b"".join(records)
-
-
 def _template(values: np.ndarray, kinds: np.ndarray, owners: np.ndarray) -> Template:
     """Neighbouring slots of one kind, as in "twenty five" or "Mary Ann", become one."""
     opens = np.ones(len(kinds), bool)
@@ -72,13 +55,17 @@ class Canonicaliser:
     """Turns texts into templates. Case, punctuation and spacing do not count."""
 
     def __init__(self):
-        self._words = Expander(_token_records, _RECORD)
+        self._lexer = Lexer()
+        self._listed_words = pa.array(self._lexer.split(list(_KIND_OF)).values)
+        self._listed_kinds = pa.array(_KIND_OF.values(), pa.uint8())
 
     def readings(self, texts: pa.Array) -> tuple[Template, Template]:
         """Two templates: one that takes capitalised words for names, and one that survives a change of case."""
-        words = split_words(texts)
-        tokens, bounds = self._words.expand(words.vocabulary, words.codes)
-        values, kinds, owners = tokens["value"].copy(), tokens["kind"].copy(), np.repeat(words.owners, np.diff(bounds))
+        values, numeric, capitalised, owners = self._lexer.split(texts.to_pylist())
+        by_form = np.full(len(values), WORD, np.uint8)
+        by_form[numeric], by_form[capitalised] = NUMBER, NAME
+        listed = self._listed_kinds.take(pc.index_in(values, self._listed_words))
+        kinds = np.array(pc.coalesce(listed, by_form))
         after_number = np.zeros(len(kinds), bool)
         after_number[1:] = (kinds[:-1] == NUMBER) & (owners[1:] == owners[:-1])
         kinds[(kinds == UNIT) & ~after_number] = WORD
