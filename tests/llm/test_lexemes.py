@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from dialscope.llm import lexemes
 
 TOKEN = re.compile(r"([$€£¥]?\d+(?:[.,:/]\d+)*%?)|([\u3040-\u9fff]|[^\W\d_\u3040-\u9fff]+)")
+ALPHABET = "aAsSßẞﬁéÉσςΣİ²日本019٣$€.,:/%_-' \n\x00😀"
 
 
 @settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.text("aAsSßẞﬁéÉσςΣİ²日本019٣$€.,:/%_-' \n\x00😀", max_size=30), max_size=5), st.sampled_from([1, 7, 999]))
+@given(st.lists(st.text(ALPHABET, max_size=30), max_size=5), st.sampled_from([1, 7, 999]))
 @example(["Straße STRASSE", "", "1$2 5%6 $1,000.50% 3. 4..5 McCoy", "x" * 5000], 7)
 def test_tokens_and_their_equalities(texts, stretch_chars):
     expected = [(owner, *token) for owner, text in enumerate(texts) for token in TOKEN.findall(text)]
