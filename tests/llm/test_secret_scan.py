@@ -25,7 +25,7 @@ COPIED, OWNED = "demo_q7Xk2Pz9LmV4tR8bNc3Ws6Yd", "demo_H5jF1uK8aZ3xT7gB2nM9vQ4e"
 
 def plain_digest(doc_id: int, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), rank, f"{name}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{name}:{match.start()}:{match.end()}")
         for rank, (name, pattern, group, least) in enumerate(PLAIN_KINDS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -44,6 +44,19 @@ def test_certain_spans_equal_those_of_plain_patterns(spark, data_root, tmp_path)
     assert_same_rows([row[:5] for row in tuples(secret_spans(spark, str(tmp_path)))], expected)
 
 
+def test_an_assignment_spans_its_whole_match_but_is_judged_by_its_value(spark, tmp_path):
+    rows = [(1, '📞 Token = "3fa9c07e3fa9c07e"'), (2, "password    =    too_short")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = {1: "assign:2:27,hex:11:27", 2: ""}
+    expected = [(doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in listed.items()]
+    assert_same_rows(tuples(secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256"), expected)
+
+
+def test_redaction_masks_a_value_that_starts_between_a_name_and_its_value(spark):
+    docs = documents(spark, [(1, "db://me:token=k9Xp2Lq7Zr4T8w@host é")])
+    assert tuples(redact_secrets(docs, mask="#"), "text") == [("db://me:#@host é",)]
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_a_value_that_many_owners_hold_is_an_example(spark):
     rows = [(n, f"use {COPIED} here", [None, "b", "c"][n % 3]) for n in range(30)]
