@@ -79,6 +79,11 @@ def parse_integer(text: ColumnOrName) -> Column:
     )
 
 
+def finite(number: Column) -> Column:
+    """A double, computed once; null if it is infinite or not a number."""
+    return F.get(F.filter(F.array(number), lambda value: F.abs(value) <= sys.float_info.max), 0)
+
+
 def parse_double(text: ColumnOrName) -> Column:
     """The value of a number, if it is finite as a double."""
     value = as_column(text).try_cast("double")

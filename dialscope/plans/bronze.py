@@ -55,7 +55,8 @@ def _typed_rows(spark: SparkSession, rules: TypeRules, record: LoadRecord) -> Da
     record.source_rows = columns[0].row_count
     inferred = {c.column_name: c.type_with_dates if rules.detect_dates else c.column_type for c in columns}
     types = inferred | dict(rules.declared)
-    return apply_types(text, types, rules.time_formats).to(build_schema(text.columns, types))
+    typed = apply_types(text, types, rules.time_formats, inferred.keys() - rules.declared.keys())
+    return typed.to(build_schema(text.columns, types))
 
 
 def _write_or_fall_back(typed: DataFrame, write: TableWriter, record: LoadRecord) -> None:

@@ -34,8 +34,9 @@ _SUMMARY_FIELDS = (
 
 def file_name() -> Column:
     """The name, without its folder, of the file that a scanned row comes from."""
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+    name = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name).alias("file_name")
 
 
 def _scan_flagged_lines(spark: SparkSession, path: str, separator: str, glob: str) -> DataFrame:
