@@ -1,8 +1,9 @@
 """Counting the values of every column within batches of rows, in memory that does not grow with the table."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -47,3 +48,40 @@ def partial_value_counts(rows: DataFrame, stand_ins: Mapping[str, str]) -> DataF
 
     text = rows.selectExpr(*(f"CAST({quoted(name)} AS STRING) AS _{at}" for at, name in enumerate(rows.columns)))
     return text.mapInArrow(count, "position int, value string, count bigint")
+
+
+def _by_bucket(column: pa.Array, buckets: int) -> list[pa.Array]:
+    """The hash buckets that one column of a batch fills, with the distinct values and the rows of each."""
+    values, counts = pc.value_counts(column.drop_null()).flatten()
+    hashable = values if pa.types.is_primitive(values.type) else values.cast(pa.large_binary())
+    homes = pd.util.hash_array(hashable.to_numpy(zero_copy_only=False), categorize=False) % buckets
+    filled = pa.table({"bucket": homes.astype("int64"), "value": values, "count": counts})
+    nulls = pa.Table.from_pylist([{"count": column.null_count}], filled.schema)
+    grouped = pa.concat_tables([filled, nulls]).group_by("bucket", use_threads=False)
+    found = grouped.aggregate([("value", "list"), ("count", "sum")])
+    return [found[name].combine_chunks() for name in ("bucket", "value_list", "count_sum")]
+
+
+def bucketed_values(rows: DataFrame, slots: Sequence[str], buckets: int) -> DataFrame:
+    """Per batch, column `position` and hash `bucket`: an array of the distinct values, and the `count` of their rows.
+
+    Equal values of a column always share a bucket, and nulls have the null bucket. `slots` names for each column
+    the field that takes its arrays; columns of one type may share a field.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            types = dict(zip(slots, map(pa.list_, batch.schema.types)))
+            for position, (own, column) in enumerate(zip(slots, batch.columns)):
+                homes, values, counts = _by_bucket(column, buckets)
+                placed = [values if slot == own else pa.nulls(len(values), kind) for slot, kind in types.items()]
+                positions = pa.repeat(pa.scalar(position, pa.int32()), len(values))
+                yield pa.record_batch([positions, homes, counts, *placed], ["position", "bucket", "count", *types])
+
+    def canonical(name: str, kind: str) -> str:
+        """Zero and NaN each have several bit patterns, which would hash apart."""
+        return f"nanvl({quoted(name)} + 0D, double('NaN'))" if kind == "double" else quoted(name)
+
+    fields = {slot: f"{slot} array<{kind}>" for slot, (_, kind) in zip(slots, rows.dtypes)}
+    columns = rows.selectExpr(*(f"{canonical(*column)} AS _{at}" for at, column in enumerate(rows.dtypes)))
+    return columns.mapInArrow(gather, ", ".join(["position int, bucket bigint, count bigint", *fields.values()]))
